@@ -9,9 +9,10 @@ one per group.
 ``positions_within`` numbers rows 0, 1, 2, ... within a key in a total order
 without putting a key in one task: rows are range-partitioned on
 (key, order) - Spark samples the bounds, so a key holding a third of the data
-is split over many tasks - each task numbers its rows locally, and a carry of
-at most one row per partition (the count of its first key in earlier
-partitions) is broadcast back.  The broadcast side is bounded by the number of
+is split over many tasks - each task numbers its rows locally, the numbered
+rows are checkpointed to the shared checkpoint folder, and a carry of at most
+one row per partition (the count of its first key in earlier partitions) is
+broadcast back.  The broadcast side is bounded by the number of
 partitions, not by the data.
 """
 
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cratewise.session import ensure_checkpoint_dir
+
 
 def _same_as_previous(kdf: pd.DataFrame) -> np.ndarray:
     """Row-wise: do all key columns equal those of the previous row (nulls equal)?"""
@@ -175,10 +178,11 @@ def positions_within(
                 "_local", pa.array(local)
             )
 
-    local = ranged.mapInArrow(number, out_schema)
-    counts = ranged.withColumn("_part", F.spark_partition_id()).groupBy("_part", *keys).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    # Range bounds come from sampling; materialise the numbered rows once so
+    # the counts and the join below see the very same partitions.
+    ensure_checkpoint_dir(spark)
+    local = ranged.mapInArrow(number, out_schema).checkpoint(eager=True)
+    counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         counts.withColumn("_carry", F.sum("_n").over(earlier))
