@@ -71,11 +71,10 @@ def _histograms(it: DataFrame, keys) -> DataFrame:
     """Per group: counts of each fitting weight, with the group's capacity and oversize count."""
     fit = it.filter(F.col("weight") <= F.col("capacity"))
     hist = fit.groupBy(*keys, "capacity", "weight").agg(F.count(F.lit(1)).alias("n"))
-    n_over = (
-        it.filter(F.col("weight") > F.col("capacity"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_over"))
-    )
+    heavy = it.filter(F.col("weight") > F.col("capacity"))
+    if not keys:
+        return hist.withColumn("n_over", heavy.agg(F.count(F.lit(1))).scalar().cast("long"))
+    n_over = heavy.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_over"))
     return null_safe_join(hist, n_over, keys, "left").withColumn(
         "n_over", F.coalesce(F.col("n_over"), F.lit(0)).cast("long")
     )
@@ -152,7 +151,7 @@ def pack_first_fit_decreasing(
     ranked = positions_within(fit, [*keys, "weight"], ["item_id"], out_col="_rank").withColumn(
         "_bk", F.floor(F.col("_rank") / rank_bucket).cast("long")
     )
-    joined = null_safe_join(ranked, seg, keys, "inner", also=["weight", "_bk"]).filter(
+    joined = null_safe_join(ranked, seg, [*keys, "weight", "_bk"], "inner").filter(
         (F.col("_rank") >= F.col("rank_lo")) & (F.col("_rank") < F.col("rank_hi"))
     )
     offset = F.col("_rank") - F.col("rank_lo")

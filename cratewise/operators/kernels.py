@@ -23,12 +23,14 @@ import bisect
 import numpy as np
 
 
-def first_fit(weights, capacity: int, strict: bool = True):
+def first_fit(weights, capacity: int, strict: bool = True, initial_loads=None, initial_counts=None):
     """First fit of ``weights`` in the given order.
 
     An item joins the earliest-opened bin where ``load + w < capacity``
     (strict) or ``load + w <= capacity`` (inclusive); otherwise it opens a new
-    bin.  An item that fits no empty bin still opens one, alone.
+    bin.  An item that fits no empty bin still opens one, alone.  Bins already
+    open before the first item are given by ``initial_loads`` (and their item
+    counts by ``initial_counts``), in opening order.
 
     Returns ``(bin_no, slot, loads)``: NumPy int arrays of bin and slot per
     item (0-based) and the final load of every bin.
@@ -37,16 +39,23 @@ def first_fit(weights, capacity: int, strict: bool = True):
     n = len(w_arr)
     bins = np.zeros(n, dtype=np.int32)
     slots = np.zeros(n, dtype=np.int32)
+    loads = [int(x) for x in (initial_loads or [])]
+    opened = len(loads)
+    counts = [int(x) for x in (initial_counts or [0] * opened)]
     if n == 0:
-        return bins, slots, []
+        return bins, slots, loads
+    total = opened + n
     size = 1
-    while size < n:
+    while size < total:
         size *= 2
     # tree[size + b] is the free room of bin b; unopened bins are empty.
     tree = [capacity] * (2 * size)
-    counts = [0] * n
-    loads = []
-    opened = 0
+    for b, load in enumerate(loads):
+        tree[size + b] = capacity - load
+    for pos in range(size - 1, 0, -1):
+        left, right = tree[2 * pos], tree[2 * pos + 1]
+        tree[pos] = left if left >= right else right
+    counts = counts + [0] * n
     extra = 1 if strict else 0
     wl = w_arr.tolist()
     for i in range(n):
