@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cratewise.operators.kernels import ffd_bin_count, ffd_segments
+from cratewise.operators.kernels import ffd_bin_count, ffd_segments, first_fit
 from cratewise.operators.scans import grouped_scan, positions_within
 
 STATUS_PACKED = "packed"
@@ -101,20 +101,66 @@ def ffd_plan(items_prepared: DataFrame, keys) -> DataFrame:
     hist = _histograms(items_prepared, keys)
     schema = _segment_schema(items_prepared, keys)
     names = [f.name for f in schema.fields]
+    seg_cols = ["weight", "rank_lo", "rank_hi", "bin_lo", "per_bin", "slot0", "seg_load"]
+
+    def plan(pdf: pd.DataFrame, bounds) -> pd.DataFrame:
+        w = pdf["weight"].tolist()
+        n = pdf["n"].tolist()
+        cap = pdf["capacity"].tolist()
+        over = pdf["n_over"].tolist()
+        key_vals = {k: pdf[k].tolist() for k in keys}
+        cols = {c: [] for c in names}
+        for lo, hi in bounds:
+            segs, _ = ffd_segments(list(zip(w[lo:hi], n[lo:hi])), int(cap[lo]), first_bin=int(over[lo]))
+            for k in keys:
+                cols[k].extend([key_vals[k][lo]] * len(segs))
+            for i, c in enumerate(seg_cols):
+                cols[c].extend(seg[i] for seg in segs)
+        return pd.DataFrame(cols)
+
+    return grouped_scan(hist, keys, [F.col("weight").desc()], plan, schema, batched=True)
+
+
+def _direct_schema(it: DataFrame, keys) -> T.StructType:
+    return T.StructType(
+        [it.schema[k] for k in keys]
+        + [
+            T.StructField("item_id", T.LongType()),
+            T.StructField("weight", T.LongType()),
+            T.StructField("capacity", T.LongType()),
+            T.StructField("bin_no", T.IntegerType()),
+            T.StructField("slot", T.IntegerType()),
+            T.StructField("load", T.LongType()),
+            T.StructField("status", T.StringType()),
+        ]
+    )
 
-    def plan(pdf: pd.DataFrame) -> pd.DataFrame:
-        cap = int(pdf["capacity"].iloc[0])
-        first = int(pdf["n_over"].iloc[0])
-        classes = list(zip(pdf["weight"].tolist(), pdf["n"].tolist()))
-        segs, _ = ffd_segments(classes, cap, first_bin=first)
-        out = pd.DataFrame(
-            segs, columns=["weight", "rank_lo", "rank_hi", "bin_lo", "per_bin", "slot0", "seg_load"]
-        )
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[names]
 
-    return grouped_scan(hist, keys, [F.col("weight").desc()], plan, schema)
+def _direct_ffd(it: DataFrame, keys) -> DataFrame:
+    """First fit decreasing of groups small enough for one task, item by item."""
+    schema = _direct_schema(it, keys)
+
+    def place(pdf: pd.DataFrame, bounds) -> pd.DataFrame:
+        w = pdf["weight"].to_numpy(dtype=np.int64)
+        caps = pdf["capacity"].to_numpy(dtype=np.int64)
+        bins = np.zeros(len(w), dtype=np.int32)
+        slots = np.zeros(len(w), dtype=np.int32)
+        loads = np.zeros(len(w), dtype=np.int64)
+        for lo, hi in bounds:
+            b, sl, ld = first_fit(w[lo:hi], int(caps[lo]), strict=False)
+            bins[lo:hi] = b
+            slots[lo:hi] = sl
+            loads[lo:hi] = np.asarray(ld, dtype=np.int64)[b]
+        out = pdf[[*keys, "item_id", "weight", "capacity"]].copy()
+        out["bin_no"] = bins
+        out["slot"] = slots
+        out["load"] = loads
+        out["status"] = np.where(w > caps, STATUS_OVERSIZE, STATUS_PACKED)
+        return out
+
+    return grouped_scan(
+        it, keys, [F.col("weight").desc(), F.col("item_id")], place, schema, batched=True
+    )
 
 
 def pack_first_fit_decreasing(
@@ -125,6 +171,7 @@ def pack_first_fit_decreasing(
     id_col: str = "item_id",
     weight_col: str = "weight",
     rank_bucket: int = 4096,
+    small_group_rows: int = 20_000,
 ) -> DataFrame:
     """First fit decreasing of every group of ``keys``.
 
@@ -134,9 +181,25 @@ def pack_first_fit_decreasing(
     (final load of the bin), status (``oversize`` when weight > capacity).
     Zero weights are packed like any other item.  The result depends only on
     the rows, not on their order or on the cluster.
+
+    Groups of at most ``small_group_rows`` items are packed item by item in
+    one task each (their size is checked by a grouped count).  Larger groups,
+    and the keyless case, go through the histogram plan so that no task holds
+    a whole large group.
     """
     keys = list(keys)
     it = _prepare(items, capacity, keys, id_col, weight_col)
+    if not keys:
+        return _histogram_ffd(it, keys, rank_bucket, small_group_rows)
+    sizes = it.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    routed = null_safe_join(it, sizes, keys, "inner")
+    small = _direct_ffd(routed.filter(F.col("_n") <= small_group_rows).drop("_n"), keys)
+    large = _histogram_ffd(routed.filter(F.col("_n") > small_group_rows).drop("_n"), keys, rank_bucket, small_group_rows)
+    return small.unionByName(large)
+
+
+def _histogram_ffd(it: DataFrame, keys, rank_bucket: int, small_group_rows: int) -> DataFrame:
+    """First fit decreasing of large groups from their weight histograms and item ranks."""
     segments = ffd_plan(it, keys)
     seg = segments.withColumn(
         "_bk",
@@ -148,9 +211,9 @@ def pack_first_fit_decreasing(
         ),
     )
     fit = it.filter(F.col("weight") <= F.col("capacity"))
-    ranked = positions_within(fit, [*keys, "weight"], ["item_id"], out_col="_rank").withColumn(
-        "_bk", F.floor(F.col("_rank") / rank_bucket).cast("long")
-    )
+    ranked = positions_within(
+        fit, [*keys, "weight"], ["item_id"], out_col="_rank", small_group_rows=small_group_rows
+    ).withColumn("_bk", F.floor(F.col("_rank") / rank_bucket).cast("long"))
     joined = null_safe_join(ranked, seg, [*keys, "weight", "_bk"], "inner").filter(
         (F.col("_rank") >= F.col("rank_lo")) & (F.col("_rank") < F.col("rank_hi"))
     )
@@ -167,7 +230,7 @@ def pack_first_fit_decreasing(
     )
     over = it.filter(F.col("weight") > F.col("capacity"))
     over_ranked = positions_within(
-        over, keys, [F.col("weight").desc(), F.col("item_id")], out_col="_rank"
+        over, keys, [F.col("weight").desc(), F.col("item_id")], out_col="_rank", small_group_rows=small_group_rows
     ).select(
         *keys,
         "item_id",
@@ -207,15 +270,19 @@ def ffd_bin_counts_from_histogram(hist: DataFrame, keys) -> DataFrame:
         [hist.schema[k] for k in group] + [T.StructField("ffd_bins", T.LongType())]
     )
 
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        cap = int(pdf["capacity"].iloc[0])
-        w = pdf["weight"].to_numpy(dtype=np.int64)
-        n = pdf["n"].to_numpy(dtype=np.int64)
-        over = int(n[w > cap].sum())
-        fit = w <= cap
-        classes = list(zip(w[fit].tolist(), n[fit].tolist()))
-        row = {k: [pdf[k].iloc[0]] for k in group}
-        row["ffd_bins"] = [over + ffd_bin_count(classes, cap)]
-        return pd.DataFrame(row)
-
-    return grouped_scan(hist, group, [F.col("weight").desc()], count, schema)
+    def count(pdf: pd.DataFrame, bounds) -> pd.DataFrame:
+        w = pdf["weight"].tolist()
+        n = pdf["n"].tolist()
+        caps = pdf["capacity"].tolist()
+        key_vals = {k: pdf[k].tolist() for k in group}
+        cols = {c: [] for c in [*group, "ffd_bins"]}
+        for lo, hi in bounds:
+            cap = int(caps[lo])
+            over = sum(int(c) for x, c in zip(w[lo:hi], n[lo:hi]) if x > cap)
+            classes = [(x, c) for x, c in zip(w[lo:hi], n[lo:hi]) if x <= cap]
+            for k in group:
+                cols[k].append(key_vals[k][lo])
+            cols["ffd_bins"].append(over + ffd_bin_count(classes, cap))
+        return pd.DataFrame(cols)
+
+    return grouped_scan(hist, group, [F.col("weight").desc()], count, schema, batched=True)

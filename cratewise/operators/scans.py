@@ -57,10 +57,6 @@ def _arrow_schema(schema: T.StructType):
     return to_arrow_schema(schema)
 
 
-def _order_names(order) -> list:
-    return [c for c in order]
-
-
 def grouped_scan(
     df: DataFrame,
     keys,
@@ -68,12 +64,16 @@ def grouped_scan(
     func,
     schema: T.StructType,
     num_partitions: int | None = None,
+    batched: bool = False,
 ) -> DataFrame:
-    """Apply ``func(group_pdf) -> pdf`` to every group of ``keys`` in ``order``.
+    """Apply a Python function to every group of ``keys``, rows sorted by ``order``.
 
     ``order`` holds column names or sort columns such as ``F.col("w").desc()``.
-    ``func`` receives the rows of one group as a pandas DataFrame sorted by
-    ``order`` and returns a pandas DataFrame with the columns of ``schema``.
+    By default ``func(group_pdf)`` receives one group as a pandas DataFrame and
+    returns a pandas DataFrame with the columns of ``schema`` (or None).  With
+    ``batched=True`` it receives ``(pdf, bounds)`` - many complete groups and
+    the list of their ``(start, end)`` row ranges - and returns one DataFrame
+    for all of them, which keeps the per-group cost of tiny groups low.
     With no keys all rows form one group in one task; callers use that only
     for inputs whose size they have bounded.
     """
@@ -92,12 +92,22 @@ def grouped_scan(
 
         pending = None
 
-        def emit(group):
-            out = func(group.reset_index(drop=True))
+        def convert(out):
             if out is None or len(out) == 0:
                 return None
             return pa.RecordBatch.from_pandas(out[names], schema=arrow_schema, preserve_index=False)
 
+        def emit(pdf, bounds):
+            if not bounds:
+                return None
+            if batched:
+                return convert(func(pdf, bounds))
+            outs = [func(pdf.iloc[lo:hi].reset_index(drop=True)) for lo, hi in bounds]
+            outs = [o for o in outs if o is not None and len(o)]
+            if not outs:
+                return None
+            return convert(outs[0] if len(outs) == 1 else pd.concat(outs, ignore_index=True))
+
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -108,18 +118,18 @@ def grouped_scan(
             if keys:
                 same = _same_as_previous(pdf[keys])
                 same[0] = True
-                starts = np.flatnonzero(~same)
+                starts = np.flatnonzero(~same).tolist()
             else:
-                starts = np.array([], dtype=np.int64)
-            bounds = [0, *starts.tolist()]
+                starts = []
+            cuts = [0, *starts]
             # The last group may continue in the next batch; keep it pending.
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                rb = emit(pdf.iloc[lo:hi])
-                if rb is not None:
-                    yield rb
-            pending = pdf.iloc[bounds[-1]:]
+            bounds = list(zip(cuts[:-1], cuts[1:]))
+            rb = emit(pdf.iloc[: cuts[-1]].reset_index(drop=True) if batched else pdf, bounds)
+            if rb is not None:
+                yield rb
+            pending = pdf.iloc[cuts[-1]:].reset_index(drop=True)
         if pending is not None and len(pending):
-            rb = emit(pending)
+            rb = emit(pending, [(0, len(pending))])
             if rb is not None:
                 yield rb
 
@@ -132,14 +142,42 @@ def positions_within(
     order,
     out_col: str = "pos",
     num_partitions: int | None = None,
+    small_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the 0-based position of each row within its key by ``order``.
 
     ``order`` must make rows of a key totally ordered (end it with a unique
     id).  Key columns may hold nulls; null is a key of its own.
+
+    With ``small_group_rows``, keys whose row count (checked by a grouped
+    count) is at most that number are numbered by a window partitioned by the
+    key, which is cheaper; only larger keys take the range-partitioned path.
     """
     spark = df.sparkSession
     keys = list(keys)
+    if keys and small_group_rows:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pos_n"))
+        renamed = sizes.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_pos_n")
+        cond = None
+        for k in keys:
+            c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+            cond = c if cond is None else cond & c
+        routed = df.join(renamed, cond, "inner").drop(*[f"_s_{k}" for k in keys])
+        sort = [o if isinstance(o, Column) else F.col(o) for o in order]
+        window = Window.partitionBy(*keys).orderBy(*sort)
+        small = (
+            routed.filter(F.col("_pos_n") <= small_group_rows)
+            .withColumn(out_col, (F.row_number().over(window) - 1).cast("long"))
+            .drop("_pos_n")
+        )
+        large = positions_within(
+            routed.filter(F.col("_pos_n") > small_group_rows).drop("_pos_n"),
+            keys,
+            order,
+            out_col,
+            num_partitions,
+        )
+        return small.unionByName(large)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*[F.col(k) for k in keys], *[o if isinstance(o, Column) else F.col(o) for o in order]]
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
