@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from cratewise.operators.kernels import ffd_bin_count, ffd_segments, first_fit
 from cratewise.operators.scans import grouped_scan, positions_within
+from cratewise.session import ensure_checkpoint_dir
 
 STATUS_PACKED = "packed"
 STATUS_OVERSIZE = "oversize"
@@ -189,10 +190,12 @@ def pack_first_fit_decreasing(
     """
     keys = list(keys)
     it = _prepare(items, capacity, keys, id_col, weight_col)
+    ensure_checkpoint_dir(it.sparkSession)
     if not keys:
-        return _histogram_ffd(it, keys, rank_bucket, small_group_rows)
+        return _histogram_ffd(it.checkpoint(eager=True), keys, rank_bucket, small_group_rows)
     sizes = it.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    routed = null_safe_join(it, sizes, keys, "inner")
+    # Several branches read the routed items; materialise them once.
+    routed = null_safe_join(it, sizes, keys, "inner").checkpoint(eager=True)
     small = _direct_ffd(routed.filter(F.col("_n") <= small_group_rows).drop("_n"), keys)
     large = _histogram_ffd(routed.filter(F.col("_n") > small_group_rows).drop("_n"), keys, rank_bucket, small_group_rows)
     return small.unionByName(large)

@@ -170,6 +170,8 @@ def positions_within(
             .withColumn(out_col, (F.row_number().over(window) - 1).cast("long"))
             .drop("_pos_n")
         )
+        if sizes.filter(F.col("_pos_n") > small_group_rows).isEmpty():
+            return small
         large = positions_within(
             routed.filter(F.col("_pos_n") > small_group_rows).drop("_pos_n"),
             keys,

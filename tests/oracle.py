@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["parcels", "containers", "depots", "weight_batches", "loadings", "part", "lineitem", "documents"]
@@ -37,8 +38,10 @@ def _norm_value(v):
         return v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat() + "T00:00:00"
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm_value(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
