@@ -13,14 +13,23 @@ import pandas as pd
 TABLES = ["parcels", "containers", "depots", "weight_batches", "loadings", "part", "lineitem", "documents"]
 
 
+def duckdb_rows(tables_dir: str, sql: str) -> list:
+    """Result rows of ``sql`` as Python tuples."""
+    return _connect(tables_dir).execute(sql).fetchall()
+
+
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
+    return _connect(tables_dir).execute(sql).df()
+
+
+def _connect(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
 
 
 def _norm_value(v):
