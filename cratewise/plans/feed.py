@@ -51,9 +51,12 @@ def parcels_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "parcels")
 
 
-def parcel_items(spark: SparkSession, tables_dir: str, extra_columns=()) -> DataFrame:
-    """Packable current parcels: parcel_id, version, consignment, depot_code (normalised), weight."""
-    return packable_parcels(parcels_table(spark, tables_dir), extra_columns=extra_columns)
+def parcel_items(
+    spark: SparkSession, tables_dir: str, extra_columns=(), columns=("consignment", "depot_code")
+) -> DataFrame:
+    """Packable current parcels: parcel_id, version, weight and the requested columns
+    (depot_code normalised)."""
+    return packable_parcels(parcels_table(spark, tables_dir), extra_columns=extra_columns, columns=columns)
 
 
 def utc_day(ts) -> F.Column:
@@ -224,7 +227,7 @@ FROM rows_ JOIN r ON rows_.day = r.day
 
 def depot_total_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised depot: packable parcels, their weight, zero weights and weights above 130."""
-    items = parcel_items(spark, tables_dir)
+    items = parcel_items(spark, tables_dir, columns=("depot_code",))
     return items.groupBy("depot_code").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum("weight").cast("long").alias("total_weight"),
@@ -247,7 +250,7 @@ def _depot_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def oversize_parcels_by_depot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per depot, parcels heavier than the depot's standard crate (130 when unlisted)."""
-    items = parcel_items(spark, tables_dir).select("depot_code", "weight")
+    items = parcel_items(spark, tables_dir, columns=("depot_code",)).select("depot_code", "weight")
     limits = _depot_limits(spark, tables_dir).withColumnRenamed("depot_code", "_d")
     joined = items.join(limits, items["depot_code"] == limits["_d"], "left").withColumn(
         "crate_capacity", F.coalesce(F.col("crate_capacity"), F.lit(130)).cast("long")
@@ -285,7 +288,7 @@ def usable_containers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def depot_stock_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per depot: parcel weight to place against the usable capacity of its containers."""
-    demand = parcel_items(spark, tables_dir).groupBy("depot_code").agg(
+    demand = parcel_items(spark, tables_dir, columns=("depot_code",)).groupBy("depot_code").agg(
         F.count(F.lit(1)).alias("demand_items"), F.sum("weight").cast("long").alias("demand_weight")
     )
     stock = (
@@ -324,7 +327,7 @@ FROM d FULL OUTER JOIN s ON d.depot_code IS NOT DISTINCT FROM s.depot_code
 
 def weight_histogram_by_depot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per depot, packable parcels and weight in buckets of ten."""
-    items = parcel_items(spark, tables_dir)
+    items = parcel_items(spark, tables_dir, columns=("depot_code",))
     return items.groupBy("depot_code", (F.floor(F.col("weight") / 10) * 10).cast("long").alias("bucket_low")).agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("weight").cast("long").alias("total_weight")
     )
@@ -340,7 +343,7 @@ FROM items GROUP BY 1, 2
 
 def approx_weight_quantiles_by_depot(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile weight per depot (rank error about 1/accuracy)."""
-    items = parcel_items(spark, tables_dir)
+    items = parcel_items(spark, tables_dir, columns=("depot_code",))
     q = F.percentile_approx(F.col("weight").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return items.groupBy("depot_code").agg(F.count(F.lit(1)).alias("n_items"), q.alias("_q")).select(
         "depot_code",
@@ -362,7 +365,7 @@ def approx_distinct_consignments_by_depot(spark: SparkSession, tables_dir: str,
 
 def consignment_lower_bounds(spark: SparkSession, tables_dir: str, capacity: int = 130) -> DataFrame:
     """Fractional and whole lower bounds on crates per consignment (null consignment is one group)."""
-    items = parcel_items(spark, tables_dir)
+    items = parcel_items(spark, tables_dir, columns=("consignment",))
     return lower_bound(items, capacity, ["consignment"]).select(
         "consignment", "n_items", "total_weight", "oversize_items", "fractional_bins", "min_bins"
     )
@@ -384,7 +387,7 @@ def largest_consignments(spark: SparkSession, tables_dir: str, top: int = 20) ->
     The top-k is a ``TakeOrderedAndProject``: each partition keeps its best
     ``top`` rows, so only ``top`` rows per partition meet in the final step.
     """
-    items = parcel_items(spark, tables_dir)
+    items = parcel_items(spark, tables_dir, columns=("consignment",))
     per = items.filter(F.col("consignment").isNotNull()).groupBy("consignment").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("weight").cast("long").alias("total_weight")
     )
@@ -417,7 +420,7 @@ ORDER BY n_items DESC, consignment LIMIT 20
 
 def shard_parcels(spark: SparkSession, tables_dir: str, num_shards: int = 8, seed: int = 42, round_no: int = 1) -> DataFrame:
     """Reproducible dealing of packable parcels into shards: salt = H(seed, round, parcel_id)."""
-    items = parcel_items(spark, tables_dir).select("parcel_id")
+    items = parcel_items(spark, tables_dir, columns=()).select("parcel_id")
     return shard_items(items, num_shards, seed, round_no, id_col="parcel_id").select("parcel_id", "salt", "shard")
 
 
@@ -430,7 +433,7 @@ SELECT parcel_id, salt, CAST(salt % 8 AS INTEGER) AS shard FROM s
 
 def shard_balance_report(spark: SparkSession, tables_dir: str, num_shards: int = 8, seed: int = 42) -> DataFrame:
     """Parcels, weight and share per shard of the first round's dealing."""
-    items = parcel_items(spark, tables_dir).select("parcel_id", "weight")
+    items = parcel_items(spark, tables_dir, columns=()).select("parcel_id", "weight")
     dealt = shard_items(items, num_shards, seed, 1, id_col="parcel_id")
     total = items.agg(F.count(F.lit(1))).scalar()
     return dealt.groupBy("shard").agg(
@@ -449,7 +452,7 @@ FROM s, tot GROUP BY shard
 
 def chunk_parcels(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFrame:
     """Packable parcels numbered by parcel_id over the whole table and cut into chunks of ``size``."""
-    items = parcel_items(spark, tables_dir).select(F.col("parcel_id").alias("item_id"), "weight")
+    items = parcel_items(spark, tables_dir, columns=()).select(F.col("parcel_id").alias("item_id"), "weight")
     return chunk_items(items, size).select(
         F.col("item_id").alias("parcel_id"), "weight", "chunk_id", "pos_in_chunk"
     )

@@ -83,7 +83,7 @@ FROM loadings GROUP BY parcel_id HAVING count(*) >= 2
 
 def _container_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loaded container: placements, matched parcels, registered load and scanned load."""
-    items = parcel_items(spark, tables_dir).select("parcel_id", F.col("weight").alias("_w"))
+    items = parcel_items(spark, tables_dir, columns=()).select("parcel_id", F.col("weight").alias("_w"))
     pl = placements(_loadings(spark, tables_dir)).join(items, "parcel_id", "left")
     return pl.groupBy("container_id").agg(
         F.count_if(F.col("_w").isNotNull()).cast("long").alias("n_parcels"),
@@ -161,7 +161,7 @@ FROM c LEFT JOIN containers k USING (container_id)
 
 def loading_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One printable line per loaded container: registered weights by first scan, then parcel_id."""
-    items = parcel_items(spark, tables_dir).select("parcel_id", "weight")
+    items = parcel_items(spark, tables_dir, columns=()).select("parcel_id", "weight")
     pl = placements(_loadings(spark, tables_dir)).join(items, "parcel_id")
     per = pl.groupBy("container_id").agg(
         F.sum("weight").cast("long").alias("_load"),
@@ -188,7 +188,7 @@ def write_loading_manifest_text(spark: SparkSession, tables_dir: str, path: str)
 
 def loaded_weight_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per container depot and UTC day of first scan: containers, parcels and registered weight."""
-    items = parcel_items(spark, tables_dir).select("parcel_id", F.col("weight").alias("_w"))
+    items = parcel_items(spark, tables_dir, columns=()).select("parcel_id", F.col("weight").alias("_w"))
     pl = placements(_loadings(spark, tables_dir)).join(items, "parcel_id", "left")
     pl = pl.join(_containers(spark, tables_dir).select("container_id", "depot_code"), "container_id", "left")
     return pl.groupBy("depot_code", utc_day(F.col("first_loaded_at")).alias("day")).agg(
@@ -211,7 +211,7 @@ GROUP BY 1, 2
 def loading_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of counts: loadings, placements, unknown, repeated and missing parcels, unknown and overfull containers."""
     loadings = _loadings(spark, tables_dir)
-    items = parcel_items(spark, tables_dir).select("parcel_id", "consignment", "weight")
+    items = parcel_items(spark, tables_dir, columns=("consignment",)).select("parcel_id", "consignment", "weight")
     all_ids = read_table(spark, tables_dir, "parcels").select("parcel_id").distinct()
     containers = _containers(spark, tables_dir)
     pl = loadings.select("container_id", "parcel_id").distinct()

@@ -51,7 +51,10 @@ SHARDS = 8
 
 
 def _items(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
-    return parcel_items(spark, tables_dir).select(F.col("parcel_id").alias("item_id"), "weight", *cols)
+    """Packable parcels as items (item_id, weight) with only the requested grouping columns."""
+    return parcel_items(spark, tables_dir, columns=tuple(cols)).select(
+        F.col("parcel_id").alias("item_id"), "weight", *cols
+    )
 
 
 # --- multi-round packing -------------------------------------------------------
@@ -253,7 +256,7 @@ def packing_validation(spark: SparkSession, tables_dir: str, packing_path: str |
     Reads the packing written at ``packing_path`` when given, otherwise audits
     a fresh first-fit-decreasing packing.
     """
-    items = parcel_items(spark, tables_dir).select("parcel_id", "weight")
+    items = parcel_items(spark, tables_dir, columns=()).select("parcel_id", "weight")
     packing = (
         spark.read.parquet(packing_path) if packing_path else ffd_consignment_packing(spark, tables_dir)
     )

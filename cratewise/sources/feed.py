@@ -48,13 +48,20 @@ def current_records(parcels: DataFrame, columns=None) -> DataFrame:
     return parcels.groupBy("parcel_id").agg(rec.alias("_r")).select("parcel_id", "_r.*")
 
 
-def packable_parcels(parcels: DataFrame, extra_columns=(), normalize_depot: bool = True) -> DataFrame:
+def packable_parcels(
+    parcels: DataFrame,
+    extra_columns=(),
+    normalize_depot: bool = True,
+    columns=("consignment", "depot_code"),
+) -> DataFrame:
     """Current parcels whose weight is valid, with ``weight`` as bigint.
 
-    Columns: parcel_id, version, consignment, depot_code (normalised unless
-    ``normalize_depot`` is false), weight, plus ``extra_columns``.
+    Columns: parcel_id, version, weight, the requested ``columns`` (depot_code
+    normalised unless ``normalize_depot`` is false), plus ``extra_columns``.
+    Asking only for the columns a job needs keeps the others out of the scan:
+    Catalyst cannot prune fields inside the aggregated record.
     """
-    base = ["consignment", "depot_code", "weight", "version", *extra_columns]
+    base = [*columns, "weight", "version", *extra_columns]
     seen = []
     for c in base:
         if c not in seen:
@@ -62,7 +69,7 @@ def packable_parcels(parcels: DataFrame, extra_columns=(), normalize_depot: bool
     cur = current_records(parcels, seen)
     out = cur.filter(weight_reason("weight").isNull() & whole_weight("weight").isNotNull())
     out = out.withColumn("weight", whole_weight("weight"))
-    if normalize_depot:
+    if normalize_depot and "depot_code" in out.columns:
         out = out.withColumn("depot_code", normalized_code("depot_code"))
     return out
 
