@@ -471,3 +471,22 @@ def min_bins_agg(capacity: int = 130) -> F.Column:
     rest = F.coalesce(F.sum(F.when(F.col("weight") <= capacity, F.col("weight"))), F.lit(0))
     return (over + ceil_div(rest, capacity)).cast("long")
 
+
+
+def merge_current_parcels(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Upsert arriving feed records into a current-parcels table keyed by parcel_id.
+
+    New parcels are inserted and lower versions replaced; a version never
+    replaces a higher one.  Applying the same records again, in another order
+    or in several loads gives the same table, because the result is the
+    highest version per parcel over the union.
+    """
+    both = current.select(*FEED_COLUMNS).unionByName(arriving.select(*FEED_COLUMNS))
+    return current_records(both).select(*FEED_COLUMNS)
+
+
+def write_merged_current_parcels(spark: SparkSession, tables_dir: str, table_path: str | None, out_path: str) -> None:
+    """Merge the feed into the table at ``table_path`` (if any) and write the new version to ``out_path``."""
+    arriving = parcels_table(spark, tables_dir)
+    current = spark.read.schema(arriving.schema).parquet(table_path) if table_path else arriving.limit(0)
+    merge_current_parcels(current, arriving).write.mode("overwrite").parquet(out_path)
