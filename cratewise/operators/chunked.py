@@ -20,25 +20,28 @@ def first_fit_fold(weights: Column, n_bins: int, capacity: Column) -> Column:
     """Array of 0-based bin numbers, one per element of ``weights``.
 
     Null for an element that fits no bin, and for null or negative elements,
-    which take no room.
+    which take no room.  The rooms of the ``n_bins`` bins are scalar fields of
+    the fold state, so each step is a handful of conditional expressions.
     """
     if n_bins < 1:
         raise ValueError("n_bins must be >= 1")
+    cap = capacity.cast("long")
     init = F.struct(
-        F.array_repeat(capacity.cast("long"), n_bins).alias("rooms"),
+        *[cap.alias(f"r{j}") for j in range(n_bins)],
         F.array().cast("array<int>").alias("bins"),
     )
 
     def step(acc, x):
         w = x.cast("long")
         valid = w.isNotNull() & (w >= 0)
-        first = F.array_position(F.transform(acc["rooms"], lambda r: r >= w), True)
-        b = F.when(valid & (first > 0), (first - 1).cast("int"))
-        rooms = F.when(
-            b.isNotNull(),
-            F.transform(acc["rooms"], lambda r, i: F.when(i == b, r - w).otherwise(r)),
-        ).otherwise(acc["rooms"])
-        return F.struct(rooms.alias("rooms"), F.concat(acc["bins"], F.array(b)).alias("bins"))
+        choice = F.lit(None).cast("int")
+        for j in reversed(range(n_bins)):
+            choice = F.when(acc[f"r{j}"] >= w, F.lit(j)).otherwise(choice)
+        b = F.when(valid, choice)
+        rooms = [
+            F.when(b == j, acc[f"r{j}"] - w).otherwise(acc[f"r{j}"]).alias(f"r{j}") for j in range(n_bins)
+        ]
+        return F.struct(*rooms, F.concat(acc["bins"], F.array(b)).alias("bins"))
 
     return F.aggregate(weights, init, step, lambda acc: acc["bins"])
 

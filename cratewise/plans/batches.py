@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.operators.chunked import first_fit_fold, pack_weight_lists
-from cratewise.sources.tables import read_table
+from cratewise.sources.tables import read_table, spread
 
 N_BINS = 5
 
 
 def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "weight_batches").select("batch_id", "weights", "bin_capacity")
+    return spread(read_table(spark, tables_dir, "weight_batches").select("batch_id", "weights", "bin_capacity"))
 
 
 def chunked_batch_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,3 +38,16 @@ def read_stream(
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows over all cores when the source yields fewer partitions than that.
+
+    Per-row work right after a scan runs one task per input split; a source
+    with few, large splits would leave most cores idle.  Inputs that already
+    have enough partitions are returned unchanged, so no shuffle is added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
