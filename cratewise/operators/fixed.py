@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cratewise.operators.kernels import fixed_stock_fit
-from cratewise.operators.scans import grouped_scan
+from cratewise.operators.kernels import FixedStockFitter
+from cratewise.operators.scans import grouped_stream
 
 STATUS_PACKED = "packed"
 STATUS_UNALLOCATED = "unallocated"
@@ -34,8 +34,9 @@ def pack_fixed_bins(
     Output: keys…, item_id, weight, bin_id, slot, capacity, status.
 
     Items and stock are unioned, hash-partitioned by the group and sorted so
-    that each task reads a group's stock before streaming its items; the
-    sequential placement needs the stock of one group in memory.
+    that each task reads a group's stock before its items.  Items stream past
+    in Arrow batches; only the group's stock (a max tree over free room) stays
+    in memory, however many items the group has.
     """
     keys = list(keys)
     order = list(item_order)
@@ -67,25 +68,45 @@ def pack_fixed_bins(
     )
     names = [f.name for f in schema.fields]
 
-    def place(pdf: pd.DataFrame) -> pd.DataFrame:
-        kind = pdf["_kind"].to_numpy()
-        bins_df = pdf[kind == 0]
-        items_df = pdf[kind == 1]
-        if len(items_df) == 0:
+    class StockGroup:
+        """One group: collect its stock rows, then place its items as they stream past."""
+
+        def __init__(self):
+            self.bin_ids = []
+            self.caps = []
+            self.fitter = None
+
+        def feed(self, pdf: pd.DataFrame):
+            kind = pdf["_kind"].to_numpy()
+            stock = pdf[kind == 0]
+            if len(stock):
+                self.bin_ids.extend(stock["item_id"].astype("int64").tolist())
+                self.caps.extend(stock["weight"].astype("int64").tolist())
+            items_df = pdf[kind == 1]
+            if len(items_df) == 0:
+                return None
+            if self.fitter is None:
+                self.fitter = FixedStockFitter(self.caps)
+                self.bin_arr = np.asarray(self.bin_ids, dtype=np.int64)
+                self.cap_arr = np.asarray(self.caps, dtype=np.int64)
+            b, s = self.fitter.place(items_df["weight"].to_numpy(dtype=np.int64))
+            placed = b >= 0
+            safe = np.maximum(b, 0)
+            out = items_df[keys + ["item_id", "weight"]].copy()
+            out["bin_id"] = pd.array(np.where(placed, self.bin_arr[safe] if len(self.bin_arr) else 0, 0), dtype="Int64")
+            out.loc[~placed, "bin_id"] = pd.NA
+            out["slot"] = pd.array(s, dtype="Int32")
+            out.loc[~placed, "slot"] = pd.NA
+            out["capacity"] = pd.array(np.where(placed, self.cap_arr[safe] if len(self.cap_arr) else 0, 0), dtype="Int64")
+            out.loc[~placed, "capacity"] = pd.NA
+            out["status"] = np.where(placed, STATUS_PACKED, STATUS_UNALLOCATED)
+            return out[names]
+
+        def finish(self):
             return None
-        bin_ids = bins_df["item_id"].to_numpy(dtype=np.int64)
-        caps = bins_df["weight"].to_numpy(dtype=np.int64)
-        b, s = fixed_stock_fit(items_df["weight"].to_numpy(dtype=np.int64), caps.tolist())
-        placed = b >= 0
-        out = items_df[keys + ["item_id", "weight"]].copy()
-        out["bin_id"] = pd.array(np.where(placed, bin_ids[np.maximum(b, 0)] if len(bin_ids) else 0, 0), dtype="Int64")
-        out.loc[~placed, "bin_id"] = pd.NA
-        out["slot"] = pd.array(s, dtype="Int32")
-        out.loc[~placed, "slot"] = pd.NA
-        out["capacity"] = pd.array(np.where(placed, caps[np.maximum(b, 0)] if len(caps) else 0, 0), dtype="Int64")
-        out.loc[~placed, "capacity"] = pd.NA
-        out["status"] = np.where(placed, STATUS_PACKED, STATUS_UNALLOCATED)
-        return out[names]
 
     sort = ["_kind", *[f"_o{i}" for i in range(len(order))], "item_id"]
-    return grouped_scan(both, keys, sort, place, schema)
+    if not keys:
+        both = both.withColumn("_all", F.lit(0))
+        return grouped_stream(both, ["_all"], sort, StockGroup, schema)
+    return grouped_stream(both, keys, sort, StockGroup, schema)

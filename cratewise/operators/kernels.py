@@ -7,7 +7,8 @@ how the work is partitioned.
 
 * ``first_fit`` - first fit over a sequence, strict or inclusive, using a max
   tree over the free room of every bin, so each placement costs O(log n).
-* ``fixed_stock_fit`` - first fit into a given list of bins that never grows.
+* ``fixed_stock_fit`` / ``FixedStockFitter`` - first fit into a given list of
+  bins that never grows, optionally fed a chunk of items at a time.
 * ``ffd_segments`` - first fit decreasing computed from a weight histogram.
   Bins are tracked as runs of identical bins, so the cost depends on the
   number of distinct weights, not on the number of items.  The result is a
@@ -91,6 +92,63 @@ def first_fit(weights, capacity: int, strict: bool = True, initial_loads=None, i
     return bins, slots, loads
 
 
+class FixedStockFitter:
+    """First fit into a fixed list of bins, fed items a chunk at a time.
+
+    The free room of every bin sits in a max tree, so memory is proportional
+    to the stock, not to the number of items placed.
+    """
+
+    def __init__(self, rooms):
+        m = len(rooms)
+        size = 1
+        while size < max(m, 1):
+            size *= 2
+        self.size = size
+        self.tree = [-1] * (2 * size)
+        for j, r in enumerate(rooms):
+            self.tree[size + j] = int(r)
+        for pos in range(size - 1, 0, -1):
+            a, b = self.tree[2 * pos], self.tree[2 * pos + 1]
+            self.tree[pos] = a if a >= b else b
+        self.counts = [0] * m
+        self.empty = m == 0
+
+    def place(self, weights):
+        """Bin index (-1 when unallocated) and slot of each weight, in order."""
+        wl = [int(x) for x in weights]
+        n = len(wl)
+        bins = np.full(n, -1, dtype=np.int32)
+        slots = np.full(n, -1, dtype=np.int32)
+        if self.empty:
+            return bins, slots
+        tree, size, counts = self.tree, self.size, self.counts
+        for i in range(n):
+            w = wl[i]
+            if tree[1] < w:
+                continue
+            pos = 1
+            while pos < size:
+                pos <<= 1
+                if tree[pos] < w:
+                    pos += 1
+            b = pos - size
+            tree[pos] -= w
+            pos >>= 1
+            while pos:
+                left = tree[2 * pos]
+                right = tree[2 * pos + 1]
+                best = left if left >= right else right
+                if tree[pos] == best:
+                    break
+                tree[pos] = best
+                pos >>= 1
+            bins[i] = b
+            slots[i] = counts[b]
+            counts[b] += 1
+        return bins, slots
+
+
 def fixed_stock_fit(weights, rooms):
     """First fit into a fixed list of bins with the given free room.
 
@@ -98,48 +156,7 @@ def fixed_stock_fit(weights, rooms):
     and that room shrinks; otherwise the item is unallocated (bin -1).
     Returns ``(bin_index, slot)`` arrays.
     """
-    wl = [int(x) for x in weights]
-    n = len(wl)
-    bins = np.full(n, -1, dtype=np.int32)
-    slots = np.full(n, -1, dtype=np.int32)
-    m = len(rooms)
-    if n == 0 or m == 0:
-        return bins, slots
-    size = 1
-    while size < m:
-        size *= 2
-    neg = -1
-    tree = [neg] * (2 * size)
-    for j, r in enumerate(rooms):
-        tree[size + j] = int(r)
-    for pos in range(size - 1, 0, -1):
-        a, b = tree[2 * pos], tree[2 * pos + 1]
-        tree[pos] = a if a >= b else b
-    counts = [0] * m
-    for i in range(n):
-        w = wl[i]
-        if tree[1] < w:
-            continue
-        pos = 1
-        while pos < size:
-            pos <<= 1
-            if tree[pos] < w:
-                pos += 1
-        b = pos - size
-        tree[pos] -= w
-        pos >>= 1
-        while pos:
-            left = tree[2 * pos]
-            right = tree[2 * pos + 1]
-            best = left if left >= right else right
-            if tree[pos] == best:
-                break
-            tree[pos] = best
-            pos >>= 1
-        bins[i] = b
-        slots[i] = counts[b]
-        counts[b] += 1
-    return bins, slots
+    return FixedStockFitter(rooms).place(weights)
 
 
 def _merge_runs(runs):

@@ -136,6 +136,69 @@ def grouped_scan(
     return staged.mapInArrow(run, schema)
 
 
+def grouped_stream(
+    df: DataFrame,
+    keys,
+    order,
+    start_group,
+    schema: T.StructType,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Feed every group of ``keys``, in ``order``, to a stateful consumer chunk by chunk.
+
+    ``start_group()`` returns an object with ``feed(pdf)`` and ``finish()``,
+    each returning a pandas DataFrame with the columns of ``schema`` (or
+    None).  Rows of one group arrive in one or more chunks, in order; only the
+    consumer's state and one Arrow batch are in memory at a time, so a group
+    may be far larger than a task's memory.
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    arrow_schema = _arrow_schema(schema)
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        import pyarrow as pa
+
+        state = None
+        last_key = None
+
+        def convert(out):
+            if out is None or len(out) == 0:
+                return None
+            return pa.RecordBatch.from_pandas(out[names], schema=arrow_schema, preserve_index=False)
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            pdf = batch.to_pandas()
+            starts = ~_same_as_previous(pdf[keys])
+            first_key = tuple(pdf[keys].iloc[0].tolist())
+            starts[0] = not _key_equal(first_key, last_key)
+            cuts = [*np.flatnonzero(starts).tolist(), len(pdf)]
+            if cuts[0] != 0:
+                cuts = [0, *cuts]
+            for lo, hi in zip(cuts[:-1], cuts[1:]):
+                if starts[lo]:
+                    if state is not None:
+                        rb = convert(state.finish())
+                        if rb is not None:
+                            yield rb
+                    state = start_group()
+                rb = convert(state.feed(pdf.iloc[lo:hi].reset_index(drop=True)))
+                if rb is not None:
+                    yield rb
+            last_key = tuple(pdf[keys].iloc[-1].tolist())
+        if state is not None:
+            rb = convert(state.finish())
+            if rb is not None:
+                yield rb
+
+    return staged.mapInArrow(run, schema)
+
+
 def positions_within(
     df: DataFrame,
     keys,

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cratewise.plans import batches, documents, loadings, packing, parts
+from cratewise.plans import batches, documents, feed, loadings, packing, parts
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -127,3 +127,24 @@ def test_any_fit_close_to_bound(spark, sf001):
     glob = packing.optimal_global_packing(spark, sf001).collect()[0]
     assert bins == glob["ffd_bins"]
     assert bins <= 1.10 * glob["min_bins"] + 64
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_stock_packing_matches_naive(spark, which):
+    d = data_dir(which)
+    got = {r["parcel_id"]: (r["container_id"], r["slot"], r["status"]) for r in packing.depot_stock_packing(spark, d).collect()}
+    stock = {}
+    for r in sorted(feed.usable_containers(spark, d).collect(), key=lambda r: r["container_id"]):
+        stock.setdefault(r["depot_code"], []).append([r["container_id"], r["capacity"], 0])
+    want = {}
+    items = sorted(feed.parcel_items(spark, d, columns=("depot_code",)).collect(), key=lambda r: r["parcel_id"])
+    for r in items:
+        bins = stock.get(r["depot_code"], []) if r["depot_code"] is not None else []
+        spot = next((b for b in bins if b[1] >= r["weight"]), None)
+        if spot is None:
+            want[r["parcel_id"]] = (None, None, "unallocated")
+        else:
+            spot[1] -= r["weight"]
+            want[r["parcel_id"]] = (spot[0], spot[2], "packed")
+            spot[2] += 1
+    assert got == want
