@@ -61,6 +61,40 @@ def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or fresh_work_dir(spark, name)
 
 
+COMPACT_EVERY = 50
+
+
+def _latest_by(keys, order, columns):
+    """Merge for snapshots: the row with the greatest ``order`` per key."""
+
+    def merge(df: DataFrame) -> DataFrame:
+        rest = [c for c in columns if c not in keys] + ["batch_id"]
+        pick = F.max_by(F.struct(*rest), F.struct(*order)).alias("_m")
+        return df.groupBy(*keys).agg(pick).select(*keys, "_m.*")
+
+    return merge
+
+
+def _summed(keys, sums):
+    """Merge for snapshots: deltas summed per key."""
+
+    def merge(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("batch_id").alias("batch_id"))
+
+    return merge
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _maybe_compact(tables: BatchTables, batch_id: int, every: int, specs) -> None:
+    """Every ``every`` batches, write snapshots so later batches read less history."""
+    if every and (batch_id + 1) % every == 0:
+        for table, schema, merge in specs:
+            tables.compact(table, schema, batch_id + 1, merge)
+
+
 # --- dedup ----------------------------------------------------------------------
 
 
@@ -131,8 +165,22 @@ def _latest_per_parcel(df: DataFrame) -> DataFrame:
     return df.groupBy("parcel_id").agg(F.max_by(F.struct(*cols), "version").alias("_r")).select("parcel_id", "_r.*")
 
 
-def _intake_batch(tables: BatchTables, hourly: bool):
+def _intake_specs(hourly: bool):
+    specs = [
+        ("updates", UPDATE_SCHEMA, _latest_by(["parcel_id"], ["version"], UPDATE_SCHEMA.names)),
+        ("quarantine", QUARANTINE_SCHEMA, _latest_by(["parcel_id", "version"], ["batch_id"], QUARANTINE_SCHEMA.names)),
+    ]
+    if hourly:
+        specs.append(("deltas", DELTA_SCHEMA, _summed(["depot_code", "hour"], DELTA_SCHEMA.names[2:])))
+    return specs
+
+
+def _intake_batch(tables: BatchTables, hourly: bool, compact_every: int = COMPACT_EVERY):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        _apply(batch, batch_id)
+        _maybe_compact(tables, batch_id, compact_every, _intake_specs(hourly))
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         recs = batch.select(*UPDATE_SCHEMA.names).dropDuplicates(["parcel_id", "version"])
         quarantine = recs.withColumn("reason", weight_reason("weight")).filter(F.col("reason").isNotNull())
         tables.write(quarantine.select(*QUARANTINE_SCHEMA.names), "quarantine", batch_id)
@@ -191,10 +239,10 @@ def quarantine_table(tables: BatchTables) -> DataFrame:
     return tables.read("quarantine", QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(["parcel_id", "version"])
 
 
-def run_parcel_intake(stream: DataFrame, root: str, checkpoint: str, trigger_once: bool = True):
+def run_parcel_intake(stream: DataFrame, root: str, checkpoint: str, trigger_once: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the intake stream writing batch-keyed updates and quarantine rows under ``root``."""
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _intake_batch(tables, hourly=False), checkpoint, trigger_once)
+    return _run(stream, _intake_batch(tables, hourly=False, compact_every=compact_every), checkpoint, trigger_once)
 
 
 def streaming_parcel_intake(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -217,10 +265,10 @@ def hourly_totals(tables: BatchTables) -> DataFrame:
     )
 
 
-def run_depot_hourly_weight(stream: DataFrame, root: str, checkpoint: str, trigger_once: bool = True):
+def run_depot_hourly_weight(stream: DataFrame, root: str, checkpoint: str, trigger_once: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the hourly totals stream; a correction retracts the parcel's previous contribution."""
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _intake_batch(tables, hourly=True), checkpoint, trigger_once)
+    return _run(stream, _intake_batch(tables, hourly=True, compact_every=compact_every), checkpoint, trigger_once)
 
 
 def streaming_depot_hourly_weight(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -275,8 +323,18 @@ def _fill_totals(tables: BatchTables, before: int | None = None) -> DataFrame:
     )
 
 
-def _fill_batch(tables: BatchTables, containers: DataFrame):
+def _fill_batch(tables: BatchTables, containers: DataFrame, compact_every: int = COMPACT_EVERY):
+    specs = [
+        ("placements", PLACEMENT_SCHEMA, _latest_by(["container_id", "parcel_id"], ["loaded_at", "loading_id"], PLACEMENT_SCHEMA.names)),
+        ("deltas", FILL_DELTA_SCHEMA, _summed(["container_id"], FILL_DELTA_SCHEMA.names[1:])),
+        ("alerts", ALERT_SCHEMA, _as_is),
+    ]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        _apply(batch, batch_id)
+        _maybe_compact(tables, batch_id, compact_every, specs)
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         scans = batch.groupBy("container_id").agg(F.count(F.lit(1)).alias("d_scans"))
         latest = _latest_scan(batch)
         old = _latest_scan(tables.read("placements", PLACEMENT_SCHEMA, before=batch_id).drop("batch_id")).select(
@@ -315,10 +373,10 @@ def _fill_batch(tables: BatchTables, containers: DataFrame):
     return apply
 
 
-def run_container_fill(stream: DataFrame, containers: DataFrame, root: str, checkpoint: str, trigger_once: bool = True):
+def run_container_fill(stream: DataFrame, containers: DataFrame, root: str, checkpoint: str, trigger_once: bool = True, compact_every: int = COMPACT_EVERY):
     """Start the container fill stream over loading scans; alerts go to the ``alerts`` table."""
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _fill_batch(tables, containers.select("container_id", "capacity")), checkpoint, trigger_once)
+    return _run(stream, _fill_batch(tables, containers.select("container_id", "capacity"), compact_every), checkpoint, trigger_once)
 
 
 def container_fill_table(tables: BatchTables, containers: DataFrame) -> DataFrame:
@@ -426,8 +484,17 @@ def _continue_first_fit(capacity: int):
     return apply
 
 
-def _first_fit_batch(tables: BatchTables, capacity: int):
+def _first_fit_batch(tables: BatchTables, capacity: int, compact_every: int = COMPACT_EVERY):
+    specs = [
+        ("placements", FF_PLACEMENT_SCHEMA, _as_is),
+        ("bins", BIN_STATE_SCHEMA, _latest_by(["depot_code", "bin_no"], ["batch_id"], BIN_STATE_SCHEMA.names)),
+    ]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        _apply(batch, batch_id)
+        _maybe_compact(tables, batch_id, compact_every, specs)
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         valid = batch.filter(_valid("weight")).select(
             "parcel_id",
             "version",
@@ -493,10 +560,10 @@ def _first_fit_batch(tables: BatchTables, capacity: int):
     return apply
 
 
-def run_first_fit_depot(stream: DataFrame, root: str, checkpoint: str, capacity: int = CRATE, trigger_once: bool = True):
+def run_first_fit_depot(stream: DataFrame, root: str, checkpoint: str, capacity: int = CRATE, trigger_once: bool = True, compact_every: int = COMPACT_EVERY):
     """Start first fit per depot over arriving parcels (inclusive fit, bins never close)."""
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _first_fit_batch(tables, capacity), checkpoint, trigger_once)
+    return _run(stream, _first_fit_batch(tables, capacity, compact_every), checkpoint, trigger_once)
 
 
 def streaming_first_fit_depot(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -539,6 +606,18 @@ _CLOSE_SCAN_SCHEMA = T.StructType(
 
 BIN_KEY = ["depot_code", "bin_batch", "bin_seq"]
 
+CLOSE_PLACEMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("depot_code", T.StringType()),
+        T.StructField("parcel_id", T.LongType()),
+        T.StructField("weight", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("bin_batch", T.LongType()),
+        T.StructField("bin_seq", T.IntegerType()),
+        T.StructField("slot", T.IntegerType()),
+    ]
+)
+
 
 def _anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     """Rows of ``left`` whose keys, compared null-safely, are not in ``right``."""
@@ -610,8 +689,19 @@ def _place_and_close(capacity: int, batch_id: int):
     return apply
 
 
-def _closing_batch(tables: BatchTables, capacity: int, lateness_micros: int):
+def _closing_batch(tables: BatchTables, capacity: int, lateness_micros: int, compact_every: int = COMPACT_EVERY):
+    clock_schema = T.StructType([T.StructField("max_created", T.TimestampType())])
+    specs = [
+        ("placements", CLOSE_PLACEMENT_SCHEMA, _as_is),
+        ("bins", OPEN_BIN_SCHEMA, _latest_by(BIN_KEY, ["batch_id"], OPEN_BIN_SCHEMA.names)),
+        ("clock", clock_schema, _latest_by([], ["max_created"], clock_schema.names)),
+    ]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        _apply(batch, batch_id)
+        _maybe_compact(tables, batch_id, compact_every, specs)
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         valid = batch.filter(_valid("weight")).select(
             "parcel_id",
             "version",
@@ -623,7 +713,7 @@ def _closing_batch(tables: BatchTables, capacity: int, lateness_micros: int):
         first = valid.groupBy("parcel_id").agg(
             F.min_by(F.struct("received_at", "version", "depot_code", "weight", "created_at"), F.struct("received_at", "version")).alias("_r")
         ).select("parcel_id", "_r.*")
-        placed_before = tables.read("placements", T.StructType([T.StructField("parcel_id", T.LongType())]), before=batch_id)
+        placed_before = tables.read("placements", CLOSE_PLACEMENT_SCHEMA, before=batch_id)
         new = first.join(placed_before.select("parcel_id"), "parcel_id", "left_anti")
         bins = tables.read("bins", OPEN_BIN_SCHEMA, before=batch_id)
         latest = bins.groupBy("depot_code", "bin_batch", "bin_seq").agg(
@@ -674,7 +764,6 @@ def _closing_batch(tables: BatchTables, capacity: int, lateness_micros: int):
             batch_id,
         )
         # Event-time clock: the latest registration seen so far, minus the lateness limit.
-        clock_schema = T.StructType([T.StructField("max_created", T.TimestampType())])
         seen = tables.read("clock", clock_schema, before=batch_id).select("max_created").unionByName(
             batch.select(F.max("created_at").alias("max_created"))
         )
@@ -700,11 +789,19 @@ def _closing_batch(tables: BatchTables, capacity: int, lateness_micros: int):
     return apply
 
 
-def run_bin_closing(stream: DataFrame, root: str, checkpoint: str, capacity: int = CRATE, lateness_hours: int = 24, trigger_once: bool = True):
+def run_bin_closing(
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    capacity: int = CRATE,
+    lateness_hours: int = 24,
+    trigger_once: bool = True,
+    compact_every: int = COMPACT_EVERY,
+):
     """Start first fit per depot into open crates; a crate ships once the event-time
     clock (latest registration seen minus ``lateness_hours``) passes its opening time."""
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _closing_batch(tables, capacity, lateness_hours * HOUR_MICROS), checkpoint, trigger_once)
+    return _run(stream, _closing_batch(tables, capacity, lateness_hours * HOUR_MICROS, compact_every), checkpoint, trigger_once)
 
 
 def shipped_bins(tables: BatchTables) -> DataFrame:

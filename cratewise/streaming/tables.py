@@ -30,16 +30,50 @@ class BatchTables:
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
-    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Rows of all batches (or of batches before ``before``), with a ``batch_id`` column."""
+    def _raw(self, table: str, schema: T.StructType) -> DataFrame:
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
         if not path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], full)
-        df = (
-            self.spark.read.schema(full)
-            .option("basePath", self.path(table))
-            .parquet(self.path(table))
-        )
+        return self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
+
+    def _snapshots(self, table: str) -> list:
+        """Finished snapshots of ``table`` as (upto, path), ascending."""
+        root = f"{self.root}/{table}_snapshot"
+        if not path_exists(self.spark, root):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(root)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and path_exists(self.spark, f"{root}/{name}/_SUCCESS"):
+                found.append((int(name[len("upto="):]), f"{root}/{name}"))
+        return sorted(found)
+
+    def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """Rows of all batches (or of batches before ``before``), with a ``batch_id`` column.
+
+        When a snapshot of the table exists, its rows stand for every batch
+        it covers and only later batch folders are read.
+        """
+        df = self._raw(table, schema)
+        usable = [s for s in self._snapshots(table) if before is None or s[0] <= before]
+        if usable:
+            upto, path = usable[-1]
+            snap = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+            df = snap.unionByName(df.filter(F.col("batch_id") >= F.lit(upto)))
         if before is not None:
             df = df.filter(F.col("batch_id") < F.lit(int(before)))
         return df
+
+    def compact(self, table: str, schema: T.StructType, upto: int, merge) -> None:
+        """Write a snapshot standing for batches before ``upto``.
+
+        ``merge(df)`` folds rows into the state they represent (latest record
+        per key, or summed deltas) and must keep ``schema`` plus ``batch_id``;
+        merging a snapshot with later batches must give the same state as
+        merging all batches.
+        """
+        merged = merge(self.read(table, schema, before=upto))
+        merged.write.mode("overwrite").parquet(f"{self.root}/{table}_snapshot/upto={int(upto)}")

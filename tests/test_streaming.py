@@ -82,7 +82,7 @@ def test_intake_after_restart_equals_batch(spark, feed_files):
     d, files, _ = feed_files
     root = tempfile.mkdtemp(prefix="intake-")
     _stream_in_two_runs(
-        spark, files, PARCELS, lambda s, c: jobs.run_parcel_intake(s, f"{root}/tables", c), root
+        spark, files, PARCELS, lambda s, c: jobs.run_parcel_intake(s, f"{root}/tables", c, compact_every=1), root
     )
     tables = BatchTables(spark, f"{root}/tables")
     got = jobs.current_items(tables)
@@ -95,7 +95,7 @@ def test_hourly_totals_after_restart_equal_batch(spark, feed_files):
     d, files, _ = feed_files
     root = tempfile.mkdtemp(prefix="hourly-")
     _stream_in_two_runs(
-        spark, files, PARCELS, lambda s, c: jobs.run_depot_hourly_weight(s, f"{root}/tables", c), root
+        spark, files, PARCELS, lambda s, c: jobs.run_depot_hourly_weight(s, f"{root}/tables", c, compact_every=3), root
     )
     got = jobs.hourly_totals(BatchTables(spark, f"{root}/tables"))
     items = feed.parcel_items(spark, d, extra_columns=("created_at",))
@@ -128,7 +128,7 @@ def test_container_fill_after_restart_equals_batch(spark, feed_files):
         spark,
         load_files,
         LOADINGS,
-        lambda s, c: jobs.run_container_fill(s, containers, f"{root}/tables", c),
+        lambda s, c: jobs.run_container_fill(s, containers, f"{root}/tables", c, compact_every=2),
         root,
     )
     tables = BatchTables(spark, f"{root}/tables")
@@ -151,7 +151,7 @@ def test_first_fit_in_arrival_order(spark, feed_files):
     d, files, _ = feed_files
     root = tempfile.mkdtemp(prefix="ffs-")
     _stream_in_two_runs(
-        spark, files, PARCELS, lambda s, c: jobs.run_first_fit_depot(s, f"{root}/tables", c), root
+        spark, files, PARCELS, lambda s, c: jobs.run_first_fit_depot(s, f"{root}/tables", c, compact_every=2), root
     )
     got = {
         r["parcel_id"]: (r["depot_code"], r["bin_no"], r["slot"])
@@ -179,7 +179,7 @@ def test_bin_closing_places_every_parcel_once(spark, feed_files):
     d, files, _ = feed_files
     root = tempfile.mkdtemp(prefix="close-")
     _stream_in_two_runs(
-        spark, files, PARCELS, lambda s, c: jobs.run_bin_closing(s, f"{root}/tables", c), root
+        spark, files, PARCELS, lambda s, c: jobs.run_bin_closing(s, f"{root}/tables", c, compact_every=1), root
     )
     tables = BatchTables(spark, f"{root}/tables")
     bins = jobs.shipped_bins(tables)
