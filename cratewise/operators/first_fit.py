@@ -77,8 +77,10 @@ def pack_first_fit(
     salt), bin_no and slot (0-based opening and placement order within the
     shard), load (final load of the bin), capacity, status.
 
-    Each shard is packed sequentially in one task, so the shard count bounds
-    the parallelism and the memory of a task; choose it from the data size.
+    Each shard is packed sequentially in one task (first fit is inherently
+    sequential), so the shard count bounds both the parallelism and the rows
+    a task holds; choose it from the data size, about one shard per million
+    rows.
     """
     keys = list(keys)
     cap_col = capacity if isinstance(capacity, str) else None

@@ -5,8 +5,9 @@ express.  They work on plain Python lists and NumPy arrays and know nothing
 about Spark; the operators in this package decide which rows reach them and
 how the work is partitioned.
 
-* ``first_fit`` - first fit over a sequence, strict or inclusive, using a max
-  tree over the free room of every bin, so each placement costs O(log n).
+* ``first_fit`` / ``FirstFitter`` - first fit over a sequence, strict or
+  inclusive, using a max tree over the free room of every bin, so each
+  placement costs O(log n); the class takes items a chunk at a time.
 * ``fixed_stock_fit`` / ``FixedStockFitter`` - first fit into a given list of
   bins that never grows, optionally fed a chunk of items at a time.
 * ``ffd_segments`` - first fit decreasing computed from a weight histogram.
@@ -24,72 +25,95 @@ import bisect
 import numpy as np
 
 
-def first_fit(weights, capacity: int, strict: bool = True, initial_loads=None, initial_counts=None):
-    """First fit of ``weights`` in the given order.
+class FirstFitter:
+    """First fit fed items a chunk at a time; state grows with the bins, not the items.
 
     An item joins the earliest-opened bin where ``load + w < capacity``
     (strict) or ``load + w <= capacity`` (inclusive); otherwise it opens a new
-    bin.  An item that fits no empty bin still opens one, alone.  Bins already
-    open before the first item are given by ``initial_loads`` (and their item
-    counts by ``initial_counts``), in opening order.
-
-    Returns ``(bin_no, slot, loads)``: NumPy int arrays of bin and slot per
-    item (0-based) and the final load of every bin.
+    bin.  An item that fits no empty bin still opens one, alone.  Free room is
+    kept in a max tree over bins that doubles when full, so each placement
+    costs O(log bins).
     """
-    w_arr = np.asarray(weights, dtype=np.int64)
-    n = len(w_arr)
-    bins = np.zeros(n, dtype=np.int32)
-    slots = np.zeros(n, dtype=np.int32)
-    loads = [int(x) for x in (initial_loads or [])]
-    opened = len(loads)
-    counts = [int(x) for x in (initial_counts or [0] * opened)]
-    if n == 0:
-        return bins, slots, loads
-    total = opened + n
-    size = 1
-    while size < total:
-        size *= 2
-    # tree[size + b] is the free room of bin b; unopened bins are empty.
-    tree = [capacity] * (2 * size)
-    for b, load in enumerate(loads):
-        tree[size + b] = capacity - load
-    for pos in range(size - 1, 0, -1):
-        left, right = tree[2 * pos], tree[2 * pos + 1]
-        tree[pos] = left if left >= right else right
-    counts = counts + [0] * n
-    extra = 1 if strict else 0
-    wl = w_arr.tolist()
-    for i in range(n):
-        w = wl[i]
-        need = w + extra
-        if tree[1] >= need:
-            pos = 1
-            while pos < size:
-                pos <<= 1
-                if tree[pos] < need:
-                    pos += 1
-            b = pos - size
-        else:
-            b = opened
-        if b == opened:
-            opened += 1
-            loads.append(0)
-        loads[b] += w
-        pos = size + b
-        tree[pos] = capacity - loads[b]
-        pos >>= 1
-        while pos:
-            left = tree[2 * pos]
-            right = tree[2 * pos + 1]
-            best = left if left >= right else right
-            if tree[pos] == best:
-                break
-            tree[pos] = best
+
+    def __init__(self, capacity: int, strict: bool = True, initial_loads=None, initial_counts=None):
+        self.capacity = int(capacity)
+        self.extra = 1 if strict else 0
+        self.loads = [int(x) for x in (initial_loads or [])]
+        self.counts = [int(x) for x in (initial_counts or [0] * len(self.loads))]
+        self.opened = len(self.loads)
+        self._build(max(16, 2 * self.opened))
+
+    def _build(self, min_leaves: int) -> None:
+        size = 1
+        while size < min_leaves:
+            size *= 2
+        cap = self.capacity
+        tree = [cap] * (2 * size)
+        for b, load in enumerate(self.loads):
+            tree[size + b] = cap - load
+        for pos in range(size - 1, 0, -1):
+            left, right = tree[2 * pos], tree[2 * pos + 1]
+            tree[pos] = left if left >= right else right
+        self.size = size
+        self.tree = tree
+
+    def place(self, weights):
+        """Bin and slot (0-based) of each weight, in order."""
+        wl = [int(x) for x in weights]
+        n = len(wl)
+        bins = np.zeros(n, dtype=np.int32)
+        slots = np.zeros(n, dtype=np.int32)
+        cap, extra = self.capacity, self.extra
+        loads, counts = self.loads, self.counts
+        for i in range(n):
+            w = wl[i]
+            need = w + extra
+            tree, size = self.tree, self.size
+            if tree[1] >= need:
+                pos = 1
+                while pos < size:
+                    pos <<= 1
+                    if tree[pos] < need:
+                        pos += 1
+                b = pos - size
+            else:
+                b = self.opened
+            if b == self.opened:
+                if self.opened == self.size:
+                    self._build(2 * self.size)
+                    tree, size = self.tree, self.size
+                self.opened += 1
+                loads.append(0)
+                counts.append(0)
+            loads[b] += w
+            pos = size + b
+            tree[pos] = cap - loads[b]
             pos >>= 1
-        bins[i] = b
-        slots[i] = counts[b]
-        counts[b] += 1
-    return bins, slots, loads
+            while pos:
+                left = tree[2 * pos]
+                right = tree[2 * pos + 1]
+                best = left if left >= right else right
+                if tree[pos] == best:
+                    break
+                tree[pos] = best
+                pos >>= 1
+            bins[i] = b
+            slots[i] = counts[b]
+            counts[b] += 1
+        return bins, slots
+
+
+def first_fit(weights, capacity: int, strict: bool = True, initial_loads=None, initial_counts=None):
+    """First fit of ``weights`` in the given order (see ``FirstFitter``).
+
+    Bins already open before the first item are given by ``initial_loads``
+    (and their item counts by ``initial_counts``), in opening order.  Returns
+    ``(bin_no, slot, loads)``: NumPy int arrays of bin and slot per item
+    (0-based) and the final load of every bin.
+    """
+    fitter = FirstFitter(capacity, strict, initial_loads, initial_counts)
+    bins, slots = fitter.place(weights)
+    return bins, slots, fitter.loads
 
 
 class FixedStockFitter:
