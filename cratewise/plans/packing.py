@@ -576,3 +576,21 @@ def sharded_any_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("item_id").alias("parcel_id"), "weight", F.col("bin_no").cast("long").alias("bin_id"), "status"
     )
 
+
+
+def container_type_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per depot and container type: containers, how many the stock packing used, capacity, load, fill.
+
+    Shows which container sizes a depot's parcels actually fill, to guide
+    which types to buy or retire.
+    """
+    summary = stock_bin_summary(spark, tables_dir)
+    types = read_table(spark, tables_dir, "containers").select("container_id", "container_type")
+    joined = summary.join(types, "container_id")
+    return joined.groupBy("depot_code", "container_type").agg(
+        F.count(F.lit(1)).alias("n_containers"),
+        F.count_if(F.col("n_items") > 0).cast("long").alias("n_used"),
+        F.sum("capacity").cast("long").alias("capacity"),
+        F.sum("load").cast("long").alias("load"),
+        (F.sum("load") / F.sum("capacity")).cast("double").alias("utilization"),
+    )

@@ -148,3 +148,12 @@ def test_stock_packing_matches_naive(spark, which):
             want[r["parcel_id"]] = (spot[0], spot[2], "packed")
             spot[2] += 1
     assert got == want
+
+
+def test_container_type_utilization_adds_up(spark, sf001):
+    per_type = packing.container_type_utilization(spark, sf001)
+    per_box = packing.stock_bin_summary(spark, sf001)
+    a = per_type.agg(F.sum("n_containers"), F.sum("capacity"), F.sum("load")).collect()[0]
+    b = per_box.agg(F.count(F.lit(1)), F.sum("capacity"), F.sum("load")).collect()[0]
+    assert tuple(a) == tuple(b)
+    assert per_type.filter(F.col("utilization") > 1).count() == 0
