@@ -64,6 +64,7 @@ def pack_first_fit(
     round_no: int = 1,
     strict: bool = True,
     extra_columns=(),
+    order_by=None,
 ) -> DataFrame:
     """First fit of every (group, shard) in (salt, item_id) order.
 
@@ -73,6 +74,10 @@ def pack_first_fit(
     ``strict=False`` uses ``<=``.  An item above the capacity, or one that
     fills an empty bin under strict fit, gets a bin of its own.
 
+    ``order_by`` (column names) replaces the salt as the packing order inside
+    a shard, with item_id appended so the order is total; shards are still
+    dealt by the salt.
+
     Output, one row per item: keys…, item_id, weight, shard, order_key (the
     salt), bin_no and slot (0-based opening and placement order within the
     shard), load (final load of the bin), capacity, status.
@@ -87,7 +92,11 @@ def pack_first_fit(
     sharded = shard_items(items, num_shards=num_shards, seed=seed, round_no=round_no).withColumnRenamed(
         "salt", "order_key"
     )
+    order = [*(order_by or ["order_key"]), "item_id"]
     cols = [*keys, "item_id", "weight", "shard", "order_key", *extra_columns]
+    for c in order:
+        if c not in cols:
+            cols.append(c)
     if cap_col and cap_col not in cols:
         cols.append(cap_col)
     sharded = sharded.select(*cols)
@@ -97,4 +106,4 @@ def pack_first_fit(
         return pdf[cap_col].iloc[0] if cap_col else capacity
 
     func = _first_fit_group(capacity_of, strict, names)
-    return grouped_scan(sharded, [*keys, "shard"], ["order_key", "item_id"], func, schema)
+    return grouped_scan(sharded, [*keys, "shard"], order, func, schema)

@@ -202,3 +202,11 @@ def test_shards_are_reproducible(spark):
     it = items_df(spark, list(range(3)))
     got = {r["item_id"]: (r["salt"], r["shard"]) for r in shard_items(it).collect()}
     assert got == {0: (1650687913, 1), 1: (794974939, 3), 2: (251622353, 1)}
+
+
+def test_first_fit_user_order(spark):
+    weights = [50, 70, 30, 20]
+    it = items_df(spark, weights).withColumn("arrival", F.col("item_id"))
+    out = pack_first_fit(it, 100, num_shards=1, strict=False, order_by=["arrival"]).collect()
+    got = {r["item_id"]: r["bin_no"] for r in out}
+    assert [got[i] for i in range(4)] == [0, 1, 0, 0]
