@@ -206,6 +206,7 @@ def positions_within(
     out_col: str = "pos",
     num_partitions: int | None = None,
     small_group_rows: int | None = None,
+    rows_per_partition: int = 5_000_000,
 ) -> DataFrame:
     """Add ``out_col``: the 0-based position of each row within its key by ``order``.
 
@@ -215,6 +216,10 @@ def positions_within(
     With ``small_group_rows``, keys whose row count (checked by a grouped
     count) is at most that number are numbered by a window partitioned by the
     key, which is cheaper; only larger keys take the range-partitioned path.
+
+    Unless ``num_partitions`` is given, the range path uses at least
+    ``spark.sql.shuffle.partitions`` partitions and enough of them to keep
+    about ``rows_per_partition`` rows in each (one count of the input).
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -243,7 +248,10 @@ def positions_within(
             num_partitions,
         )
         return small.unionByName(large)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if num_partitions:
+        n = num_partitions
+    else:
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_partition))
     sort_cols = [*[F.col(k) for k in keys], *[o if isinstance(o, Column) else F.col(o) for o in order]]
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     out_schema = T.StructType(

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratewise.functions.columns import ceil_div, normalized_code, weight_reason
-from cratewise.functions.hashing import portable_hash
-from cratewise.operators.ffd import null_safe_join
 from cratewise.operators.reports import lower_bound
 from cratewise.operators.sharding import chunk_items, shard_items
 from cratewise.sources.feed import (

@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from cratewise.plans import feed, packing
 from tests.conftest import data_dir
