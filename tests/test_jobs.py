@@ -1,5 +1,7 @@
 """Loading, document, part and stock jobs against reference SQL or brute force, on regular and dirty data."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +159,29 @@ def test_container_type_utilization_adds_up(spark, sf001):
     b = per_box.agg(F.count(F.lit(1)), F.sum("capacity"), F.sum("load")).collect()[0]
     assert tuple(a) == tuple(b)
     assert per_type.filter(F.col("utilization") > 1).count() == 0
+
+
+def test_hot_consignment_split_into_shards(spark, sf001):
+    # A small split size forces the largest consignment to be dealt into shards.
+    out = packing.hot_consignment_split_packing(spark, sf001, max_group=50).collect()
+    sizes = defaultdict(int)
+    for r in out:
+        sizes[r["consignment"]] += 1
+    shards = defaultdict(list)
+    for r in out:
+        shards[(r["consignment"], r["shard"])].append(r)
+    for (cons, shard), members in shards.items():
+        n = sizes[cons]
+        assert shard < max(1, -(-n // 50))
+        members.sort(key=lambda r: (-r["weight"], r["parcel_id"]))
+        loads = []
+        for r in members:
+            b = next((i for i, load in enumerate(loads) if load + r["weight"] <= 130), None)
+            if b is None:
+                loads.append(r["weight"])
+                b = len(loads) - 1
+            else:
+                loads[b] += r["weight"]
+            assert r["bin_no"] == b
+    big = max(sizes, key=lambda c: sizes[c])
+    assert len({s for (c, s) in shards if c == big}) == -(-sizes[big] // 50)
