@@ -331,6 +331,25 @@ def lower_bound_l2(weights, capacity: int) -> int:
     return best
 
 
+def lower_bound_l2_histogram(classes, capacity: int) -> int:
+    """Martello and Toth's L2 bound from (weight, count) pairs of fitting weights."""
+    classes = [(int(w), int(c)) for w, c in classes if c > 0]
+    if not classes:
+        return 0
+    total = sum(w * c for w, c in classes)
+    best = -(-total // capacity)
+    half = capacity / 2.0
+    for k in {0} | {w for w, _ in classes if w <= half}:
+        j1 = sum(c for w, c in classes if w > capacity - k)
+        j2n = sum(c for w, c in classes if capacity - k >= w > half)
+        j2w = sum(w * c for w, c in classes if capacity - k >= w > half)
+        j3w = sum(w * c for w, c in classes if half >= w >= k)
+        extra = j3w - (j2n * capacity - j2w)
+        value = j1 + j2n + (-(-extra // capacity) if extra > 0 else 0)
+        best = max(best, value)
+    return best
+
+
 def exact_bins(weights, capacity: int, node_budget: int = 200_000):
     """Fewest bins for ``weights`` (all at most ``capacity``), inclusive fit.
 

@@ -32,7 +32,7 @@ from cratewise.operators.ffd import (
 from cratewise.operators.first_fit import pack_first_fit
 from cratewise.operators.fixed import pack_fixed_bins
 from cratewise.operators.iterative import pack_iterative
-from cratewise.operators.kernels import ffd_bin_count
+from cratewise.operators.kernels import ffd_bin_count, lower_bound_l2_histogram
 from cratewise.operators.optimal import pack_optimal
 from cratewise.operators.reports import (
     bin_summary,
@@ -526,7 +526,7 @@ def optimal_global_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
         fit = sorted(((x, c) for x, c in zip(w, n) if x <= CRATE), reverse=True)
         fit_weight = sum(x * c for x, c in fit)
         ffd = over + ffd_bin_count(fit, CRATE)
-        l2 = over + _l2_from_histogram(fit, CRATE)
+        l2 = over + lower_bound_l2_histogram(fit, CRATE)
         l1 = over + -(-fit_weight // CRATE)
         bound = max(l1, l2)
         return pd.DataFrame(
@@ -545,24 +545,6 @@ def optimal_global_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped_scan(hist, [], [F.col("weight").desc()], solve, schema)
 
 
-def _l2_from_histogram(classes, capacity: int) -> int:
-    """Martello and Toth's L2 bound from (weight, count) pairs of fitting weights."""
-    if not classes:
-        return 0
-    total = sum(w * c for w, c in classes)
-    best = -(-total // capacity)
-    half = capacity / 2.0
-    for k in {0} | {w for w, _ in classes if w <= half}:
-        j1 = sum(c for w, c in classes if w > capacity - k)
-        j2n = sum(c for w, c in classes if capacity - k >= w > half)
-        j2w = sum(w * c for w, c in classes if capacity - k >= w > half)
-        j3w = sum(w * c for w, c in classes if half >= w >= k)
-        extra = j3w - (j2n * capacity - j2w)
-        value = j1 + j2n + (-(-extra // capacity) if extra > 0 else 0)
-        best = max(best, value)
-    return best
-
-
 def sharded_any_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A valid packing of all parcels into crates of 130, close to the lower bound.
 

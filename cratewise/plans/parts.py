@@ -61,7 +61,7 @@ def part_crate_first_fit(spark: SparkSession, tables_dir: str, num_shards: int =
         "total_weight",
         (F.col("_over") + ceil_div(F.col("_fit"), CRATE)).cast("long").alias("min_bins"),
         "bins_used",
-        (F.lit(100.0) * F.col("_packed") / (F.lit(CRATE) * F.col("_normal_bins"))).cast("double").alias("efficiency"),
+        F.try_divide(F.lit(100.0) * F.col("_packed"), F.lit(CRATE) * F.col("_normal_bins")).cast("double").alias("efficiency"),
     )
 
 

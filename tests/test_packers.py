@@ -210,3 +210,10 @@ def test_first_fit_user_order(spark):
     out = pack_first_fit(it, 100, num_shards=1, strict=False, order_by=["arrival"]).collect()
     got = {r["item_id"]: r["bin_no"] for r in out}
     assert [got[i] for i in range(4)] == [0, 1, 0, 0]
+
+
+def test_optimal_without_keys(spark):
+    res = pack_optimal(items_df(spark, [40, 40, 30, 30, 30, 30]).drop("g"), 100)
+    row = res.summary.collect()[0]
+    assert (row["opt_bins"], row["proven"]) == (2, True)
+    assert res.assignments.count() == 6
