@@ -2,7 +2,8 @@
 
     python -m cratewise.cli JOB TABLES_DIR OUT_DIR [--work WORK_DIR] [--stored PATH]
 
-The main result goes to ``OUT_DIR/JOB``.  Jobs that keep side tables write
+The main result goes to ``OUT_DIR/JOB``; the runner never replaces existing
+output, so point it at a new folder for each run.  Jobs that keep side tables write
 them beside it (quarantine, kept bins, unallocated items, manifests as text,
 offending loadings, per-item assignments).  ``--work`` names the folder where
 the multi-round packers keep finished rounds, so a rerun after a stop resumes
@@ -37,7 +38,7 @@ def run(spark: SparkSession, name: str, tables_dir: str, out_dir: str, work: str
 
     if name == "iterative_parcel_packing":
         assignments = packing.iterative_parcel_packing(spark, tables_dir, work_dir=work)
-        feed.parcel_quarantine(spark, tables_dir).write.mode("overwrite").parquet(out("parcel_quarantine"))
+        feed.parcel_quarantine(spark, tables_dir).write.mode("errorifexists").parquet(out("parcel_quarantine"))
         packing.write_iterative_tables(assignments, out("kept_bins"), out(name))
         return
     if name == "parcel_intake":
@@ -49,11 +50,11 @@ def run(spark: SparkSession, name: str, tables_dir: str, out_dir: str, work: str
     if name == "restated_consignment_repack":
         if stored:
             packing.write_restated_packing(spark, tables_dir, stored, out("consignment_packing"))
-        packing.restated_consignment_repack(spark, tables_dir).write.mode("overwrite").parquet(out(name))
+        packing.restated_consignment_repack(spark, tables_dir).write.mode("errorifexists").parquet(out(name))
         return
     kwargs = {"work_dir": work} if name in ("iterative_depot_packing", "iterative_round_report", "packer_comparison_by_depot") else {}
     result = find_job(name)(spark, tables_dir, **kwargs)
-    result.write.mode("overwrite").parquet(out(name))
+    result.write.mode("errorifexists").parquet(out(name))
     if name == "ffd_document_batching":
         documents.write_batch_lists(spark, tables_dir, out("document_batches"))
     elif name == "depot_stock_packing":
@@ -65,7 +66,7 @@ def run(spark: SparkSession, name: str, tables_dir: str, out_dir: str, work: str
     elif name == "loading_manifest":
         loadings.write_loading_manifest_text(spark, tables_dir, out("loading_manifest_text"))
     elif name == "loading_audit":
-        loadings.offending_loadings(spark, tables_dir).write.mode("overwrite").parquet(out("offending_loadings"))
+        loadings.offending_loadings(spark, tables_dir).write.mode("errorifexists").parquet(out("offending_loadings"))
     elif name == "optimal_consignment_packing":
         packing.write_optimal_consignment_assignments(spark, tables_dir, out("optimal_assignments"))
 

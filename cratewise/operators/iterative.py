@@ -139,8 +139,10 @@ def pack_iterative(
     Returns one row per item: keys…, item_id, weight, round (the round that
     kept its bin), shard, order_key, bin_no, slot, load, capacity, status.
     Items of different keys never share a bin.  With ``work_dir`` given, a
-    rerun resumes from the rounds already written there; otherwise a fresh
-    folder under the session's checkpoint directory is used.
+    rerun resumes from the rounds already written there (a round folder
+    without its success marker, left by a stopped run of this job, is written
+    again); otherwise a fresh folder under the session's checkpoint directory
+    is used.
 
     The work is eager: rounds run when this function is called.
     """

@@ -74,4 +74,4 @@ def batch_unallocated_weights(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def write_unallocated_report(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the per-batch report of weights that found no room."""
-    batch_unallocated_weights(spark, tables_dir).write.mode("overwrite").parquet(path)
+    batch_unallocated_weights(spark, tables_dir).write.mode("errorifexists").parquet(path)

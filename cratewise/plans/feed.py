@@ -114,8 +114,8 @@ WHERE weight IS NULL OR NOT isfinite(weight) OR weight < 0 OR weight <> floor(we
 
 def write_intake(spark: SparkSession, tables_dir: str, items_path: str, quarantine_path: str) -> None:
     """Write the validated item table and the quarantine table."""
-    parcel_intake(spark, tables_dir).write.mode("overwrite").parquet(items_path)
-    parcel_quarantine(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+    parcel_intake(spark, tables_dir).write.mode("errorifexists").parquet(items_path)
+    parcel_quarantine(spark, tables_dir).write.mode("errorifexists").parquet(quarantine_path)
 
 
 # --- feed quality -------------------------------------------------------------
@@ -487,4 +487,4 @@ def write_merged_current_parcels(spark: SparkSession, tables_dir: str, table_pat
     """Merge the feed into the table at ``table_path`` (if any) and write the new version to ``out_path``."""
     arriving = parcels_table(spark, tables_dir)
     current = spark.read.schema(arriving.schema).parquet(table_path) if table_path else arriving.limit(0)
-    merge_current_parcels(current, arriving).write.mode("overwrite").parquet(out_path)
+    merge_current_parcels(current, arriving).write.mode("errorifexists").parquet(out_path)

@@ -183,7 +183,7 @@ FROM pl JOIN items i USING (parcel_id) GROUP BY pl.container_id
 
 def write_loading_manifest_text(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the loading manifest as text files, one line per container."""
-    loading_manifest(spark, tables_dir).select("line").write.mode("overwrite").text(path)
+    loading_manifest(spark, tables_dir).select("line").write.mode("errorifexists").text(path)
 
 
 def loaded_weight_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,9 +86,9 @@ def iterative_round_report(spark: SparkSession, tables_dir: str, work_dir: str |
 
 def write_iterative_tables(assignments: DataFrame, bins_path: str, assignments_path: str) -> None:
     """Write the per-parcel assignments and one row per kept bin with its items."""
-    assignments.write.mode("overwrite").parquet(assignments_path)
+    assignments.write.mode("errorifexists").parquet(assignments_path)
     bins = bin_summary(assignments, ["round", "shard", "bin_no"], id_col="parcel_id")
-    bins.write.mode("overwrite").parquet(bins_path)
+    bins.write.mode("errorifexists").parquet(bins_path)
 
 
 def iterative_depot_packing(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -200,7 +200,7 @@ def bin_manifest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_manifest_text(lines: DataFrame, path: str) -> None:
     """Write manifest lines as text files, one line per bin."""
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.mode("errorifexists").text(path)
 
 
 def _accepted(load: F.Column, min_pct: int) -> F.Column:
@@ -300,7 +300,7 @@ def write_restated_packing(spark: SparkSession, tables_dir: str, stored_path: st
     stored = spark.read.parquet(stored_path)
     replace_consignment_rows(
         stored, restated_consignment_repack(spark, tables_dir), _touched_consignments(spark, tables_dir)
-    ).write.mode("overwrite").parquet(out_path)
+    ).write.mode("errorifexists").parquet(out_path)
 
 
 def hot_consignment_split_packing(spark: SparkSession, tables_dir: str, max_group: int = 50_000) -> DataFrame:
@@ -487,7 +487,7 @@ def optimal_consignment_packing(spark: SparkSession, tables_dir: str) -> DataFra
 def write_optimal_consignment_assignments(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the per-parcel crate of the packing whose count ``optimal_consignment_packing`` reports."""
     result = pack_optimal(_items(spark, tables_dir, "consignment"), CRATE, ["consignment"])
-    result.assignments.withColumnRenamed("item_id", "parcel_id").write.mode("overwrite").parquet(path)
+    result.assignments.withColumnRenamed("item_id", "parcel_id").write.mode("errorifexists").parquet(path)
 
 
 def optimal_global_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,6 +191,7 @@ def test_invalid_weights_raise(spark):
 
 def test_validation_flags_damage(spark):
     items = items_df(spark, [60, 60, 60])
+    # A packing damaged on purpose for the test: a missing, a repeated, an unknown item and an overfull bin.
     damaged = spark.createDataFrame(
         [(0, 60, 0), (1, 60, 0), (1, 60, 1), (7, 5, 2)], "item_id long, weight long, bin_no int"
     )
