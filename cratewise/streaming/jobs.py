@@ -188,7 +188,9 @@ def _intake_batch(tables: BatchTables, hourly: bool, compact_every: int = COMPAC
         if not hourly:
             tables.write(latest.select(*UPDATE_SCHEMA.names), "updates", batch_id)
             return
-        before = _latest_per_parcel(tables.read("updates", UPDATE_SCHEMA, before=batch_id).drop("batch_id"))
+        # Only the batch's parcels need their earlier state: filter before merging.
+        earlier = tables.read("updates", UPDATE_SCHEMA, before=batch_id).drop("batch_id")
+        before = _latest_per_parcel(earlier.join(latest.select("parcel_id"), "parcel_id", "left_semi"))
         old = before.select(*[F.col(c).alias(f"o_{c}") for c in UPDATE_SCHEMA.names])
         j = latest.join(old, latest["parcel_id"] == old["o_parcel_id"], "left")
         changed = j.filter(F.col("o_version").isNull() | (F.col("version") > F.col("o_version")))
@@ -337,7 +339,9 @@ def _fill_batch(tables: BatchTables, containers: DataFrame, compact_every: int =
     def _apply(batch: DataFrame, batch_id: int) -> None:
         scans = batch.groupBy("container_id").agg(F.count(F.lit(1)).alias("d_scans"))
         latest = _latest_scan(batch)
-        old = _latest_scan(tables.read("placements", PLACEMENT_SCHEMA, before=batch_id).drop("batch_id")).select(
+        earlier = tables.read("placements", PLACEMENT_SCHEMA, before=batch_id).drop("batch_id")
+        earlier = earlier.join(latest.select("container_id", "parcel_id"), ["container_id", "parcel_id"], "left_semi")
+        old = _latest_scan(earlier).select(
             F.col("container_id").alias("o_c"),
             F.col("parcel_id").alias("o_p"),
             F.col("loaded_at").alias("o_at"),
@@ -360,7 +364,9 @@ def _fill_batch(tables: BatchTables, containers: DataFrame, compact_every: int =
         )
         tables.write(deltas, "deltas", batch_id)
         changed.unpersist()
-        after = _fill_totals(tables, before=batch_id + 1).join(deltas.select("container_id"), "container_id", "left_semi")
+        touched_ids = deltas.select("container_id")
+        after_rows = tables.read("deltas", FILL_DELTA_SCHEMA, before=batch_id + 1).join(touched_ids, "container_id", "left_semi")
+        after = after_rows.groupBy("container_id").agg(F.sum("d_load").cast("double").alias("scanned_load"))
         alerted = tables.read("alerts", ALERT_SCHEMA, before=batch_id).select("container_id")
         alerts = (
             after.join(containers, "container_id")
@@ -507,12 +513,12 @@ def _first_fit_batch(tables: BatchTables, capacity: int, compact_every: int = CO
         ).select("parcel_id", "_r.*")
         placed_before = tables.read("placements", FF_PLACEMENT_SCHEMA, before=batch_id).select("parcel_id")
         new = first.join(placed_before, "parcel_id", "left_anti")
+        touched = new.select(F.col("depot_code").alias("_t")).distinct()
         state = tables.read("bins", BIN_STATE_SCHEMA, before=batch_id)
-        latest_bins = state.groupBy("depot_code", "bin_no").agg(
+        state = state.join(touched, state["depot_code"].eqNullSafe(touched["_t"]), "left_semi")
+        bins_rows = state.groupBy("depot_code", "bin_no").agg(
             F.max_by(F.struct("load", "n_items"), "batch_id").alias("_b")
         ).select("depot_code", "bin_no", "_b.*")
-        touched = new.select("depot_code").distinct()
-        bins_rows = latest_bins.join(touched, latest_bins["depot_code"].eqNullSafe(touched["depot_code"]), "left_semi")
         rows = new.select(
             "depot_code",
             F.lit(1).alias("_kind"),
