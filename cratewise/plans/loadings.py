@@ -15,6 +15,10 @@ from cratewise.plans.feed import PACKABLE_PARCELS_CTE, parcel_items, utc_day
 from cratewise.sources.tables import read_table
 
 
+# Scanned weights are added as decimals with ten places: exact and order-free.
+EXACT = "decimal(38,10)"
+
+
 def _loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loadings")
 
@@ -89,7 +93,9 @@ def _container_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("_w").isNotNull()).cast("long").alias("n_parcels"),
         F.count_if(F.col("_w").isNull()).cast("long").alias("n_unmatched"),
         F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("load"),
-        F.sum("scanned_weight").cast("double").alias("scanned_load"),
+        # Summed as exact decimals, so the total and the capacity test do not
+        # depend on the order in which floating-point weights are added.
+        F.sum(F.col("scanned_weight").cast(EXACT)).alias("scanned_load"),
     )
 
 
@@ -103,7 +109,7 @@ def overfull_containers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "depot_code",
         "capacity",
         "load",
-        "scanned_load",
+        F.col("scanned_load").cast("double").alias("scanned_load"),
         (F.col("load") - F.col("capacity")).alias("excess"),
     )
 
@@ -119,10 +125,12 @@ pl AS (
 OVERFULL_CONTAINERS_SQL = f"""
 WITH {PACKABLE_PARCELS_CTE}, {_PLACEMENTS_CTE},
 c AS (
-  SELECT pl.container_id, CAST(coalesce(sum(i.weight), 0) AS BIGINT) AS load, sum(pl.scanned_weight) AS scanned_load
+  SELECT pl.container_id, CAST(coalesce(sum(i.weight), 0) AS BIGINT) AS load,
+         sum(CAST(pl.scanned_weight AS DECIMAL(38, 10))) AS scanned_load
   FROM pl LEFT JOIN items i USING (parcel_id) GROUP BY pl.container_id
 )
-SELECT c.container_id, k.depot_code, k.capacity, c.load, c.scanned_load, c.load - k.capacity AS excess
+SELECT c.container_id, k.depot_code, k.capacity, c.load, CAST(c.scanned_load AS DOUBLE) AS scanned_load,
+       c.load - k.capacity AS excess
 FROM c JOIN containers k USING (container_id)
 WHERE k.capacity IS NOT NULL AND (c.load > k.capacity OR c.scanned_load > k.capacity)
 """

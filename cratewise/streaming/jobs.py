@@ -39,6 +39,8 @@ from cratewise.streaming.tables import BatchTables
 
 CRATE = 130
 HOUR_MICROS = 3_600_000_000
+# Scanned weights are summed as decimals with ten places: exact and order-free.
+EXACT = "decimal(38,10)"
 
 
 def _valid(w="weight") -> F.Column:
@@ -297,7 +299,7 @@ FILL_DELTA_SCHEMA = T.StructType(
         T.StructField("container_id", T.LongType()),
         T.StructField("d_scans", T.LongType()),
         T.StructField("d_parcels", T.LongType()),
-        T.StructField("d_load", T.DoubleType()),
+        T.StructField("d_load", T.DecimalType(38, 10)),
     ]
 )
 
@@ -321,7 +323,7 @@ def _fill_totals(tables: BatchTables, before: int | None = None) -> DataFrame:
     return d.groupBy("container_id").agg(
         F.sum("d_scans").cast("long").alias("n_scans"),
         F.sum("d_parcels").cast("long").alias("n_parcels"),
-        F.sum("d_load").cast("double").alias("scanned_load"),
+        F.sum("d_load").alias("scanned_load"),
     )
 
 
@@ -354,25 +356,28 @@ def _fill_batch(tables: BatchTables, containers: DataFrame, compact_every: int =
         tables.write(changed.select(*PLACEMENT_SCHEMA.names), "placements", batch_id)
         per = changed.groupBy("container_id").agg(
             F.count_if(F.col("o_c").isNull()).cast("long").alias("d_parcels"),
-            F.sum(F.coalesce("scanned_weight", F.lit(0.0)) - F.coalesce("o_w", F.lit(0.0))).cast("double").alias("d_load"),
+            F.sum(
+                F.coalesce(F.col("scanned_weight").cast(EXACT), F.lit(0).cast(EXACT))
+                - F.coalesce(F.col("o_w").cast(EXACT), F.lit(0).cast(EXACT))
+            ).cast(EXACT).alias("d_load"),
         )
         deltas = scans.join(per, "container_id", "full_outer").select(
             "container_id",
             F.coalesce("d_scans", F.lit(0)).cast("long").alias("d_scans"),
             F.coalesce("d_parcels", F.lit(0)).cast("long").alias("d_parcels"),
-            F.coalesce("d_load", F.lit(0.0)).cast("double").alias("d_load"),
+            F.coalesce(F.col("d_load"), F.lit(0).cast(EXACT)).cast(EXACT).alias("d_load"),
         )
         tables.write(deltas, "deltas", batch_id)
         changed.unpersist()
         touched_ids = deltas.select("container_id")
         after_rows = tables.read("deltas", FILL_DELTA_SCHEMA, before=batch_id + 1).join(touched_ids, "container_id", "left_semi")
-        after = after_rows.groupBy("container_id").agg(F.sum("d_load").cast("double").alias("scanned_load"))
+        after = after_rows.groupBy("container_id").agg(F.sum("d_load").alias("scanned_load"))
         alerted = tables.read("alerts", ALERT_SCHEMA, before=batch_id).select("container_id")
         alerts = (
             after.join(containers, "container_id")
             .filter(F.col("capacity").isNotNull() & (F.col("scanned_load") > F.col("capacity")))
             .join(alerted, "container_id", "left_anti")
-            .select("container_id", "capacity", "scanned_load")
+            .select("container_id", "capacity", F.col("scanned_load").cast("double").alias("scanned_load"))
         )
         tables.write(alerts, "alerts", batch_id)
 
@@ -391,7 +396,7 @@ def container_fill_table(tables: BatchTables, containers: DataFrame) -> DataFram
         "container_id",
         "n_scans",
         "n_parcels",
-        "scanned_load",
+        F.col("scanned_load").cast("double").alias("scanned_load"),
         "capacity",
         F.when(F.col("capacity").isNull(), F.lit(None)).otherwise(F.col("scanned_load") > F.col("capacity")).cast("boolean").alias("over_capacity"),
     )
