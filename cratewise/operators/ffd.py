@@ -197,6 +197,8 @@ def pack_first_fit_decreasing(
     # Several branches read the routed items; materialise them once.
     routed = null_safe_join(it, sizes, keys, "inner").checkpoint(eager=True)
     small = _direct_ffd(routed.filter(F.col("_n") <= small_group_rows).drop("_n"), keys)
+    if routed.filter(F.col("_n") > small_group_rows).isEmpty():
+        return small
     large = _histogram_ffd(routed.filter(F.col("_n") > small_group_rows).drop("_n"), keys, rank_bucket, small_group_rows)
     return small.unionByName(large)
 
