@@ -77,11 +77,12 @@ def grouped_scan(
     With no keys all rows form one group in one task; callers use that only
     for inputs whose size they have bounded.
     """
-    spark = df.sparkSession
     keys = list(keys)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if keys:
-        staged = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+        # Without a fixed count, adaptive execution may merge small partitions;
+        # it never splits one, so every group stays in one task.
+        parted = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+        staged = parted.sortWithinPartitions(*keys, *order)
     else:
         staged = df.repartition(1).sortWithinPartitions(*order)
     arrow_schema = _arrow_schema(schema)
@@ -152,10 +153,9 @@ def grouped_stream(
     consumer's state and one Arrow batch are in memory at a time, so a group
     may be far larger than a task's memory.
     """
-    spark = df.sparkSession
     keys = list(keys)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    parted = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    staged = parted.sortWithinPartitions(*keys, *order)
     arrow_schema = _arrow_schema(schema)
     names = [f.name for f in schema.fields]
 
