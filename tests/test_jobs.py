@@ -185,3 +185,14 @@ def test_hot_consignment_split_into_shards(spark, sf001):
             assert r["bin_no"] == b
     big = max(sizes, key=lambda c: sizes[c])
     assert len({s for (c, s) in shards if c == big}) == -(-sizes[big] // 50)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_offending_loadings_agree_with_audit(spark, which):
+    d = data_dir(which)
+    audit = loadings.loading_audit(spark, d).collect()[0]
+    rows = loadings.offending_loadings(spark, d).collect()
+    assert {r["reason"] for r in rows} <= {"unknown_parcel", "unknown_container", "repeated_scan", "moved_parcel"}
+    unknown = {r["parcel_id"] for r in rows if r["reason"] == "unknown_parcel"}
+    assert len(unknown) == audit["unknown_parcels"]
+    assert len({r["loading_id"] for r in rows}) == len(rows)
