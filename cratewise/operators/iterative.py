@@ -16,6 +16,7 @@ round without changing any placement.
 
 from __future__ import annotations
 
+import hashlib
 import hashlib
 import os
 
@@ -139,7 +140,8 @@ def pack_iterative(
     Returns one row per item: keys…, item_id, weight, round (the round that
     kept its bin), shard, order_key, bin_no, slot, load, capacity, status.
     Items of different keys never share a bin.  With ``work_dir`` given, a
-    rerun resumes from the rounds already written there (a round folder
+    rerun over the same items and settings resumes from the rounds already
+    written there; any other run gets a folder of its own (a round folder
     without its success marker, left by a stopped run of this job, is written
     again); otherwise a fresh folder under the session's checkpoint directory
     is used.
@@ -154,6 +156,10 @@ def pack_iterative(
     work = work_dir or fresh_work_dir(spark, "iterative")
     final = last_round(start_pct, step_pct)
     base = items.select(*keys, F.col("item_id").cast("long"), F.col("weight").cast("long"))
+    if work_dir:
+        settings = (capacity, keys, num_shards, seed, start_pct, step_pct, strict)
+        rows = base.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*base.columns)), F.sum("weight")).first()
+        work = os.path.join(work, hashlib.sha256(repr((settings, tuple(rows))).encode()).hexdigest()[:16])
     schema = _output_schema(base, keys)
     names = [f.name for f in schema.fields]
 

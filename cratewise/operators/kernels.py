@@ -21,6 +21,7 @@ how the work is partitioned.
 from __future__ import annotations
 
 import bisect
+import itertools
 
 import numpy as np
 
@@ -350,91 +351,92 @@ def lower_bound_l2_histogram(classes, capacity: int) -> int:
     return best
 
 
-def exact_bins(weights, capacity: int, node_budget: int = 200_000):
+ALWAYS_EXACT_ITEMS = 20
+
+
+class _OutOfNodes(Exception):
+    """The search was given a node budget and used it up."""
+
+
+def _pack_into(ws, capacity: int, n_bins: int, nodes):
+    """Place descending weights into ``n_bins`` bins; return the bin of each, or None if impossible.
+
+    A bin that an item fills exactly is taken without trying others: whatever else could fill that
+    room may as well go where the item would have gone.  Bins of equal room count as one, states that failed
+    before are not entered again, and room too small for the smallest item is waste that must
+    not exceed the total slack.
+    """
+    n, smallest = len(ws), ws[-1]
+    slack = n_bins * capacity - sum(ws)
+    room = [capacity] * n_bins
+    bins = [0] * n
+    failed = set()
+
+    def place(i, waste):
+        if i == n:
+            return True
+        state = (i, *sorted(room))
+        if state in failed:
+            return False
+        next(nodes)
+        w = ws[i]
+        if w in room:
+            choices = [room.index(w)]
+        else:
+            seen = {}
+            for b, free in enumerate(room):
+                if free > w:
+                    seen.setdefault(free, b)
+            choices = [seen[free] for free in sorted(seen)]
+        for b in choices:
+            left = room[b] - w
+            wasted = waste + (left if left < smallest else 0)
+            if wasted <= slack:
+                room[b], bins[i] = left, b
+                if place(i + 1, wasted):
+                    return True
+                room[b] = left + w
+        failed.add(state)
+        return False
+
+    return bins if slack >= 0 and place(0, 0) else None
+
+
+def _nodes(budget):
+    yield from range(budget) if budget is not None else itertools.count()
+    raise _OutOfNodes
+
+
+def exact_bins(weights, capacity: int, node_budget: int | None = None):
     """Fewest bins for ``weights`` (all at most ``capacity``), inclusive fit.
 
-    Branch and bound over items in descending order: an item goes to an
-    existing bin with room (bins of equal load are tried once) or to a new
-    bin.  The search starts from the first-fit-decreasing packing and stops
-    at the L2 lower bound.  Returns ``(n_bins, bin_of_item, proven)`` with
-    ``bin_of_item`` aligned with the input order; when the node budget runs
-    out the best packing found is returned with ``proven`` false.
+    Starts from the L2 lower bound and tries one more bin at a time until the items fit or first
+    fit decreasing is met.  Returns ``(n_bins, bin_of_item, proven)`` with ``bin_of_item`` aligned with the
+    input order.  A ``node_budget`` limits the search for groups of more than ``ALWAYS_EXACT_ITEMS``
+    items only; when it runs out, first fit decreasing is returned with ``proven`` false.
     """
-    n = len(weights)
-    if n == 0:
-        return 0, [], True
-    order = sorted(range(n), key=lambda i: (-int(weights[i]), i))
+    order = sorted(range(len(weights)), key=lambda i: (-int(weights[i]), i))
     ws = [int(weights[i]) for i in order]
-    # First fit decreasing as the incumbent.
-    loads = []
-    assign = [0] * n
-    for idx, w in enumerate(ws):
-        for b, load in enumerate(loads):
-            if load + w <= capacity:
-                loads[b] += w
-                assign[idx] = b
+    loads, best = [], []
+    for w in ws:
+        b = next((b for b, load in enumerate(loads) if load + w <= capacity), len(loads))
+        if b == len(loads):
+            loads.append(0)
+        loads[b] += w
+        best.append(b)
+    nodes = _nodes(None if len(ws) <= ALWAYS_EXACT_ITEMS else node_budget)
+    proven = True
+    positive = [w for w in ws if w > 0]
+    try:
+        for n_bins in range(lower_bound_l2(ws, capacity), len(loads)):
+            found = _pack_into(positive, capacity, n_bins, nodes) if positive else None
+            if found is not None:
+                best = found + [0] * (len(ws) - len(positive))
                 break
-        else:
-            loads.append(w)
-            assign[idx] = len(loads) - 1
-    best_count = len(loads)
-    best_assign = list(assign)
-    lb = lower_bound_l2(ws, capacity)
-    proven = best_count <= lb
-    if not proven:
-        suffix = [0] * (n + 1)
-        for i in range(n - 1, -1, -1):
-            suffix[i] = suffix[i + 1] + ws[i]
-        cur_loads = []
-        cur_assign = [0] * n
-        nodes = 0
-        exhausted = False
-
-        def search(i):
-            nonlocal best_count, best_assign, nodes, exhausted
-            if exhausted:
-                return
-            nodes += 1
-            if nodes > node_budget:
-                exhausted = True
-                return
-            if i == n:
-                if len(cur_loads) < best_count:
-                    best_count = len(cur_loads)
-                    best_assign = list(cur_assign)
-                return
-            free = len(cur_loads) * capacity - sum(cur_loads)
-            need = suffix[i] - free
-            extra_bins = -(-need // capacity) if need > 0 else 0
-            if len(cur_loads) + extra_bins >= best_count:
-                return
-            w = ws[i]
-            tried = set()
-            for b in range(len(cur_loads)):
-                load = cur_loads[b]
-                if load + w <= capacity and load not in tried:
-                    tried.add(load)
-                    cur_loads[b] += w
-                    cur_assign[i] = b
-                    search(i + 1)
-                    cur_loads[b] -= w
-                    if best_count <= lb or exhausted:
-                        return
-            if len(cur_loads) + 1 < best_count:
-                cur_loads.append(w)
-                cur_assign[i] = len(cur_loads) - 1
-                search(i + 1)
-                cur_loads.pop()
-
-        search(0)
-        proven = (not exhausted) or best_count <= lb
-    result = [0] * n
-    for pos, i in enumerate(order):
-        result[i] = best_assign[pos]
-    # Renumber bins by first appearance in descending-weight order.
-    remap = {}
-    for pos in range(n):
-        b = best_assign[pos]
-        if b not in remap:
-            remap[b] = len(remap)
-    return best_count, [remap[b] for b in result], proven
+    except _OutOfNodes:
+        proven = False
+    # Number bins by first appearance in descending-weight order.
+    numbers, result = {}, [0] * len(ws)
+    for i, b in zip(order, best):
+        result[i] = numbers.setdefault(b, len(numbers))
+    return len(numbers), result, proven

@@ -92,8 +92,12 @@ def explode_bins(bins: DataFrame, bin_key, items_col: str = "items") -> DataFram
 
 
 def residual_items(items: DataFrame, decided: DataFrame, keys=(), id_col: str = "item_id") -> DataFrame:
-    """Items that no decided row mentions (an anti join on keys and id)."""
-    return items.join(decided.select(*keys, id_col).distinct(), [*keys, id_col], "left_anti")
+    """Items that no decided row mentions (an anti join on keys and id, null keys being equal)."""
+    decided = decided.select(*[F.col(k).alias(f"_r_{k}") for k in [*keys, id_col]]).distinct()
+    same = F.col(id_col) == F.col(f"_r_{id_col}")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    return items.join(decided, same, "left_anti")
 
 
 def unallocated_items(assignments: DataFrame, status_col: str = "status") -> DataFrame:

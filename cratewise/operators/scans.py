@@ -112,7 +112,8 @@ def grouped_scan(
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            pdf = batch.to_pandas()
+            # Integers beside nulls stay Python integers; as floats, ids above 2**53 would change.
+            pdf = batch.to_pandas(integer_object_nulls=True)
             if pending is not None:
                 pdf = pd.concat([pending, pdf], ignore_index=True)
                 pending = None
@@ -173,7 +174,8 @@ def grouped_stream(
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            pdf = batch.to_pandas()
+            # Integers beside nulls stay Python integers; as floats, ids above 2**53 would change.
+            pdf = batch.to_pandas(integer_object_nulls=True)
             starts = ~_same_as_previous(pdf[keys])
             first_key = tuple(pdf[keys].iloc[0].tolist())
             starts[0] = not _key_equal(first_key, last_key)
@@ -272,7 +274,7 @@ def positions_within(
                 continue
             idx = np.arange(m, dtype=np.int64)
             if keys:
-                kdf = batch.select(keys).to_pandas()
+                kdf = batch.select(keys).to_pandas(integer_object_nulls=True)
                 starts = ~_same_as_previous(kdf)
                 first = tuple(kdf.iloc[0].tolist())
                 starts[0] = not _key_equal(first, prev)

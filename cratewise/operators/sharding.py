@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratewise.functions.hashing import portable_hash, shard_of
+from cratewise.operators.ffd import null_safe_join
 from cratewise.operators.scans import positions_within
 
 
@@ -52,5 +53,6 @@ def chunk_items(
     )
     if drop_partial:
         sizes = out.groupBy(*keys, "chunk_id").agg(F.count(F.lit(1)).alias("_chunk_n"))
-        out = out.join(sizes, [*keys, "chunk_id"]).filter(F.col("_chunk_n") == size).drop("_chunk_n")
+        whole = sizes.filter(F.col("_chunk_n") == size).drop("_chunk_n")
+        out = null_safe_join(out, whole, [*keys, "chunk_id"])
     return out.drop("_pos")

@@ -277,8 +277,8 @@ FROM j WHERE weight > crate_capacity GROUP BY depot_code, crate_capacity
 
 
 def usable_containers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Containers in service with a positive capacity, depot code normalised."""
-    c = read_table(spark, tables_dir, "containers")
+    """Containers of a named depot in service with a positive capacity, depot code normalised."""
+    c = read_table(spark, tables_dir, "containers").filter(normalized_code("depot_code").isNotNull())
     return c.filter(F.col("in_service") & F.col("capacity").isNotNull() & (F.col("capacity") > 0)).select(
         "container_id", normalized_code("depot_code").alias("depot_code"), "capacity"
     )

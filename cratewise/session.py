@@ -20,15 +20,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
-        if root.startswith("file:"):
-            root = root[len("file:"):]
         return root
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running packing jobs"
         )
     root = tempfile.mkdtemp(prefix="cratewise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 

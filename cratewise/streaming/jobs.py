@@ -100,30 +100,37 @@ def _maybe_compact(tables: BatchTables, batch_id: int, every: int, specs) -> Non
 # --- dedup ----------------------------------------------------------------------
 
 
-def run_dedup_parcels(stream: DataFrame, out_path: str, checkpoint: str, max_delay: str = "2 days", trigger_once: bool = True):
-    """Append each distinct (parcel_id, version) record once to a Parquet table.
+def _dedup_batch(tables: BatchTables):
+    """Write the batch's records whose (parcel_id, version) no earlier batch has stored."""
+    key = ["parcel_id", "version"]
 
-    Copies are identical in every column, received_at included, so the key
-    (parcel_id, version, received_at) with a watermark on received_at lets
-    Spark drop the dedup state of records older than ``max_delay``.
+    def process(batch: DataFrame, batch_id: int) -> None:
+        stored = tables.read("records", PARCELS, before=batch_id).select(*key)
+        fresh = batch.select(*FEED_COLUMNS).dropDuplicates(key).join(stored, key, "left_anti")
+        tables.write(fresh, "records", batch_id)
+
+    return process
+
+
+def stored_records(tables: BatchTables) -> DataFrame:
+    """The distinct parcel records stored so far."""
+    return tables.read("records", PARCELS).select(*FEED_COLUMNS)
+
+
+def run_dedup_parcels(stream: DataFrame, root: str, checkpoint: str, trigger_once: bool = True):
+    """Store each distinct (parcel_id, version) record of the feed once, under ``root``.
+
+    Copies are recognised against the stored records themselves, so a record counts however
+    late it arrives and a restart neither loses nor repeats one.
     """
-    deduped = stream.withWatermark("received_at", max_delay).dropDuplicates(["parcel_id", "version", "received_at"])
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+    return _run(stream, _dedup_batch(BatchTables(stream.sparkSession, root)), checkpoint, trigger_once)
 
 
 def streaming_dedup_parcels(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the dedup stream over the parcel feed and return the stored records."""
     work = _work(spark, "dedup", work_dir)
-    q = run_dedup_parcels(read_stream(spark, tables_dir, "parcels"), f"{work}/records", f"{work}/checkpoint")
-    _finish(q)
-    return spark.read.schema(PARCELS).parquet(f"{work}/records").select(*FEED_COLUMNS)
+    _finish(run_dedup_parcels(read_stream(spark, tables_dir, "parcels"), f"{work}/tables", f"{work}/checkpoint"))
+    return stored_records(BatchTables(spark, f"{work}/tables"))
 
 
 # --- intake and hourly totals -----------------------------------------------------

@@ -114,3 +114,41 @@ def test_exact_bins_is_optimal_and_valid():
 def test_hand_cases():
     assert exact_bins([40, 40, 30, 30, 30, 30], 100)[0] == 2
     assert lower_bound_l2([60, 60, 60], 100) == 3
+
+
+def _fewest_by_subsets(ws, cap):
+    """Independent minimum: the best (bins, load of the last bin) for every subset of the items."""
+    best = [(1, 0)] + [(len(ws) + 1, 0)] * ((1 << len(ws)) - 1)
+    for mask in range(1 << len(ws)):
+        bins, load = best[mask]
+        for i, w in enumerate(ws):
+            if not mask >> i & 1:
+                step = (bins, load + w) if load + w <= cap else (bins + 1, w)
+                best[mask | 1 << i] = min(best[mask | 1 << i], step)
+    return best[-1][0]
+
+
+def test_exact_bins_where_first_fit_decreasing_is_not_minimal():
+    ws = [62, 60, 56, 52, 50, 50, 49, 42, 39, 36, 35, 31, 31, 30, 30, 30, 27, 24, 21, 20]
+    assert exact_bins(ws, 130)[::2] == (6, True)
+    ws = [50, 41, 41, 39, 38, 34, 30, 29, 28, 22, 22, 20, 19, 17, 17, 14, 13, 10, 10, 3]
+    assert exact_bins(ws, 100)[::2] == (5, True)
+
+
+def test_exact_bins_against_subset_search():
+    rng = random.Random(9)
+    for n in (13, 14, 15, 16):
+        ws = [rng.randint(10, 60) for _ in range(n)]
+        assert exact_bins(ws, 100)[0] == _fewest_by_subsets(ws, 100)
+
+
+def test_exact_bins_finishes_for_twenty_items():
+    rng = random.Random(11)
+    for _ in range(200):
+        cap = rng.choice([100, 130])
+        ws = [rng.randint(1, cap // 2) for _ in range(20)]
+        n_bins, assign, proven = exact_bins(ws, cap, node_budget=1)
+        loads = Counter()
+        for w, b in zip(ws, assign):
+            loads[b] += w
+        assert proven and len(loads) == n_bins and max(loads.values()) <= cap

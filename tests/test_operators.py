@@ -64,3 +64,22 @@ def test_unallocated_and_round_report(spark):
     report = {r["round"]: r for r in round_report(assignments.filter(F.col("round").isNotNull())).collect()}
     assert report[1]["threshold_pct"] == 90 and report[1]["items_kept"] == 2 and report[1]["items_left"] == 1
     assert report[2]["threshold_pct"] == 85 and report[2]["items_left"] == 0
+
+
+def test_null_keys_form_one_group(spark):
+    from cratewise.operators import chunk_items, residual_items
+
+    items = spark.createDataFrame([(k, i, 1) for k in (None, "a") for i in range(5)], "k string, item_id long, weight long")
+    whole = chunk_items(items, 2, ["k"], drop_partial=True)
+    assert whole.groupBy("k").count().collect() and whole.count() == 8
+    left = residual_items(items, items.filter("item_id < 3"), ["k"])
+    assert left.count() == 4
+
+
+def test_large_ids_beside_nulls_stay_exact(spark):
+    from cratewise.operators.scans import grouped_scan
+
+    big = 9007199254740995
+    df = spark.createDataFrame([(1, big), (1, None)], "k int, item_id long")
+    got = grouped_scan(df, ["k"], ["item_id"], lambda pdf: pdf, df.schema).filter("item_id is not null").first()
+    assert got.item_id == big

@@ -22,12 +22,17 @@ def test_iterative_resumes_from_finished_rounds(spark, sf001):
     full = _rows(pack_iterative(items, 130, work_dir=first, local_finish_rows=0))
     # A run stopped after round 2: only the item table and two rounds are on disk.
     stopped = tempfile.mkdtemp(prefix="stopped-")
+    (run,) = os.listdir(first)
     for sub in ("items", "round_01", "round_02"):
-        shutil.copytree(os.path.join(first, sub), os.path.join(stopped, sub))
+        shutil.copytree(os.path.join(first, run, sub), os.path.join(stopped, run, sub))
     resumed = _rows(pack_iterative(items, 130, work_dir=stopped, local_finish_rows=0))
     assert resumed == full
     again = _rows(pack_iterative(items, 130, work_dir=stopped, local_finish_rows=0))
     assert again == full
+    # Another capacity is another run: it neither uses nor replaces the rounds of this one.
+    larger = pack_iterative(items, 200, work_dir=stopped, local_finish_rows=0)
+    assert {r.capacity for r in larger.select("capacity").distinct().collect()} == {200}
+    assert len(os.listdir(stopped)) == 2
 
 
 def test_current_parcels_merge_is_idempotent_and_order_free(spark, odd):

@@ -107,17 +107,14 @@ def test_hourly_totals_after_restart_equal_batch(spark, feed_files):
     assert same_rows(got, want)
 
 
-def test_dedup_after_restart_stores_each_record_once(spark, feed_files):
+def test_dedup_stores_late_records_too(spark, feed_files):
+    """The second oldest file arrives last, after a restart, with records many days behind."""
     d, files, _ = feed_files
     root = tempfile.mkdtemp(prefix="dedup-")
-    out = os.path.join(root, "records")
-    _stream_in_two_runs(
-        spark, files, PARCELS, lambda s, c: jobs.run_dedup_parcels(s, out, c, max_delay="3650 days"), root
-    )
-    got = spark.read.schema(PARCELS).parquet(out)
-    want = feed.parcels_table(spark, d).dropDuplicates(["parcel_id", "version"])
-    assert got.count() == want.count()
-    assert got.select("parcel_id", "version").distinct().count() == got.count()
+    late_last = [files[0], files[2], files[3], files[1]]
+    _stream_in_two_runs(spark, late_last, PARCELS, lambda s, c: jobs.run_dedup_parcels(s, f"{root}/tables", c), root)
+    got = jobs.stored_records(BatchTables(spark, f"{root}/tables"))
+    assert same_rows(got, feed.parcels_table(spark, d).dropDuplicates(["parcel_id", "version"]).select(*got.columns))
 
 
 def test_container_fill_after_restart_equals_batch(spark, feed_files):
