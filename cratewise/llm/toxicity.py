@@ -112,7 +112,7 @@ def train_scorer(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     All learn from the same toxic examples, each with unlabelled texts of its own.
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).  Held-out documents are left out on both sides.  The class
-    prior is the toxic share of all usable labels.  Without any toxic example every text gets a score of 0.
+    prior is the toxic share of all usable labels, which should cover texts as they come.  Without any toxic example every text gets a score of 0.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(~held_out("doc_id"))
     labels = labels.where(~held_out("doc_id") & F.col("doc_id").isNotNull())

@@ -107,13 +107,14 @@ class _Members:
     """The decompressed bytes of a file of gzip members, read a piece at a time."""
 
     def __init__(self, source):
-        self.source, self.member, self.ready = source, zlib.decompressobj(31), b""
+        self.source, self.member, self.ready, self.begun = source, zlib.decompressobj(31), b"", False
 
     def _fill(self) -> bool:
         raw = self.member.unconsumed_tail
         if self.member.eof:
-            raw, self.member = self.member.unused_data, zlib.decompressobj(31)
+            raw, self.member, self.begun = self.member.unused_data, zlib.decompressobj(31), False
         raw = raw or self.source.read(1 << 18)
+        self.begun |= bool(raw)
         self.ready += self.member.decompress(raw, 1 << 20)
         return bool(raw)
 
@@ -128,6 +129,8 @@ class _Members:
         """The next record's header fields; empty at the end of the file."""
         while b"\r\n\r\n" not in self.ready:
             if not self._fill():
+                if self.ready or self.begun:
+                    raise EOFError("the archive ends within a record")
                 return {}
         lines, _, self.ready = self.ready.partition(b"\r\n\r\n")
         return dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:])
