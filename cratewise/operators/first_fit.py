@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cratewise.operators.kernels import first_fit
-from cratewise.operators.scans import grouped_scan
+from cratewise.operators.kernels import FirstFitter
+from cratewise.operators.scans import grouped_stream
 from cratewise.operators.sharding import shard_items
 
 STATUS_PACKED = "packed"
@@ -36,21 +37,23 @@ def first_fit_schema(df: DataFrame, keys, extra=()) -> T.StructType:
     return T.StructType(fields)
 
 
-def _first_fit_group(capacity_of, strict: bool, columns):
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        cap = int(capacity_of(pdf))
-        w = pdf["weight"].to_numpy(dtype=np.int64)
-        bins, slots, loads = first_fit(w, cap, strict)
-        load_arr = np.asarray(loads, dtype=np.int64)[bins] if len(w) else np.zeros(0, np.int64)
-        out = pdf.copy()
-        out["bin_no"] = bins
-        out["slot"] = slots
-        out["load"] = load_arr
-        out["capacity"] = cap
-        out["status"] = np.where(w > cap, STATUS_OVERSIZE, STATUS_PACKED)
-        return out[columns]
+class _ShardPacker:
+    """Packs one shard as its rows arrive; keeps the bins, not the items."""
 
-    return apply
+    def __init__(self, capacity, strict: bool):
+        self.capacity, self.strict, self.fitter = capacity, strict, None
+
+    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame:
+        if self.fitter is None:
+            own = pdf[self.capacity].iloc[0] if isinstance(self.capacity, str) else self.capacity
+            self.fitter = FirstFitter(int(own), self.strict)
+        weights = pdf["weight"].to_numpy(dtype=np.int64)
+        bins, slots = self.fitter.place(weights)
+        status = np.where(weights > self.fitter.capacity, STATUS_OVERSIZE, STATUS_PACKED)
+        return pdf.assign(bin_no=bins, slot=slots, load=0, capacity=self.fitter.capacity, status=status)
+
+    def finish(self) -> None:
+        return None
 
 
 def pack_first_fit(
@@ -82,9 +85,9 @@ def pack_first_fit(
     shard), load (final load of the bin), capacity, status.
 
     Each shard is packed sequentially in one task (first fit is inherently
-    sequential), so the shard count bounds both the parallelism and the rows
-    a task holds; choose it from the data size, about one shard per million
-    rows.
+    sequential), which holds the loads of the shard's bins and one batch of
+    rows.  The shard count bounds the parallelism; choose it from the data
+    size, about one shard per million rows.
     """
     keys = list(keys)
     cap_col = capacity if isinstance(capacity, str) else None
@@ -100,9 +103,7 @@ def pack_first_fit(
         cols.append(cap_col)
     sharded = sharded.select(*cols)
     schema = first_fit_schema(sharded, keys, extra_columns)
-    names = [f.name for f in schema.fields]
-    def capacity_of(pdf):
-        return pdf[cap_col].iloc[0] if cap_col else capacity
-
-    func = _first_fit_group(capacity_of, strict, names)
-    return grouped_scan(sharded, [*keys, "shard"], order, func, schema)
+    packed = grouped_stream(sharded, [*keys, "shard"], order, lambda: _ShardPacker(capacity, strict), schema)
+    # A bin's final load is known only after its shard's last item, so it is summed afterwards, bin by bin.
+    of_bin = Window.partitionBy(*keys, "shard", "bin_no")
+    return packed.withColumn("load", F.sum("weight").over(of_bin)).select(*schema.names)

@@ -16,7 +16,6 @@ round without changing any placement.
 
 from __future__ import annotations
 
-import hashlib
 import hashlib
 import os
 
@@ -29,7 +28,7 @@ from pyspark.sql import types as T
 from cratewise.operators.first_fit import STATUS_OVERSIZE, STATUS_PACKED, pack_first_fit
 from cratewise.operators.kernels import first_fit
 from cratewise.operators.scans import grouped_scan
-from cratewise.session import fresh_work_dir, path_exists
+from cratewise.session import finished_attempts, fresh_work_dir, new_attempt
 
 
 def last_round(start_pct: int, step_pct: int) -> int:
@@ -47,10 +46,6 @@ def _salt(seed: int, r: int, item_id: int) -> int:
     return int(hashlib.md5(f"{seed}:{r}:{item_id}".encode()).hexdigest()[:8], 16)
 
 
-def _is_done(spark, path: str) -> bool:
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def _output_schema(items: DataFrame, keys) -> T.StructType:
     return T.StructType(
         [items.schema[k] for k in keys]
@@ -141,10 +136,9 @@ def pack_iterative(
     kept its bin), shard, order_key, bin_no, slot, load, capacity, status.
     Items of different keys never share a bin.  With ``work_dir`` given, a
     rerun over the same items and settings resumes from the rounds already
-    written there; any other run gets a folder of its own (a round folder
-    without its success marker, left by a stopped run of this job, is written
-    again); otherwise a fresh folder under the session's checkpoint directory
-    is used.
+    written there; any other run gets a folder of its own (a round that a
+    stopped run left unfinished is written again beside it); otherwise a fresh
+    folder under the session's checkpoint directory is used.
 
     The work is eager: rounds run when this function is called.
     """
@@ -163,20 +157,21 @@ def pack_iterative(
     schema = _output_schema(base, keys)
     names = [f.name for f in schema.fields]
 
-    start_path = os.path.join(work, "items")
-    if not _is_done(spark, start_path):
-        base.write.mode("overwrite").parquet(start_path)
-    remaining = spark.read.parquet(start_path)
+    done = finished_attempts(spark, os.path.join(work, "*"))
+
+    def written(df: DataFrame, name: str) -> str:
+        path = new_attempt(spark, os.path.join(work, name))
+        df.write.parquet(path)
+        return path
 
+    remaining = spark.read.parquet(done.get("items") or written(base, "items"))
     kept_paths = []
-    r = 1
-    while r <= final:
-        round_path = os.path.join(work, f"round_{r:02d}")
-        tail_path = os.path.join(work, f"tail_{r:02d}")
-        if _is_done(spark, tail_path):
-            kept_paths.append(tail_path)
+    for r in range(1, final + 1):
+        if f"tail_{r:02d}" in done:
+            kept_paths.append(done[f"tail_{r:02d}"])
             break
-        if not _is_done(spark, round_path):
+        round_path = done.get(f"round_{r:02d}")
+        if not round_path:
             n_left = remaining.count()
             if n_left == 0:
                 break
@@ -185,8 +180,7 @@ def pack_iterative(
                     keys, capacity, num_shards, seed, r, final, start_pct, step_pct, strict, names
                 )
                 tail = grouped_scan(remaining, keys, ["item_id"], func, schema)
-                tail.write.mode("overwrite").parquet(tail_path)
-                kept_paths.append(tail_path)
+                kept_paths.append(written(tail, f"tail_{r:02d}"))
                 break
             t = round_threshold(r, start_pct, step_pct)
             packed = pack_first_fit(
@@ -195,11 +189,9 @@ def pack_iterative(
             packed = packed.withColumn("round", F.lit(r)).withColumn(
                 "kept", F.lit(100) * F.col("load") >= F.lit(t) * F.col("capacity")
             )
-            packed.select(*names, "kept").write.mode("overwrite").parquet(round_path)
-        done = spark.read.parquet(round_path)
+            round_path = written(packed.select(*names, "kept"), f"round_{r:02d}")
         kept_paths.append(round_path)
-        remaining = done.filter(~F.col("kept")).select(*keys, "item_id", "weight")
-        r += 1
+        remaining = spark.read.parquet(round_path).filter(~F.col("kept")).select(*keys, "item_id", "weight")
 
     parts = []
     for p in kept_paths:

@@ -42,6 +42,7 @@ class FirstFitter:
         self.loads = [int(x) for x in (initial_loads or [])]
         self.counts = [int(x) for x in (initial_counts or [0] * len(self.loads))]
         self.opened = len(self.loads)
+        self.first_open = 0
         self._build(max(16, 2 * self.opened))
 
     def _build(self, min_leaves: int) -> None:
@@ -51,13 +52,24 @@ class FirstFitter:
         cap = self.capacity
         tree = [cap] * (2 * size)
         for b, load in enumerate(self.loads):
-            tree[size + b] = cap - load
+            tree[size + b] = cap - load if b >= self.first_open else -1
         for pos in range(size - 1, 0, -1):
             left, right = tree[2 * pos], tree[2 * pos + 1]
             tree[pos] = left if left >= right else right
         self.size = size
         self.tree = tree
 
+    def close_before(self, bin_no: int) -> None:
+        """Take no more items into the bins opened before ``bin_no``."""
+        tree = self.tree
+        for b in range(self.first_open, bin_no):
+            pos = self.size + b
+            tree[pos] = -1
+            while pos > 1:
+                pos >>= 1
+                tree[pos] = max(tree[2 * pos], tree[2 * pos + 1])
+        self.first_open = max(self.first_open, bin_no)
+
     def place(self, weights):
         """Bin and slot (0-based) of each weight, in order."""
         wl = [int(x) for x in weights]

@@ -44,8 +44,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
+def new_attempt(spark: SparkSession, path: str) -> str:
+    """A folder inside ``path`` that no earlier attempt at writing it has used."""
+    return f"{path}/attempt-{len(_matching(spark, f'{path}/attempt-*')):06d}"
+
+
+def finished_attempts(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """For each folder that matches ``pattern``, its last attempt that was written to the end.
+
+    A job that is restarted writes a new attempt beside an unfinished one, so nothing is ever
+    replaced or deleted.  Keys are folder names.
+    """
+    done = [os.path.dirname(p) for p in _matching(spark, f"{pattern}/attempt-*/_SUCCESS")]
+    return {os.path.basename(os.path.dirname(p)): p for p in done}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cratewise.sources.schemas import SCHEMAS
 
@@ -40,6 +41,12 @@ def read_stream(
     return reader.parquet(path)
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add ``file_time`` and ``file_name`` to a stream of files: the order in which they arrived."""
+    file = F.col("_metadata")
+    return stream.select("*", file.file_modification_time.alias("file_time"), file.file_path.alias("file_name"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows over all cores when the source yields fewer partitions than that.
 

@@ -22,6 +22,8 @@ Jobs:
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cratewise.functions.columns import ceil_div, normalized_code, weight_reason, whole_weight
-from cratewise.operators.kernels import first_fit
+from cratewise.operators.kernels import FirstFitter
 from cratewise.operators.scans import grouped_scan
 from cratewise.session import fresh_work_dir
 from cratewise.sources.feed import FEED_COLUMNS
 from cratewise.sources.schemas import PARCELS
-from cratewise.sources.tables import read_stream, read_table
+from cratewise.sources.tables import read_stream, read_table, with_arrival
 from cratewise.streaming.tables import BatchTables
 
 CRATE = 130
@@ -421,7 +423,7 @@ def streaming_container_fill(spark: SparkSession, tables_dir: str, work_dir: str
 
 # --- first fit as parcels arrive -------------------------------------------------------
 
-FF_PLACEMENT_SCHEMA = T.StructType(
+PACKING_SCHEMA = T.StructType(
     [
         T.StructField("depot_code", T.StringType()),
         T.StructField("parcel_id", T.LongType()),
@@ -433,379 +435,146 @@ FF_PLACEMENT_SCHEMA = T.StructType(
     ]
 )
 
-BIN_STATE_SCHEMA = T.StructType(
+# Times are microseconds.  A crate closes once its depot's clock, the latest registration time
+# among the depot's parcels so far, reaches ``closes_at``; null means never.
+BIN_SCHEMA = T.StructType(
     [
         T.StructField("depot_code", T.StringType()),
         T.StructField("bin_no", T.IntegerType()),
         T.StructField("load", T.LongType()),
         T.StructField("n_items", T.LongType()),
+        T.StructField("opened_at", T.LongType()),
+        T.StructField("closes_at", T.LongType()),
+        T.StructField("clock", T.LongType()),
     ]
 )
 
-_SCAN_SCHEMA = T.StructType(
-    [
-        T.StructField("depot_code", T.StringType()),
-        T.StructField("_kind", T.IntegerType()),
-        T.StructField("parcel_id", T.LongType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("weight", T.LongType()),
-        T.StructField("bin_no", T.IntegerType()),
-        T.StructField("slot", T.IntegerType()),
-        T.StructField("load", T.LongType()),
-        T.StructField("n_items", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
+# Placements have no load, crates have no parcel.
+_PACKED_SCHEMA = T.StructType(
+    PACKING_SCHEMA.fields + [f for f in BIN_SCHEMA.fields if f.name not in PACKING_SCHEMA.names]
 )
 
 
-def _continue_first_fit(capacity: int):
-    """Kernel: continue first fit of one depot from its open bins with new parcels in arrival order."""
-    names = _SCAN_SCHEMA.names
+def _continue_first_fit(capacity: int, lateness: int | None):
+    """Kernel: one depot's open crates, then its new parcels in arrival order.
+
+    The clock moves with each parcel, and crates it has passed close before that parcel is
+    placed, so it doesn't matter how the parcels are cut into batches.
+    """
 
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        kind = pdf["_kind"].to_numpy()
-        bins = pdf[kind == 0].sort_values("bin_no")
-        items = pdf[kind == 1]
-        if len(items) == 0:
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame | None:
+        old = pdf["load"].notna()
+        bins, items = pdf[old], pdf[~old]
+        if items.empty:
             return None
-        loads = bins["load"].astype("int64").tolist()
-        counts = bins["n_items"].astype("int64").tolist()
-        n_old = len(loads)
-        w = items["weight"].to_numpy(dtype=np.int64)
-        b, s, final = first_fit(w, capacity, strict=False, initial_loads=loads, initial_counts=counts)
-        placed = items.copy()
-        placed["bin_no"] = b
-        placed["slot"] = s
-        touched = sorted(set(b.tolist()))
-        final_counts = {}
-        for x in b.tolist():
-            final_counts[x] = final_counts.get(x, 0) + 1
-        depot = pdf["depot_code"].iloc[0]
-        bin_rows = pd.DataFrame(
+        fitter = FirstFitter(capacity, False, bins["load"].tolist(), bins["n_items"].tolist())
+        # Crates close in the order in which they opened, so the open ones are numbered without gaps.
+        base = int(bins["bin_no"].iloc[0]) if len(bins) else 0
+        opened = bins["opened_at"].astype("int64").tolist()
+        weights = items["weight"].to_numpy(dtype=np.int64)
+        clocks = np.maximum.accumulate(items["created"].to_numpy(dtype=np.int64))
+        if len(bins):
+            clocks = np.maximum(clocks, int(bins["clock"].max()))
+        placed, start = [], 0
+        while start < len(weights):
+            end = len(weights)
+            if lateness is not None:
+                first = bisect.bisect_right(opened, clocks[start] - lateness)
+                fitter.close_before(first)
+                # Nothing closes until the clock reaches the oldest open crate's limit.
+                end = int(np.searchsorted(clocks, opened[first] + lateness)) if first < len(opened) else start + 1
+            bin_no, slot = fitter.place(weights[start:end])
+            opened += clocks[start:end][slot == 0].tolist()
+            placed.append((bin_no, slot))
+            start = end
+        bin_no, slot = map(np.concatenate, zip(*placed))
+        parcels = items.assign(
+            bin_no=bin_no + base, slot=slot, status=np.where(weights > capacity, "oversize", "packed")
+        )
+        touched = np.unique(bin_no)
+        opened_at = np.array(opened, dtype=np.int64)[touched]
+        state = pd.DataFrame(
             {
-                "depot_code": depot,
-                "_kind": 0,
-                "parcel_id": None,
-                "version": None,
-                "weight": None,
-                "bin_no": touched,
-                "slot": None,
-                "load": [final[t] for t in touched],
-                "n_items": [(counts[t] if t < n_old else 0) + final_counts[t] for t in touched],
-                "received_at": None,
+                "bin_no": touched + base,
+                "load": np.array(fitter.loads, dtype=np.int64)[touched],
+                "n_items": np.array(fitter.counts, dtype=np.int64)[touched],
+                "opened_at": opened_at,
+                "closes_at": None if lateness is None else opened_at + lateness,
+                "clock": clocks[-1],
             }
-        )
-        placed["load"] = None
-        placed["n_items"] = None
-        return pd.concat([placed[names].astype(object), bin_rows[names].astype(object)], ignore_index=True)
+        ).assign(depot_code=pdf["depot_code"].iloc[0])
+        both = [df.reindex(columns=_PACKED_SCHEMA.names).astype(object) for df in (parcels, state)]
+        out = pd.concat(both, ignore_index=True)
+        return out.where(out.notna(), None)
 
     return apply
 
 
-def _first_fit_batch(tables: BatchTables, capacity: int, compact_every: int = COMPACT_EVERY):
+def _latest_bins(tables: BatchTables, before: int | None = None) -> DataFrame:
+    """Every crate as last written, with its depot's clock as ``now``."""
+    latest = _latest_by(["depot_code", "bin_no"], ["batch_id"], BIN_SCHEMA.names)(
+        tables.read("bins", BIN_SCHEMA, before=before)
+    ).drop("batch_id")
+    clocks = latest.groupBy(F.col("depot_code").alias("_depot")).agg(F.max("clock").alias("now"))
+    return latest.join(clocks, F.col("depot_code").eqNullSafe(F.col("_depot"))).drop("_depot")
+
+
+def _packing_batch(tables: BatchTables, capacity: int, lateness: int | None, compact_every: int):
     specs = [
-        ("placements", FF_PLACEMENT_SCHEMA, _as_is),
-        ("bins", BIN_STATE_SCHEMA, _latest_by(["depot_code", "bin_no"], ["batch_id"], BIN_STATE_SCHEMA.names)),
+        ("placements", PACKING_SCHEMA, _as_is),
+        ("bins", BIN_SCHEMA, _latest_by(["depot_code", "bin_no"], ["batch_id"], BIN_SCHEMA.names)),
     ]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply(batch, batch_id)
-        _maybe_compact(tables, batch_id, compact_every, specs)
-
-    def _apply(batch: DataFrame, batch_id: int) -> None:
+        arrival = [c for c in ("file_time", "file_name") if c in batch.columns] + ["received_at"]
         valid = batch.filter(_valid("weight")).select(
             "parcel_id",
             "version",
             normalized_code("depot_code").alias("depot_code"),
             whole_weight("weight").alias("weight"),
-            "received_at",
-        )
-        first = valid.groupBy("parcel_id").agg(
-            F.min_by(F.struct("received_at", "version", "depot_code", "weight"), F.struct("received_at", "version")).alias("_r")
-        ).select("parcel_id", "_r.*")
-        placed_before = tables.read("placements", FF_PLACEMENT_SCHEMA, before=batch_id).select("parcel_id")
-        new = first.join(placed_before, "parcel_id", "left_anti")
-        touched = new.select(F.col("depot_code").alias("_t")).distinct()
-        state = tables.read("bins", BIN_STATE_SCHEMA, before=batch_id)
-        state = state.join(touched, state["depot_code"].eqNullSafe(touched["_t"]), "left_semi")
-        bins_rows = state.groupBy("depot_code", "bin_no").agg(
-            F.max_by(F.struct("load", "n_items"), "batch_id").alias("_b")
-        ).select("depot_code", "bin_no", "_b.*")
-        rows = new.select(
-            "depot_code",
-            F.lit(1).alias("_kind"),
-            "parcel_id",
-            "version",
-            "weight",
-            F.lit(None).cast("int").alias("bin_no"),
-            F.lit(None).cast("int").alias("slot"),
-            F.lit(None).cast("long").alias("load"),
-            F.lit(None).cast("long").alias("n_items"),
-            "received_at",
-        ).unionByName(
-            bins_rows.select(
-                "depot_code",
-                F.lit(0).alias("_kind"),
-                F.lit(None).cast("long").alias("parcel_id"),
-                F.lit(None).cast("int").alias("version"),
-                F.lit(None).cast("long").alias("weight"),
-                "bin_no",
-                F.lit(None).cast("int").alias("slot"),
-                "load",
-                "n_items",
-                F.lit(None).cast("timestamp").alias("received_at"),
-            )
+            F.unix_micros("created_at").alias("created"),
+            *arrival,
         )
+        record = F.struct(*[c for c in valid.columns if c != "parcel_id"])
+        first = valid.groupBy("parcel_id").agg(F.min_by(record, F.struct(*arrival, "version")).alias("_r"))
+        placed_before = tables.read("placements", PACKING_SCHEMA, before=batch_id).select("parcel_id")
+        new = first.select("parcel_id", "_r.*").join(placed_before, "parcel_id", "left_anti")
+        open_bins = _latest_bins(tables, before=batch_id).filter("closes_at is null or closes_at > now").drop("now")
         out = grouped_scan(
-            rows, ["depot_code"], ["_kind", "bin_no", "received_at", "parcel_id", "version"], _continue_first_fit(capacity), _SCAN_SCHEMA
+            new.unionByName(open_bins, allowMissingColumns=True),
+            ["depot_code"],
+            ["bin_no", *arrival, "parcel_id", "version"],
+            _continue_first_fit(capacity, lateness),
+            _PACKED_SCHEMA,
         ).persist()
-        tables.write(
-            out.filter(F.col("_kind") == 1).select(
-                "depot_code",
-                "parcel_id",
-                "version",
-                "weight",
-                "bin_no",
-                "slot",
-                F.when(F.col("weight") > capacity, F.lit("oversize")).otherwise(F.lit("packed")).alias("status"),
-            ),
-            "placements",
-            batch_id,
-        )
-        tables.write(out.filter(F.col("_kind") == 0).select(*BIN_STATE_SCHEMA.names), "bins", batch_id)
+        tables.write(out.filter("load is null").select(*PACKING_SCHEMA.names), "placements", batch_id)
+        tables.write(out.filter("load is not null").select(*BIN_SCHEMA.names), "bins", batch_id)
         out.unpersist()
+        _maybe_compact(tables, batch_id, compact_every, specs)
 
     return apply
 
 
 def run_first_fit_depot(stream: DataFrame, root: str, checkpoint: str, capacity: int = CRATE, trigger_once: bool = True, compact_every: int = COMPACT_EVERY):
-    """Start first fit per depot over arriving parcels (inclusive fit, bins never close)."""
+    """Start first fit per depot over arriving parcels (inclusive fit, bins never close).
+
+    A parcel is placed at its first usable record.  Records count in the order of their files, if the
+    stream has the columns of ``with_arrival``, then by received_at, parcel_id and version.
+    """
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _first_fit_batch(tables, capacity, compact_every), checkpoint, trigger_once)
+    return _run(stream, _packing_batch(tables, capacity, None, compact_every), checkpoint, trigger_once)
 
 
 def streaming_first_fit_depot(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the arrival-order first fit over the feed and return all placements."""
     work = _work(spark, "ffstream", work_dir)
-    _finish(run_first_fit_depot(read_stream(spark, tables_dir, "parcels"), f"{work}/tables", f"{work}/checkpoint"))
-    return BatchTables(spark, f"{work}/tables").read("placements", FF_PLACEMENT_SCHEMA).drop("batch_id")
+    stream = with_arrival(read_stream(spark, tables_dir, "parcels"))
+    _finish(run_first_fit_depot(stream, f"{work}/tables", f"{work}/checkpoint"))
+    return BatchTables(spark, f"{work}/tables").read("placements", PACKING_SCHEMA).drop("batch_id")
 
 
 # --- crates that ship --------------------------------------------------------------------
 
-OPEN_BIN_SCHEMA = T.StructType(
-    [
-        T.StructField("depot_code", T.StringType()),
-        T.StructField("bin_batch", T.LongType()),
-        T.StructField("bin_seq", T.IntegerType()),
-        T.StructField("load", T.LongType()),
-        T.StructField("n_items", T.LongType()),
-        T.StructField("opened_at", T.TimestampType()),
-        T.StructField("closed", T.BooleanType()),
-    ]
-)
-
-_CLOSE_SCAN_SCHEMA = T.StructType(
-    [
-        T.StructField("depot_code", T.StringType()),
-        T.StructField("_kind", T.IntegerType()),
-        T.StructField("parcel_id", T.LongType()),
-        T.StructField("weight", T.LongType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("bin_batch", T.LongType()),
-        T.StructField("bin_seq", T.IntegerType()),
-        T.StructField("slot", T.IntegerType()),
-        T.StructField("load", T.LongType()),
-        T.StructField("n_items", T.LongType()),
-        T.StructField("opened_at", T.TimestampType()),
-    ]
-)
-
-
-BIN_KEY = ["depot_code", "bin_batch", "bin_seq"]
-
-CLOSE_PLACEMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("depot_code", T.StringType()),
-        T.StructField("parcel_id", T.LongType()),
-        T.StructField("weight", T.LongType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("bin_batch", T.LongType()),
-        T.StructField("bin_seq", T.IntegerType()),
-        T.StructField("slot", T.IntegerType()),
-    ]
-)
-
-
-def _anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Rows of ``left`` whose keys, compared null-safely, are not in ``right``."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")
-
-
-def _place_and_close(capacity: int, batch_id: int):
-    names = _CLOSE_SCAN_SCHEMA.names
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        kind = pdf["_kind"].to_numpy()
-        bins = pdf[kind == 0]
-        items = pdf[kind == 1]
-        if len(items) == 0:
-            return None
-        loads = bins["load"].astype("int64").tolist()
-        counts = bins["n_items"].astype("int64").tolist()
-        n_old = len(loads)
-        w = items["weight"].to_numpy(dtype=np.int64)
-        b, s, final = first_fit(w, capacity, strict=False, initial_loads=loads, initial_counts=counts)
-        depot = pdf["depot_code"].iloc[0]
-        bin_batch = bins["bin_batch"].tolist() + [batch_id] * (len(final) - n_old)
-        bin_seq = bins["bin_seq"].tolist() + list(range(len(final) - n_old))
-        opened = bins["opened_at"].tolist() + [None] * (len(final) - n_old)
-        created = items["created_at"].tolist()
-        added = {}
-        for i, x in enumerate(b.tolist()):
-            added[x] = added.get(x, 0) + 1
-            if x >= n_old and opened[x] is None:
-                opened[x] = created[i]
-        placed = pd.DataFrame(
-            {
-                "depot_code": depot,
-                "_kind": 1,
-                "parcel_id": items["parcel_id"].to_numpy(),
-                "weight": w,
-                "created_at": created,
-                "bin_batch": [bin_batch[x] for x in b.tolist()],
-                "bin_seq": [bin_seq[x] for x in b.tolist()],
-                "slot": s,
-                "load": None,
-                "n_items": None,
-                "opened_at": None,
-            }
-        )
-        touched = sorted(added)
-        state = pd.DataFrame(
-            {
-                "depot_code": depot,
-                "_kind": 0,
-                "parcel_id": None,
-                "weight": None,
-                "created_at": None,
-                "bin_batch": [bin_batch[t] for t in touched],
-                "bin_seq": [bin_seq[t] for t in touched],
-                "slot": None,
-                "load": [final[t] for t in touched],
-                "n_items": [(counts[t] if t < n_old else 0) + added[t] for t in touched],
-                "opened_at": [opened[t] for t in touched],
-            }
-        )
-        return pd.concat([placed[names].astype(object), state[names].astype(object)], ignore_index=True)
-
-    return apply
-
-
-def _closing_batch(tables: BatchTables, capacity: int, lateness_micros: int, compact_every: int = COMPACT_EVERY):
-    clock_schema = T.StructType([T.StructField("max_created", T.TimestampType())])
-    specs = [
-        ("placements", CLOSE_PLACEMENT_SCHEMA, _as_is),
-        ("bins", OPEN_BIN_SCHEMA, _latest_by(BIN_KEY, ["batch_id"], OPEN_BIN_SCHEMA.names)),
-        ("clock", clock_schema, _latest_by([], ["max_created"], clock_schema.names)),
-    ]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply(batch, batch_id)
-        _maybe_compact(tables, batch_id, compact_every, specs)
-
-    def _apply(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.filter(_valid("weight")).select(
-            "parcel_id",
-            "version",
-            normalized_code("depot_code").alias("depot_code"),
-            whole_weight("weight").alias("weight"),
-            "created_at",
-            "received_at",
-        )
-        first = valid.groupBy("parcel_id").agg(
-            F.min_by(F.struct("received_at", "version", "depot_code", "weight", "created_at"), F.struct("received_at", "version")).alias("_r")
-        ).select("parcel_id", "_r.*")
-        placed_before = tables.read("placements", CLOSE_PLACEMENT_SCHEMA, before=batch_id)
-        new = first.join(placed_before.select("parcel_id"), "parcel_id", "left_anti")
-        bins = tables.read("bins", OPEN_BIN_SCHEMA, before=batch_id)
-        latest = bins.groupBy("depot_code", "bin_batch", "bin_seq").agg(
-            F.max_by(F.struct("load", "n_items", "opened_at", "closed"), "batch_id").alias("_b")
-        ).select("depot_code", "bin_batch", "bin_seq", "_b.*")
-        open_bins = latest.filter(~F.col("closed"))
-        rows = new.select(
-            "depot_code",
-            F.lit(1).alias("_kind"),
-            "parcel_id",
-            "weight",
-            "created_at",
-            F.lit(None).cast("long").alias("bin_batch"),
-            F.lit(None).cast("int").alias("bin_seq"),
-            F.lit(None).cast("int").alias("slot"),
-            F.lit(None).cast("long").alias("load"),
-            F.lit(None).cast("long").alias("n_items"),
-            F.lit(None).cast("timestamp").alias("opened_at"),
-            "received_at",
-            "version",
-        ).unionByName(
-            open_bins.select(
-                "depot_code",
-                F.lit(0).alias("_kind"),
-                F.lit(None).cast("long").alias("parcel_id"),
-                F.lit(None).cast("long").alias("weight"),
-                F.lit(None).cast("timestamp").alias("created_at"),
-                "bin_batch",
-                "bin_seq",
-                F.lit(None).cast("int").alias("slot"),
-                "load",
-                "n_items",
-                "opened_at",
-                F.lit(None).cast("timestamp").alias("received_at"),
-                F.lit(None).cast("int").alias("version"),
-            )
-        )
-        out = grouped_scan(
-            rows,
-            ["depot_code"],
-            ["_kind", "bin_batch", "bin_seq", "received_at", "parcel_id", "version"],
-            _place_and_close(capacity, batch_id),
-            _CLOSE_SCAN_SCHEMA,
-        ).persist()
-        tables.write(
-            out.filter(F.col("_kind") == 1).select("depot_code", "parcel_id", "weight", "created_at", "bin_batch", "bin_seq", "slot"),
-            "placements",
-            batch_id,
-        )
-        # Event-time clock: the latest registration seen so far, minus the lateness limit.
-        seen = tables.read("clock", clock_schema, before=batch_id).select("max_created").unionByName(
-            batch.select(F.max("created_at").alias("max_created"))
-        )
-        clock = seen.agg(F.max("max_created").alias("max_created"))
-        tables.write(clock, "clock", batch_id)
-        watermark = F.timestamp_micros(F.unix_micros(clock.scalar()) - F.lit(lateness_micros))
-        changed = out.filter(F.col("_kind") == 0).select("depot_code", "bin_batch", "bin_seq", "load", "n_items", "opened_at")
-        untouched = _anti(open_bins, changed, BIN_KEY).select(
-            "depot_code", "bin_batch", "bin_seq", "load", "n_items", "opened_at"
-        )
-        now_open = changed.unionByName(untouched)
-        closing = now_open.filter(F.col("opened_at") <= watermark)
-        tables.write(
-            _anti(changed, closing, BIN_KEY)
-            .withColumn("closed", F.lit(False))
-            .unionByName(closing.withColumn("closed", F.lit(True)))
-            .select(*OPEN_BIN_SCHEMA.names),
-            "bins",
-            batch_id,
-        )
-        out.unpersist()
-
-    return apply
-
 
 def run_bin_closing(
     stream: DataFrame,
@@ -816,32 +585,31 @@ def run_bin_closing(
     trigger_once: bool = True,
     compact_every: int = COMPACT_EVERY,
 ):
-    """Start first fit per depot into open crates; a crate ships once the event-time
-    clock (latest registration seen minus ``lateness_hours``) passes its opening time."""
+    """Start first fit per depot into open crates that ship after ``lateness_hours`` of event time.
+
+    Each depot has a clock, the latest registration among its parcels so far.  A crate opens at the
+    clock's time and takes no parcel once the clock is ``lateness_hours`` further.  A parcel that
+    arrives late goes to a crate that is still open.  Parcels are taken as in ``run_first_fit_depot``.
+    """
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _closing_batch(tables, capacity, lateness_hours * HOUR_MICROS, compact_every), checkpoint, trigger_once)
+    return _run(stream, _packing_batch(tables, capacity, lateness_hours * HOUR_MICROS, compact_every), checkpoint, trigger_once)
 
 
 def shipped_bins(tables: BatchTables) -> DataFrame:
-    """One row per crate: depot, its id (opening batch and sequence), load, items, opening time, status."""
-    bins = tables.read("bins", OPEN_BIN_SCHEMA)
-    latest = bins.groupBy("depot_code", "bin_batch", "bin_seq").agg(
-        F.max_by(F.struct("load", "n_items", "opened_at", "closed"), "batch_id").alias("_b")
-    ).select("depot_code", "bin_batch", "bin_seq", "_b.*")
-    return latest.select(
+    """One row per crate: depot, opening number, load, items, opening time and status (shipped or open)."""
+    return _latest_bins(tables).select(
         "depot_code",
-        "bin_batch",
-        "bin_seq",
+        "bin_no",
         "load",
         "n_items",
-        "opened_at",
-        F.when(F.col("closed"), F.lit("shipped")).otherwise(F.lit("open")).alias("status"),
+        F.timestamp_micros("opened_at").alias("opened_at"),
+        F.when(F.col("closes_at") <= F.col("now"), "shipped").otherwise("open").alias("status"),
     )
 
 
 def streaming_bin_closing(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the crate-closing stream over the feed and return every crate with its status."""
     work = _work(spark, "closing", work_dir)
-    _finish(run_bin_closing(read_stream(spark, tables_dir, "parcels"), f"{work}/tables", f"{work}/checkpoint"))
+    stream = with_arrival(read_stream(spark, tables_dir, "parcels"))
+    _finish(run_bin_closing(stream, f"{work}/tables", f"{work}/checkpoint"))
     return shipped_bins(BatchTables(spark, f"{work}/tables"))
-

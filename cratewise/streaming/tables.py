@@ -1,20 +1,19 @@
 """Tables written per micro-batch, for exactly-once streaming jobs.
 
-A streaming job's ``foreachBatch`` function writes each of its outputs to
-``<root>/<table>/batch_id=<k>``, replacing that folder.  Spark replays a
-micro-batch whose offsets were not committed, and the replay overwrites the
-same folders, so every batch lands exactly once.  A job's state (current
-records, bin loads, placements) is the set of its earlier batch folders,
-read "as of" the batch being processed, and merged on read.
+A streaming job's ``foreachBatch`` function writes each of its outputs to a new
+folder inside ``<root>/<table>/batch_id=<k>``.  Spark replays a micro-batch
+whose offsets were not committed; the replay writes another folder there, and
+readers take the last finished one, so every batch counts exactly once.  A
+job's state (current records, bin loads, placements) is the set of its earlier
+batches, read "as of" the batch being processed, and merged on read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cratewise.session import path_exists
+from cratewise.session import finished_attempts, new_attempt
 
 
 class BatchTables:
@@ -28,28 +27,12 @@ class BatchTables:
         return f"{self.root}/{table}"
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
+        df.write.parquet(new_attempt(self.spark, f"{self.path(table)}/batch_id={int(batch_id)}"))
 
-    def _raw(self, table: str, schema: T.StructType) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        if not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
-
-    def _snapshots(self, table: str) -> list:
-        """Finished snapshots of ``table`` as (upto, path), ascending."""
-        root = f"{self.root}/{table}_snapshot"
-        if not path_exists(self.spark, root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(root)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and path_exists(self.spark, f"{root}/{name}/_SUCCESS"):
-                found.append((int(name[len("upto="):]), f"{root}/{name}"))
-        return sorted(found)
+    def _finished(self, pattern: str) -> list[tuple[int, str]]:
+        """Finished folders named ``<name>=<number>`` as (number, path), ascending."""
+        found = finished_attempts(self.spark, pattern)
+        return sorted((int(name.split("=")[1]), path) for name, path in found.items())
 
     def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Rows of all batches (or of batches before ``before``), with a ``batch_id`` column.
@@ -57,15 +40,20 @@ class BatchTables:
         When a snapshot of the table exists, its rows stand for every batch
         it covers and only later batch folders are read.
         """
-        df = self._raw(table, schema)
-        usable = [s for s in self._snapshots(table) if before is None or s[0] <= before]
-        if usable:
-            upto, path = usable[-1]
-            snap = self.spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
-            df = snap.unionByName(df.filter(F.col("batch_id") >= F.lit(upto)))
-        if before is not None:
-            df = df.filter(F.col("batch_id") < F.lit(int(before)))
-        return df
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        reader = self.spark.read.schema(full)
+        snapshots = [s for s in self._finished(f"{self.path(table)}_snapshot/upto=*") if before is None or s[0] <= before]
+        start, parts = 0, []
+        if snapshots:
+            start, path = snapshots[-1]
+            parts.append(reader.parquet(path))
+        batches = self._finished(f"{self.path(table)}/batch_id=*")
+        paths = [path for k, path in batches if k >= start and (before is None or k < before)]
+        if paths:
+            parts.append(self.spark.read.schema(full).option("basePath", self.path(table)).parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], full)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def compact(self, table: str, schema: T.StructType, upto: int, merge) -> None:
         """Write a snapshot standing for batches before ``upto``.
@@ -76,4 +64,4 @@ class BatchTables:
         merging all batches.
         """
         merged = merge(self.read(table, schema, before=upto))
-        merged.write.mode("overwrite").parquet(f"{self.root}/{table}_snapshot/upto={int(upto)}")
+        merged.write.parquet(new_attempt(self.spark, f"{self.path(table)}_snapshot/upto={int(upto)}"))

@@ -15,6 +15,7 @@ from cratewise.operators.kernels import first_fit
 from cratewise.plans import feed
 from cratewise.sources import read_table
 from cratewise.sources.schemas import LOADINGS, PARCELS
+from cratewise.sources.tables import with_arrival
 from cratewise.streaming import jobs
 from cratewise.streaming.tables import BatchTables
 from tests.conftest import data_dir
@@ -152,7 +153,7 @@ def test_first_fit_in_arrival_order(spark, feed_files):
     )
     got = {
         r["parcel_id"]: (r["depot_code"], r["bin_no"], r["slot"])
-        for r in BatchTables(spark, f"{root}/tables").read("placements", jobs.FF_PLACEMENT_SCHEMA).collect()
+        for r in BatchTables(spark, f"{root}/tables").read("placements", jobs.PACKING_SCHEMA).collect()
     }
     recs = feed.parcels_table(spark, d).filter(is_whole_weight("weight")).select(
         "parcel_id", "version", "received_at", normalized_code("depot_code").alias("depot_code"), F.col("weight").cast("long").alias("weight")
@@ -184,3 +185,39 @@ def test_bin_closing_places_every_parcel_once(spark, feed_files):
     placed = tables.read("placements", T.StructType([T.StructField("parcel_id", T.LongType())]))
     assert placed.count() == placed.select("parcel_id").distinct().count()
     assert bins.agg(F.sum("n_items")).collect()[0][0] == placed.count()
+
+
+def _packed_from(spark, files, start, files_per_batch):
+    """Deliver the files in an order unlike that of received_at; returns the tables written."""
+    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="packed-")
+    base = time.time() - 1000
+    for position, i in enumerate((2, 0, 3, 1)):
+        os.utime(shutil.copy(files[i], src), (base + position, base + position))
+    stream = spark.readStream.schema(PARCELS).option("maxFilesPerTrigger", files_per_batch).parquet(src)
+    start(with_arrival(stream), f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return BatchTables(spark, f"{root}/tables")
+
+
+@pytest.mark.parametrize("start", [jobs.run_first_fit_depot, jobs.run_bin_closing])
+def test_packing_does_not_depend_on_batches(spark, feed_files, start):
+    d, files, _ = feed_files
+    one = _packed_from(spark, files, start, 100)
+    many = _packed_from(spark, files, start, 1)
+    placed = one.read("placements", jobs.PACKING_SCHEMA).drop("batch_id")
+    usable = feed.parcels_table(spark, d).filter(is_whole_weight("weight"))
+    assert placed.count() == usable.select("parcel_id").distinct().count()
+    assert same_rows(placed, many.read("placements", jobs.PACKING_SCHEMA))
+    assert same_rows(jobs.shipped_bins(one), jobs.shipped_bins(many))
+
+
+def test_no_parcel_joins_a_crate_past_its_limit(spark, feed_files):
+    d, files, _ = feed_files
+    tables = _packed_from(spark, files, jobs.run_bin_closing, 100)
+    bins = jobs.shipped_bins(tables)
+    assert {r.status for r in bins.select("status").distinct().collect()} == {"shipped", "open"}
+    records = feed.parcels_table(spark, d).select("parcel_id", "version", "created_at").distinct()
+    placed = tables.read("placements", jobs.PACKING_SCHEMA).join(records, ["parcel_id", "version"])
+    crates = bins.select(F.col("depot_code").alias("depot"), F.col("bin_no").alias("no"), "opened_at")
+    joined = placed.join(crates, F.col("depot_code").eqNullSafe(F.col("depot")) & (F.col("bin_no") == F.col("no")))
+    assert joined.count() == placed.count()
+    assert joined.filter("created_at >= opened_at + interval 24 hours").isEmpty()
