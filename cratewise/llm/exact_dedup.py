@@ -134,10 +134,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    found = exact_duplicates(docs.select(id_col, text_col), id_col, text_col)
-    dropped = stored(found.where(~F.col("kept") & F.col(id_col).isNotNull()).select(id_col), "exact-duplicates")
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row for each different text, with all its columns: that of the largest id.
+
+    Rows are told apart by id and text together, so an id that stands for several texts loses
+    only those that others repeat.  Of rows that repeat both, any one stays.
+    """
+    found = exact_duplicates(docs.select(id_col, text_col), id_col, text_col).where("group_size > 1")
+    found = found.groupBy(F.col(id_col).alias("of"), "text_sha256", "kept").agg(F.count("*").alias("n"))
+    surplus = stored(found.where("not kept or n > 1"), "exact-duplicates")
+    rows = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("doc_id"),
+        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("text_sha256"))
+    result = rows.join(surplus, same, "left_anti").select("doc.*")
+    repeated = surplus.where("kept")
+    if repeated.isEmpty():
+        return result
+    once = rows.join(repeated, same, "left_semi").dropDuplicates(["digest"])
+    return result.unionByName(once.select("doc.*"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

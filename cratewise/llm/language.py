@@ -82,7 +82,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     usable = usable.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    sample = stored(usable.join(F.broadcast(stored(sizes, "language-sizes")), "lang").where(draw * F.col("n") < TEXTS_PER_LANGUAGE), "language-sample")
+    sample = stored(usable.join(stored(sizes, "language-sizes"), "lang").where(draw * F.col("n") < TEXTS_PER_LANGUAGE), "language-sample")
 
     def occurrences(batches):
         for batch in batches:

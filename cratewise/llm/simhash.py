@@ -169,7 +169,7 @@ def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``fingerprint`` and ``component_id``.
+    """One row per document: its id, ``fingerprint``, ``component_id`` and ``text_hash``.
 
     Documents whose fingerprints differ in at most three bits are linked, and
     ``component_id`` is the smallest id reachable over links, the document's own
@@ -178,7 +178,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Repeated rows are returned as often as they occur; other columns are ignored.
     """
     rows = stored(
-        docs.select(F.col(id_col).alias("doc_id"), simhash(text_col).alias("fingerprint")), "fingerprints"
+        docs.select(
+            F.col(id_col).alias("doc_id"), simhash(text_col).alias("fingerprint"), F.xxhash64(text_col).alias("text_hash")),
+        "fingerprints",
     )
     values = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(close_fingerprints(values.select("fingerprint")))
@@ -192,18 +194,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")
     )
     return rows.join(alone, "fingerprint").select(
-        F.col("doc_id").alias(id_col), "fingerprint", "component_id"
+        F.col("doc_id").alias(id_col), "fingerprint", "component_id", "text_hash"
     )
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near-duplicates: of each group the smallest id stays.
 
-    Rows with a null id are kept, as they cannot be told apart.
+    Rows are dropped by id and text together, so an id that stands for several texts loses only
+    those that have a near-duplicate.  Rows with a null id are kept, as they cannot be told apart.
     """
     found = near_duplicates(docs.select(id_col, text_col), id_col, text_col)
-    dropped = stored(found.where(F.col(id_col) != F.col("component_id")).select(id_col), "near-duplicates")
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("of"), "text_hash")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("hash"))
+    same = (F.col("doc_id") == F.col("of")) & (F.col("hash") == F.col("text_hash"))
+    return rows.join(stored(dropped, "near-duplicates"), same, "left_anti").select("doc.*")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 The rank file is read once through Spark and shipped to the workers, so it may lie
 on any file system Spark can read.  A long text is cut where a blank or line end follows a
 character that is none: no match of the split pattern spans such a place, so the parts
-give the same ids as the whole.
+give the same ids as the whole.  Very long runs of white space are encoded on their own, as the
+split pattern would overflow the stack on them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 100_000
+LONG_BLANK = 10_000
+# White space as the split pattern sees it, which leaves out the separators \x1c to \x1f.
+_LONG_BLANKS = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
 
 
 def parts_of(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -39,28 +44,51 @@ def parts_of(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def without_long_blanks(text: str) -> Iterator[tuple[str, bool]]:
+    """Cut a text into ``(part, is_blank)``, where blank parts are very long matches of white space.
+
+    The split pattern leaves the last blank before a word to that word.
+    """
+    start = 0
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield text[start : run.start()], False
+        yield text[run.start() : end], True
+        start = end
+    yield text[start:], False
+
+
 class Codec:
     """A tokenizer that builds itself from its rank lines in each worker that uses it."""
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern, self._encoding = ranks, pattern, None
+        self.ranks, self.pattern = ranks, pattern
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "pattern": self.pattern, "_encoding": None}
+        return {"ranks": self.ranks, "pattern": self.pattern}
+
+    def _build(self, pattern: str) -> tiktoken.Encoding:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, self.ranks.splitlines())}
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-    @property
+    @cached_property
     def encoding(self) -> tiktoken.Encoding:
-        if self._encoding is None:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, self.ranks.splitlines())}
-            self._encoding = tiktoken.Encoding(
-                "ranks", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
-            )
-        return self._encoding
+        return self._build(self.pattern)
+
+    @cached_property
+    def blank_encoding(self) -> tiktoken.Encoding:
+        """Encodes any run of white space as one piece."""
+        return self._build(r"\s+")
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; null is empty."""
-        encode = self.encoding.encode_ordinary
-        return b"".join(np.array(encode(p), "<u4").tobytes() for p in parts_of(text or ""))
+        ids = []
+        for part, is_blank in without_long_blanks(text or ""):
+            if is_blank:
+                ids.append(self.blank_encoding.encode_ordinary(part))
+            else:
+                ids.extend(map(self.encoding.encode_ordinary, parts_of(part)))
+        return b"".join(np.array(i, "<u4").tobytes() for i in ids)
 
     def decode(self, ids: bytes | None) -> bytes:
         """The raw bytes that the ids stand for, whether or not they are valid UTF-8."""

@@ -144,6 +144,25 @@ def test_long_texts_are_cut_at_safe_places_only():
         assert "".join(parts) == text and [i for p in parts for i in encode(p)] == encode(text)
 
 
+def test_very_long_white_space_keeps_its_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE), "rb") as lines:
+        codec = tokens.Codec(lines.read())
+    long = tokens.LONG_BLANK
+    for text in (" " * long + "x", "a" + "\n" * long + "b" + " " * 2 * long, "a \x1c" + " \t" * long + "!", " " * (long + 1)):
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == codec.encoding.encode_ordinary(text)
+    text = "a" + " " * 3_000_000 + "b"
+    assert codec.decode(codec.encode(text)) == text.encode()
+
+
+def test_repeated_ids_lose_only_repeated_texts(spark):
+    rows = [(1, "only here"), (1, "shared text"), (2, "shared text"), (2, "shared text"), (None, "shared text"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, "only here"), (2, "shared text"), (None, "alone")], key=str)
+    near = simhash.keep_one_of_each_group(docs.where("doc_id is not null").replace(1, 3, "doc_id")).collect()
+    assert {tuple(r) for r in near} == {(3, "only here"), (2, "shared text")}
+
+
 def test_quality_counts_equal_brute_force(docs, rows, empty):
     for r in quality.apply_rules(docs).collect():
         text = rows[r.doc_id][1] or ""
