@@ -20,6 +20,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 SEED = 42
 SLOTS = 1 << 16
+BLOCK_BITS = 8  # slots are first summed in blocks of 2**BLOCK_BITS
 
 
 class MixPlan(NamedTuple):
@@ -78,10 +79,20 @@ def keyed(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataF
     return narrow.withColumn("slot", _slot(F.col("key")))
 
 
+def _crossing(sums: DataFrame) -> DataFrame:
+    """Per source ``of``, the slot in which its running total exceeds ``rest``, and the total before it."""
+    in_order = Window.partitionBy("of").orderBy("slot")
+    sums = sums.withColumn("so_far", F.col("before") + F.sum("size").over(in_order)).where("so_far > rest")
+    return sums.groupBy("of").agg(
+        F.min("slot").alias("end_slot"), F.min_by(F.col("so_far") - F.col("size"), "slot").alias("before"),
+        F.first("rest").alias("rest"))
+
+
 def plan_mix(rows: DataFrame) -> MixPlan:
     """Decide how often each document of ``keyed`` rows is taken.
 
-    A source's running total over slots finds the slot in which its sample ends.  Only the
+    A source's running total, first over blocks of slots and then over the slots of one block,
+    finds the slot in which its sample ends.  Only the
     documents of that slot are put in order, so no source is ever sorted as a whole.
     """
     slots = stored(rows.groupBy("source", "slot").agg(F.sum("size").alias("size")), "slot-sizes")
@@ -90,10 +101,12 @@ def plan_mix(rows: DataFrame) -> MixPlan:
     targets = stored(
         targets.withColumn("epochs", epochs.cast("int"))
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "source-targets")
-    slots = slots.withColumn("so_far", F.sum("size").over(Window.partitionBy("source").orderBy("slot")))
-    ends = slots.join(targets.select(F.col("source").alias("of"), "rest"), F.col("source").eqNullSafe(F.col("of")))
-    ends = ends.where("so_far > rest").groupBy("of").agg(
-        F.min("slot").alias("end_slot"), F.min_by(F.col("so_far") - F.col("size"), "slot").alias("before"))
+    block = F.shiftright("slot", BLOCK_BITS)
+    blocks = slots.groupBy("source", block.alias("slot")).agg(F.sum("size").alias("size"))
+    limits = targets.select(F.col("source").alias("of"), "rest", F.lit(0).alias("before"))
+    last_block = _crossing(blocks.join(limits, F.col("source").eqNullSafe(F.col("of"))))
+    ends = _crossing(slots.join(last_block, F.col("source").eqNullSafe(F.col("of")) & (block == F.col("end_slot"))))
+    ends = ends.select("of", "end_slot", "before")
     sources = stored(
         targets.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
         .withColumn("end_slot", F.coalesce("end_slot", F.lit(SLOTS))), "source-plan")
