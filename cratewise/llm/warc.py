@@ -34,15 +34,16 @@ def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Of equal payloads of at least ``min_bytes`` bytes, the record with the largest id is a response and
     the others revisit it.  A null payload is empty.  Only ids and digests are shuffled to find that
-    out; rows that repeat an id are records of their own with the same type.
+    out.  Rows that repeat an id are records of their own; each type follows from the row's own payload.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     records = pages.select(F.col(id_col).alias("record_id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    digests = records.select("record_id", F.unhex(F.sha2("payload", 256)).alias("digest"), F.octet_length("payload").alias("n"))
+    records = records.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    digests = records.select("record_id", "digest", F.octet_length("payload").alias("n"))
     equal = digests.where(F.col("n") >= min_bytes).groupBy("digest").agg(F.max("record_id").alias("refers_to"), F.count("*").alias("n"))
     equal = stored(equal.where("n > 1").drop("n"), "equal-payloads")
-    revisits = stored(digests.join(equal, "digest").where("record_id <> refers_to").select("record_id", "refers_to").distinct(), "revisits")
-    return records.join(revisits, "record_id", "left").select(
+    revisits = stored(digests.join(equal, "digest").where("record_id <> refers_to").select("record_id", "digest", "refers_to").distinct(), "revisits")
+    return records.join(revisits, ["record_id", "digest"], "left").drop("digest").select(
         "*", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("sha1"))
 

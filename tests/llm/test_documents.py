@@ -238,6 +238,14 @@ def test_archives_round_trip(spark, tmp_path):
         list(warc.read_chunks(io.BytesIO(name[: len(name) // 2])))
 
 
+def test_pages_archived_twice_under_one_id_keep_every_payload(spark, tmp_path):
+    pages = [(1, "u", "old"), (1, "u", "new"), (2, "u", "old"), (4, "u", "both"), (4, "u", "twins"), (5, "u", "both"), (6, "u", "twins")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    chunks = warc.read_archives(warc.write_archives(warc.plan_records(table), f"file://{tmp_path}")).collect()
+    assert sorted((r.record_id, bytes(r.data).decode(), r.refers_to or 0) for r in chunks) == [
+        (1, "", 2), (1, "new", 0), (2, "old", 0), (4, "", 5), (4, "", 6), (5, "both", 0), (6, "twins", 0)]
+
+
 def test_repeated_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(6)
     passage = _prose(rng, 51)
