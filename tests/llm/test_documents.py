@@ -262,6 +262,23 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def _marked(spark, texts):
+    """The word positions removed from each text."""
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("removed").collect()
+    return [{w for r in got if r.doc_id == i for w in range(r.start_word, r.end_word)} for i in range(len(texts))]
+
+
+def test_every_edited_version_of_a_passage_is_removed_but_one(spark):
+    rng = random.Random(8)
+    words, texts = _prose(rng, 100).split(), []
+    for i in range(60):
+        version = words.copy()
+        version[rng.randrange(100)] = f"edit{i}"
+        texts.append(" ".join([_prose(rng, 30), *version, _prose(rng, 30)]))
+    marked = _marked(spark, texts)
+    assert not marked[0] and all(len(m & set(range(30, 130))) >= 95 for m in marked[1:])
+
+
 def test_bands_reach_the_recall_asked_for():
     for recall in (0.9, 0.95, 0.99):
         bands = passages.tune_bands(0.8, recall, 2)
