@@ -279,6 +279,17 @@ def test_every_edited_version_of_a_passage_is_removed_but_one(spark):
     assert not marked[0] and all(len(m & set(range(30, 130))) >= 95 for m in marked[1:])
 
 
+def test_copied_passages_are_removed_from_first_to_last_word(spark):
+    rng = random.Random(9)
+    texts, want = [], []
+    for i in range(40):
+        passage, before = _prose(rng, 51 + i), rng.randrange(60)
+        texts += [f"{_prose(rng, 20)} {passage} {_prose(rng, 20)}", f"{_prose(rng, before)} {passage} {_prose(rng, 30)}"]
+        want += [set(), set(range(before, before + 51 + i))]
+    for got, words in zip(_marked(spark, texts), want):
+        assert words <= got and len(got) <= len(words) + 2
+
+
 def test_bands_reach_the_recall_asked_for():
     for recall in (0.9, 0.95, 0.99):
         bands = passages.tune_bands(0.8, recall, 2)
