@@ -290,6 +290,15 @@ def test_copied_passages_are_removed_from_first_to_last_word(spark):
         assert words <= got and len(got) <= len(words) + 2
 
 
+def test_passages_with_one_word_changed_are_removed_whole(spark):
+    rng = random.Random(10)
+    texts = []
+    for i in range(40):
+        words = _prose(rng, 51).split()
+        texts += [" ".join([_prose(rng, 20), *words, _prose(rng, 20)]), " ".join([_prose(rng, 30), *words[:25], "changed", *words[26:], _prose(rng, 9)])]
+    assert all(set(range(30, 81)) <= got for got in _marked(spark, texts)[1::2])
+
+
 def test_bands_reach_the_recall_asked_for():
     for recall in (0.9, 0.95, 0.99):
         bands = passages.tune_bands(0.8, recall, 2)
