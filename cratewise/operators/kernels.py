@@ -380,38 +380,48 @@ def _pack_into(ws, capacity: int, n_bins: int, nodes):
     """
     n, smallest = len(ws), ws[-1]
     slack = n_bins * capacity - sum(ws)
-    room = [capacity] * n_bins
-    bins = [0] * n
+    if slack < 0:
+        return None
+    at = {capacity: list(range(n_bins))}  # the bins of each room, in order
+    bins, taken = [0] * n, [0] * n
     failed = set()
 
-    def place(i, waste):
-        if i == n:
-            return True
-        state = (i, *sorted(room))
-        if state in failed:
-            return False
-        next(nodes)
-        w = ws[i]
-        if w in room:
-            choices = [room.index(w)]
-        else:
-            seen = {}
-            for b, free in enumerate(room):
-                if free > w:
-                    seen.setdefault(free, b)
-            choices = [seen[free] for free in sorted(seen)]
-        for b in choices:
-            left = room[b] - w
-            wasted = waste + (left if left < smallest else 0)
-            if wasted <= slack:
-                room[b], bins[i] = left, b
-                if place(i + 1, wasted):
-                    return True
-                room[b] = left + w
-        failed.add(state)
-        return False
-
-    return bins if slack >= 0 and place(0, 0) else None
+    def move(b, old, new):
+        same = at[old]
+        del same[bisect.bisect_left(same, b)]
+        if not same:
+            del at[old]
+        bisect.insort(at.setdefault(new, []), b)
+
+    path = []  # per item: the state before it, the rooms still to try and the waste so far
+    waste = 0
+    while len(path) < n:
+        w = ws[len(path)]
+        state = (len(path), *sorted((free, len(same)) for free, same in at.items()))
+        choices = []
+        if state not in failed:
+            next(nodes)
+            choices = [w] if w in at else sorted(free for free in at if free > w)
+        path.append((state, iter(choices), waste))
+        while True:
+            i = len(path) - 1
+            state, choices, before = path[i]
+            for free in choices:
+                left = free - ws[i]
+                waste = before + (left if left < smallest else 0)
+                if waste <= slack:
+                    break
+            else:
+                failed.add(state)
+                path.pop()
+                if not path:
+                    return None
+                move(bins[i - 1], taken[i - 1] - ws[i - 1], taken[i - 1])
+                continue
+            bins[i], taken[i] = at[free][0], free
+            move(bins[i], free, left)
+            break
+    return bins
 
 
 def _nodes(budget):
@@ -429,13 +439,7 @@ def exact_bins(weights, capacity: int, node_budget: int | None = None):
     """
     order = sorted(range(len(weights)), key=lambda i: (-int(weights[i]), i))
     ws = [int(weights[i]) for i in order]
-    loads, best = [], []
-    for w in ws:
-        b = next((b for b, load in enumerate(loads) if load + w <= capacity), len(loads))
-        if b == len(loads):
-            loads.append(0)
-        loads[b] += w
-        best.append(b)
+    best, _, loads = first_fit(np.asarray(ws, dtype=np.int64), capacity, strict=False)
     nodes = _nodes(None if len(ws) <= ALWAYS_EXACT_ITEMS else node_budget)
     proven = True
     positive = [w for w in ws if w > 0]

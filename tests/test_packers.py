@@ -135,6 +135,15 @@ def test_fixed_bins(spark):
     assert [r["status"] for r in pack_fixed_bins(no_stock, stock, ["g"]).collect()] == ["unallocated"]
 
 
+def test_optimal_for_very_large_groups(spark):
+    items = items_df(spark, [40, 40, 30, 30, 30, 30] * 500, "searched").union(items_df(spark, [50] * 3001, "bound met"))
+    res = pack_optimal(items.union(items_df(spark, [60, 50], "small")), 100, ["g"], max_exact_items=None, node_budget=None)
+    found = {r["g"]: (r["ffd_bins"], r["opt_bins"], r["proven"]) for r in res.summary.collect()}
+    assert found == {"searched": (1167, 1000, True), "bound met": (1501, 1501, True), "small": (2, 2, True)}
+    loads = res.assignments.groupBy("g", "bin_no").agg(F.sum("weight").alias("load"))
+    assert loads.count() == 2503 and loads.where("load > 100").isEmpty()
+
+
 def test_optimal(spark):
     res = pack_optimal(items_df(spark, [40, 40, 30, 30, 30, 30], "a"), 100, ["g"])
     row = res.summary.collect()[0]
