@@ -168,20 +168,16 @@ def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``fingerprint``, ``component_id`` and ``text_hash``.
-
-    Documents whose fingerprints differ in at most three bits are linked, and
-    ``component_id`` is the smallest id reachable over links, the document's own
-    included.  Null and wordless texts share fingerprint 0 and are linked like any
-    others.  Null ids take part but never name a component unless it has no other id.
-    Repeated rows are returned as often as they occur; other columns are ignored.
-    """
-    rows = stored(
+def _fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return stored(
         docs.select(
             F.col(id_col).alias("doc_id"), simhash(text_col).alias("fingerprint"), F.xxhash64(text_col).alias("text_hash")),
         "fingerprints",
     )
+
+
+def _fingerprint_groups(rows: DataFrame) -> DataFrame:
+    """Per fingerprint its ``group``, the smallest fingerprint linked to it, and ``component_id``, the group's smallest id."""
     values = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(close_fingerprints(values.select("fingerprint")))
     grouped = stored(
@@ -189,11 +185,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fingerprint-groups",
     )
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "group_id")
-    alone = values.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")
+    named = grouped.join(smallest, "component").select("fingerprint", "component", "group_id")
+    return values.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), F.coalesce("group_id", "first_id").alias("component_id")
     )
-    return rows.join(alone, "fingerprint").select(
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``fingerprint``, ``component_id`` and ``text_hash``.
+
+    Documents whose fingerprints differ in at most three bits are linked, and
+    ``component_id`` is the smallest id reachable over links, the document's own
+    included.  Null and wordless texts share fingerprint 0 and are linked like any
+    others.  Null ids take part but never name a component unless it has no other id.
+    Repeated rows are returned as often as they occur; other columns are ignored.
+    """
+    rows = _fingerprints(docs, id_col, text_col)
+    return rows.join(_fingerprint_groups(rows), "fingerprint").select(
         F.col("doc_id").alias(id_col), "fingerprint", "component_id", "text_hash"
     )
 
@@ -202,13 +210,24 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """The documents without near-duplicates: of each group the smallest id stays.
 
     Rows are dropped by id and text together, so an id that stands for several texts loses only
-    those that have a near-duplicate.  Rows with a null id are kept, as they cannot be told apart.
+    those that have a near-duplicate.  Of a group in which every id is null, one row stays.
     """
-    found = near_duplicates(docs.select(id_col, text_col), id_col, text_col)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("of"), "text_hash")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("hash"))
+    rows = _fingerprints(docs, id_col, text_col)
+    groups = _fingerprint_groups(rows)
+    dropped = rows.join(groups, "fingerprint").where("doc_id <> component_id").select(F.col("doc_id").alias("of"), "text_hash")
+    found = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("hash"))
     same = (F.col("doc_id") == F.col("of")) & (F.col("hash") == F.col("text_hash"))
-    return rows.join(stored(dropped, "near-duplicates"), same, "left_anti").select("doc.*")
+    kept = found.join(stored(dropped, "near-duplicates"), same, "left_anti")
+    if rows.where("doc_id is null").isEmpty():
+        return kept.select("doc.*")
+    # Rows without an id are told apart by a number that is stored with them.
+    unnamed = stored(
+        docs.where(F.col(id_col).isNull()).select(
+            F.struct(*docs.columns).alias("doc"), simhash(text_col).alias("fingerprint"), F.monotonically_increasing_id().alias("row")),
+        "documents-without-id",
+    )
+    first = unnamed.join(groups.where("component_id is null"), "fingerprint").groupBy("group").agg(F.min("row").alias("row"))
+    return kept.where("doc_id is not null").select("doc.*").union(unnamed.join(first, "row", "left_semi").select("doc.*"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,6 +163,12 @@ def test_repeated_ids_lose_only_repeated_texts(spark):
     assert {tuple(r) for r in near} == {(3, "only here"), (2, "shared text")}
 
 
+def test_near_copies_without_an_id_are_removed(spark):
+    rows = [(None, "no id here"), (None, "no id here"), (None, "NO ID here"), (7, "has an id"), (None, "has an id"), (None, "alone")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "alone"), (0, "no id here"), (7, "has an id")]
+
+
 def test_quality_counts_equal_brute_force(docs, rows, empty):
     for r in quality.apply_rules(docs).collect():
         text = rows[r.doc_id][1] or ""
