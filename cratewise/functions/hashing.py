@@ -34,6 +34,6 @@ def portable_hash(seed: int, tag, item_id) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
 
 
-def shard_of(salt: Column, num_shards: int) -> Column:
-    """Shard number in [0, num_shards) of a non-negative salt."""
-    return F.pmod(salt, F.lit(num_shards)).cast("int")
+def shard_of(salt: Column, num_shards: int | str) -> Column:
+    """Shard number in [0, num_shards) of a non-negative salt; the count may be a column's name."""
+    return F.pmod(salt, _as_col(num_shards)).cast("int")

@@ -61,7 +61,7 @@ def pack_first_fit(
     capacity,
     keys=(),
     *,
-    num_shards: int = 8,
+    num_shards: int | str = 8,
     seed: int = 42,
     round_no: int = 1,
     strict: bool = True,

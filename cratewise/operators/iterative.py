@@ -71,6 +71,7 @@ def _finish_rounds(keys, capacity, num_shards, seed, first, final, start_pct, st
         ids = pdf["item_id"].to_numpy(dtype=np.int64)
         ws = pdf["weight"].to_numpy(dtype=np.int64)
         alive = np.ones(len(ids), dtype=bool)
+        shard_count = int(pdf[num_shards].iloc[0]) if isinstance(num_shards, str) else num_shards
         pieces = []
         for r in range(first, final + 1):
             idx = np.flatnonzero(alive)
@@ -78,7 +79,7 @@ def _finish_rounds(keys, capacity, num_shards, seed, first, final, start_pct, st
                 break
             t = round_threshold(r, start_pct, step_pct)
             salts = np.array([_salt(seed, r, int(i)) for i in ids[idx]], dtype=np.int64)
-            shards = salts % num_shards
+            shards = salts % shard_count
             for s in np.unique(shards):
                 sel = idx[shards == s]
                 ssalt = salts[shards == s]
@@ -122,7 +123,7 @@ def pack_iterative(
     capacity: int = 130,
     keys=(),
     *,
-    num_shards: int = 8,
+    num_shards: int | str = 8,
     seed: int = 42,
     start_pct: int = 90,
     step_pct: int = 5,
@@ -134,7 +135,8 @@ def pack_iterative(
 
     Returns one row per item: keys…, item_id, weight, round (the round that
     kept its bin), shard, order_key, bin_no, slot, load, capacity, status.
-    Items of different keys never share a bin.  With ``work_dir`` given, a
+    Items of different keys never share a bin.  ``num_shards`` may name one of the
+    keys, so that each group has its own number of shards.  With ``work_dir`` given, a
     rerun over the same items and settings resumes from the rounds already
     written there; any other run gets a folder of its own (a round that a
     stopped run left unfinished is written again beside it); otherwise a fresh

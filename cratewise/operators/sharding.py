@@ -12,7 +12,7 @@ from cratewise.operators.scans import positions_within
 
 def shard_items(
     items: DataFrame,
-    num_shards: int = 8,
+    num_shards: int | str = 8,
     seed: int = 42,
     round_no=1,
     id_col: str = "item_id",
@@ -22,9 +22,10 @@ def shard_items(
     The salt depends only on the seed, the round and the item id, so the same
     items land in the same shard whatever the input order, partitioning or
     cluster size, and a new round deals leftovers to new neighbours.  The
-    salt also serves as the packing order inside a shard.
+    salt also serves as the packing order inside a shard.  ``num_shards`` may name
+    a column, so that groups are dealt into different numbers of shards.
     """
-    if num_shards < 1:
+    if not isinstance(num_shards, str) and num_shards < 1:
         raise ValueError("num_shards must be >= 1")
     salt = portable_hash(seed, round_no, id_col)
     return items.withColumn("salt", salt).withColumn("shard", shard_of(F.col("salt"), num_shards))

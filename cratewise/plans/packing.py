@@ -159,6 +159,24 @@ def packer_comparison_by_depot(spark: SparkSession, tables_dir: str, work_dir: s
     )
 
 
+def worker_count_study(spark: SparkSession, tables_dir: str, workers=(4, 8, 16, 32, 64, 128)) -> DataFrame:
+    """Crates used when the parcels are dealt to 4, 8, … 128 workers, in one pass and over falling thresholds.
+
+    Each number of workers is a group of its own with as many shards, so all of them go through the same rounds together.
+    """
+    items = _items(spark, tables_dir)
+    dealt = items.withColumn("workers", F.explode(F.array(*map(F.lit, workers))))
+    first = pack_first_fit(dealt, CRATE, ["workers"], num_shards="workers", seed=SEED)
+    rounds = pack_iterative(dealt, CRATE, ["workers"], num_shards="workers", seed=SEED)
+    bins = [
+        packed.where("slot = 0").groupBy("workers").agg(F.count("*").alias(name))
+        for packed, name in ((first, "first_fit_bins"), (rounds, "iterative_bins"))
+    ]
+    study = lower_bound(items, CRATE).withColumn("workers", F.explode(F.array(*map(F.lit, workers))))
+    return study.join(bins[0], "workers", "left").join(bins[1], "workers", "left").fillna(0).select(
+        "workers", "n_items", "total_weight", "min_bins", "first_fit_bins", "iterative_bins")
+
+
 # --- first fit decreasing per consignment --------------------------------------
 
 
