@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratewise.llm.places import in_files, listed, place
 from cratewise.llm.tables import read, stored
 
 SENDER_ROWS_LOG2 = 17  # a sender holds at most this many rows
@@ -99,31 +100,37 @@ def _suspects(rows: DataFrame) -> DataFrame:
     return marked.distinct()
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
-
-    Texts are equal when their UTF-8 bytes are; a null text counts as empty.  Of
-    equal texts the document with the largest id is kept.  Rows that repeat an id
-    together with its text are one document: they count in ``group_size`` and
-    are kept or dropped together.  A null id is below all others.
-    """
+def _equal_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The documents as narrow rows with their places, and the texts that occur more than once by ``digest``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     rows = stored(
         docs.select(
-            "doc_id", F.xxhash64("text").alias("hash"), F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.shiftright(F.monotonically_increasing_id(), SENDER_ROWS_LOG2).alias("sender"),
+            F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("hash"), F.unhex(F.sha2(text, 256)).alias("digest"),
+            F.shiftright(F.monotonically_increasing_id(), SENDER_ROWS_LOG2).alias("sender"), *place(),
         ),
         "text-hashes",
     )
-    suspects = stored(_suspects(rows.select("sender", "hash")), "suspect-hashes")
+    suspects = _suspects(rows.select("sender", "hash"))
+    suspected = listed(rows.join(suspects, "hash", "left_semi"), "suspects")
+    texts = docs.where(suspected).select(F.col(id_col).alias("doc_id"), text.alias("text"))
     groups = stored(
-        docs.withColumn("hash", F.xxhash64("text")).join(suspects, "hash", "left_semi")
-        .groupBy("hash", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        texts.groupBy(F.xxhash64("text"), "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
         .select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size", F.lit(True).alias("copied")),
         "equal-texts",
     )
+    return rows, groups
+
+
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+    Texts are equal when their UTF-8 bytes are; a null text counts as empty.  Of
+    equal texts the document with the largest id is kept.  Rows that repeat an id
+    together with its text are one document: they count in ``group_size`` and
+    are kept or dropped together.  A null id is below all others.
+    """
+    rows, groups = _equal_texts(in_files(docs), id_col, text_col)
     found = rows.select("doc_id", "digest").join(groups, "digest", "left")
     keep = F.when(F.col("copied"), F.col("keep_id")).otherwise(F.col("doc_id"))
     return found.select(
@@ -136,22 +143,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each different text, with all its columns: that of the largest id.
 
-    Rows are told apart by id and text together, so an id that stands for several texts loses
-    only those that others repeat.  Of rows that repeat both, any one stays.
+    Of rows that repeat both id and text, any one stays.  The others are dropped where they lie.
     """
-    found = exact_duplicates(docs.select(id_col, text_col), id_col, text_col).where("group_size > 1")
-    found = found.groupBy(F.col(id_col).alias("of"), "text_sha256", "kept").agg(F.count("*").alias("n"))
-    surplus = stored(found.where("not kept or n > 1"), "exact-duplicates")
-    rows = docs.select(
-        F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("doc_id"),
-        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("digest"))
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("text_sha256"))
-    result = rows.join(surplus, same, "left_anti").select("doc.*")
-    repeated = surplus.where("kept")
-    if repeated.isEmpty():
-        return result
-    once = rows.join(repeated, same, "left_semi").dropDuplicates(["digest"])
-    return result.unionByName(once.select("doc.*"))
+    docs = in_files(docs)
+    rows, groups = _equal_texts(docs, id_col, text_col)
+    copies = rows.join(groups.select("digest"), "digest").select("digest", "file", "row", F.struct("doc_id", "file", "row").alias("order"))
+    first = copies.groupBy("digest").agg(F.max("order").alias("first"))
+    return docs.where(~listed(copies.join(first, "digest").where(~F.col("order").eqNullSafe(F.col("first"))), "exact-duplicates"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.llm.components import connected_components
+from cratewise.llm.places import in_files, listed, place
 from cratewise.llm.tables import read, stored, whole_groups
 
 SHINGLE_WORDS = 3
@@ -207,27 +208,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near-duplicates: of each group the smallest id stays.
+    """The documents without near-duplicates: of each group one row stays, that of the smallest id.
 
-    Rows are dropped by id and text together, so an id that stands for several texts loses only
-    those that have a near-duplicate.  Of a group in which every id is null, one row stays.
+    Rows without an id come after all others.  The rest of a group is dropped where it lies.
     """
-    rows = _fingerprints(docs, id_col, text_col)
-    groups = _fingerprint_groups(rows)
-    dropped = rows.join(groups, "fingerprint").where("doc_id <> component_id").select(F.col("doc_id").alias("of"), "text_hash")
-    found = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("hash"))
-    same = (F.col("doc_id") == F.col("of")) & (F.col("hash") == F.col("text_hash"))
-    kept = found.join(stored(dropped, "near-duplicates"), same, "left_anti")
-    if rows.where("doc_id is null").isEmpty():
-        return kept.select("doc.*")
-    # Rows without an id are told apart by a number that is stored with them.
-    unnamed = stored(
-        docs.where(F.col(id_col).isNull()).select(
-            F.struct(*docs.columns).alias("doc"), simhash(text_col).alias("fingerprint"), F.monotonically_increasing_id().alias("row")),
-        "documents-without-id",
-    )
-    first = unnamed.join(groups.where("component_id is null"), "fingerprint").groupBy("group").agg(F.min("row").alias("row"))
-    return kept.where("doc_id is not null").select("doc.*").union(unnamed.join(first, "row", "left_semi").select("doc.*"))
+    docs = in_files(docs)
+    rows = stored(docs.select(F.col(id_col).alias("doc_id"), simhash(text_col).alias("fingerprint"), *place()), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "file", "row").alias("order")
+    found = rows.join(_fingerprint_groups(rows), "fingerprint").select("group", "file", "row", order)
+    first = found.groupBy("group").agg(F.min("order").alias("first"))
+    return docs.where(~listed(found.join(first, "group").where(~F.col("order").eqNullSafe(F.col("first"))), "near-duplicates"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratewise.llm.places import with_scheme
 from cratewise.llm.tables import read, stored
 from cratewise.session import fresh_work_dir
 
@@ -187,12 +188,13 @@ def read_archives(files: DataFrame, with_data: bool = True) -> DataFrame:
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return files.select("path").repartition("path").mapInArrow(run, CHUNKS)
+    # A fixed count spreads the archives over tasks: rows that hold only paths would be merged into one.
+    return files.select("path").repartition(max(1, files.count())).mapInArrow(run, CHUNKS)
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and return one row per record."""
-    folder = fresh_work_dir(spark, "archives")
-    files = write_archives(plan_records(read(spark, tables_dir, "pages")), folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    folder = with_scheme(spark, fresh_work_dir(spark, "archives"))
+    files = write_archives(plan_records(read(spark, tables_dir, "pages")), folder)
     whole = read_archives(files, with_data=False).where("is_last")
     return whole.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -334,3 +334,22 @@ def test_languages_and_toxicity_on_held_out_texts(spark, docs, empty):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
     none = toxicity.train_scorer(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.predicted for r in toxicity.score_toxicity(docs, none).collect()} == {0}
+
+
+def test_rows_are_dropped_where_they_lie(spark, tmp_path):
+    """Equal and nearly equal rows over several files, with one id for different texts and clashing column names."""
+    rows = [(i % 7 or None, f"text number {i % 5}", i, "x") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, row long, file string").repartition(4).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for keep, best in ((exact_dedup.drop_exact_duplicates, max), (simhash.keep_one_of_each_group, min)):
+        kept = keep(docs).collect()
+        assert len(kept) == 5 and {tuple(r) for r in kept} <= set(rows)
+        assert all(r.doc_id == best(i[0] for i in rows if i[0] and i[1] == r.text) for r in kept)
+    whole = exact_dedup.drop_exact_duplicates(docs.where("row < 5"))
+    assert "Exchange" not in whole._jdf.queryExecution().optimizedPlan().toString() and whole.count() == 5
+
+
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>") for i in range(40)], "page_id long, url string, html string")
+    files = warc.write_archives(warc.plan_records(pages.repartition(5)), f"file://{tmp_path}")
+    assert warc.read_archives(files).rdd.getNumPartitions() == files.count()
