@@ -16,11 +16,12 @@ def _cap(capacity):
     return F.col(capacity) if isinstance(capacity, str) else F.lit(int(capacity))
 
 
-def total_weight(items: DataFrame, keys=(), weight_col: str = "weight") -> DataFrame:
-    """Item count and summed weight per group (one row when there are no keys)."""
+def total_weight(items: DataFrame, keys=(), weight_col: str = "weight", extra=()) -> DataFrame:
+    """Item count and summed weight per group (one row when there are no keys), with ``extra`` aggregates."""
     return items.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_items"),
         F.coalesce(F.sum(weight_col), F.lit(0)).cast("long").alias("total_weight"),
+        *extra,
     )
 
 

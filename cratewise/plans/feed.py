@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratewise.functions.columns import ceil_div, normalized_code, weight_reason
-from cratewise.operators.reports import lower_bound
+from cratewise.operators.reports import lower_bound, total_weight
 from cratewise.operators.sharding import chunk_items, shard_items
 from cratewise.sources.feed import (
     FEED_COLUMNS,
@@ -226,12 +226,11 @@ FROM rows_ JOIN r ON rows_.day = r.day
 def depot_total_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised depot: packable parcels, their weight, zero weights and weights above 130."""
     items = parcel_items(spark, tables_dir, columns=("depot_code",))
-    return items.groupBy("depot_code").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.sum("weight").cast("long").alias("total_weight"),
+    extra = [
         F.count_if(F.col("weight") == 0).cast("long").alias("n_zero"),
         F.count_if(F.col("weight") > 130).cast("long").alias("n_over_130"),
-    )
+    ]
+    return total_weight(items, ["depot_code"], extra=extra)
 
 
 DEPOT_TOTAL_WEIGHT_SQL = f"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratewise.functions.columns import manifest_line
+from cratewise.operators.reports import residual_items
 from cratewise.plans.feed import PACKABLE_PARCELS_CTE, parcel_items, utc_day
+from cratewise.sources.feed import current_records
 from cratewise.sources.tables import read_table
 
 
@@ -44,8 +46,7 @@ def unloaded_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded_items = items.join(loaded_ids, "parcel_id", "left_semi")
     partly = loaded_items.filter(F.col("consignment").isNotNull()).select("consignment").distinct()
     return (
-        items.join(partly, "consignment", "left_semi")
-        .join(loaded_ids, "parcel_id", "left_anti")
+        residual_items(items.join(partly, "consignment", "left_semi"), loaded_ids, id_col="parcel_id")
         .select("parcel_id", "consignment", "depot_code", "weight")
     )
 
@@ -234,11 +235,11 @@ def loading_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeated = (
         pl.groupBy("parcel_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).agg(F.count(F.lit(1))).scalar()
     )
-    loaded_items = items.join(loaded_ids, "parcel_id", "left_semi")
-    partly = loaded_items.filter(F.col("consignment").isNotNull()).select("consignment").distinct()
+    # A loaded parcel counts for its consignment even if its own weight cannot be packed.
+    records = current_records(read_table(spark, tables_dir, "parcels"), ["consignment"])
+    partly = records.where("consignment is not null").join(loaded_ids, "parcel_id", "left_semi").select("consignment").distinct()
     missing = (
-        items.join(partly, "consignment", "left_semi")
-        .join(loaded_ids, "parcel_id", "left_anti")
+        residual_items(items.join(partly, "consignment", "left_semi"), loaded_ids, id_col="parcel_id")
         .agg(F.count(F.lit(1)))
         .scalar()
     )
@@ -247,8 +248,8 @@ def loading_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cap = F.col("capacity")
     overfull = (
-        loads.join(containers, "container_id")
-        .filter(cap.isNull() | (cap == 0) | (cap < F.col("_load")))
+        containers.join(loads, "container_id", "left")
+        .filter(cap.isNull() | (cap == 0) | (cap < F.coalesce("_load", F.lit(0))))
         .agg(F.count(F.lit(1)))
         .scalar()
     )
@@ -267,7 +268,7 @@ LOADING_AUDIT_SQL = f"""
 WITH {PACKABLE_PARCELS_CTE},
 pl AS (SELECT DISTINCT container_id, parcel_id FROM loadings),
 loaded AS (SELECT DISTINCT parcel_id FROM pl),
-partly AS (SELECT DISTINCT i.consignment FROM items i JOIN loaded USING (parcel_id) WHERE i.consignment IS NOT NULL),
+partly AS (SELECT DISTINCT r.consignment FROM current_rec r JOIN loaded USING (parcel_id) WHERE r.consignment IS NOT NULL),
 loads AS (SELECT pl.container_id, coalesce(sum(i.weight), 0) AS load FROM pl LEFT JOIN items i USING (parcel_id) GROUP BY 1)
 SELECT
   (SELECT count(*) FROM loadings) AS n_loadings,
@@ -276,7 +277,7 @@ SELECT
   (SELECT count(DISTINCT container_id) FROM pl WHERE container_id NOT IN (SELECT container_id FROM containers)) AS unknown_containers,
   (SELECT count(*) FROM (SELECT parcel_id FROM pl GROUP BY 1 HAVING count(*) >= 2)) AS repeated_parcels,
   (SELECT count(*) FROM items WHERE consignment IN (SELECT consignment FROM partly) AND parcel_id NOT IN (SELECT parcel_id FROM loaded)) AS missing_parcels,
-  (SELECT count(*) FROM loads JOIN containers k USING (container_id) WHERE k.capacity IS NULL OR k.capacity = 0 OR k.capacity < loads.load) AS overfull_containers
+  (SELECT count(*) FROM containers k LEFT JOIN loads USING (container_id) WHERE k.capacity IS NULL OR k.capacity = 0 OR k.capacity < coalesce(loads.load, 0)) AS overfull_containers
 """
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cratewise.functions.columns import ceil_div, manifest_line
+from cratewise.functions.columns import ceil_div
 from cratewise.functions.hashing import portable_hash
 from cratewise.operators.chunked import pack_chunked
 from cratewise.operators.ffd import (
@@ -35,14 +35,20 @@ from cratewise.operators.iterative import pack_iterative
 from cratewise.operators.kernels import ffd_bin_count, lower_bound_l2_histogram
 from cratewise.operators.optimal import pack_optimal
 from cratewise.operators.reports import (
+    accept_bins,
+    bin_manifest,
     bin_summary,
+    explode_bins,
     lower_bound,
     packing_report,
     round_report,
+    unallocated_items,
     validate_packing,
 )
 from cratewise.operators.scans import grouped_scan
 from cratewise.plans.feed import parcel_items, parcels_table, usable_containers
+from cratewise.session import fresh_work_dir
+from cratewise.sources.items import uniform_bins
 from cratewise.sources.tables import read_table
 
 CRATE = 130
@@ -204,16 +210,7 @@ def ffd_bin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bin_manifest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One printable line per consignment crate, weights in slot order."""
-    packed = ffd_consignment_packing(spark, tables_dir)
-    per_bin = packed.groupBy("consignment", "bin_no").agg(
-        F.sum("weight").cast("long").alias("load"),
-        F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("_items"),
-    )
-    return per_bin.select(
-        "consignment",
-        "bin_no",
-        manifest_line(F.col("load"), F.transform("_items", lambda x: x["weight"])).alias("line"),
-    )
+    return bin_manifest(ffd_bin_summary(spark, tables_dir), ["consignment", "bin_no"])
 
 
 def write_manifest_text(lines: DataFrame, path: str) -> None:
@@ -221,14 +218,10 @@ def write_manifest_text(lines: DataFrame, path: str) -> None:
     lines.select("line").write.mode("errorifexists").text(path)
 
 
-def _accepted(load: F.Column, min_pct: int) -> F.Column:
-    return F.lit(100) * load >= F.lit(min_pct * CRATE)
-
-
 def accepted_bin_items(spark: SparkSession, tables_dir: str, min_pct: int = 90) -> DataFrame:
     """Parcels in consignment crates at least ``min_pct`` percent full (one accept step)."""
-    packed = ffd_consignment_packing(spark, tables_dir)
-    return packed.filter(_accepted(F.col("load"), min_pct)).select(
+    accepted = accept_bins(ffd_bin_summary(spark, tables_dir), min_pct)
+    return explode_bins(accepted, ["consignment", "bin_no", "load"]).select(
         "consignment", "bin_no", "slot", "parcel_id", "weight", "load"
     )
 
@@ -236,7 +229,7 @@ def accepted_bin_items(spark: SparkSession, tables_dir: str, min_pct: int = 90)
 def residual_parcels(spark: SparkSession, tables_dir: str, min_pct: int = 90) -> DataFrame:
     """Parcels outside the well-filled consignment crates: what a next round would repack."""
     packed = ffd_consignment_packing(spark, tables_dir)
-    return packed.filter(~_accepted(F.col("load"), min_pct)).select("parcel_id", "consignment", "weight")
+    return packed.filter(F.lit(100) * F.col("load") < F.lit(min_pct * CRATE)).select("parcel_id", "consignment", "weight")
 
 
 def threshold_acceptance_curve(spark: SparkSession, tables_dir: str, start_pct: int = 90, step_pct: int = 5) -> DataFrame:
@@ -271,13 +264,14 @@ def threshold_acceptance_curve(spark: SparkSession, tables_dir: str, start_pct:
 def packing_validation(spark: SparkSession, tables_dir: str, packing_path: str | None = None) -> DataFrame:
     """Audit a consignment packing against the packable parcels; one row of counts.
 
-    Reads the packing written at ``packing_path`` when given, otherwise audits
-    a fresh first-fit-decreasing packing.
+    Reads the packing written at ``packing_path`` when given, otherwise writes a
+    first-fit-decreasing packing and audits what was written.
     """
     items = parcel_items(spark, tables_dir, columns=()).select("parcel_id", "weight")
-    packing = (
-        spark.read.parquet(packing_path) if packing_path else ffd_consignment_packing(spark, tables_dir)
-    )
+    if not packing_path:
+        packing_path = fresh_work_dir(spark, "consignment-packing")
+        ffd_consignment_packing(spark, tables_dir).write.parquet(packing_path)
+    packing = spark.read.parquet(packing_path)
     return validate_packing(
         items, packing, CRATE, bin_key=["consignment", "bin_no"], id_col="parcel_id"
     )
@@ -430,7 +424,7 @@ def stock_unallocated_parcels(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per depot, the parcels that found no room in its containers."""
     placed = depot_stock_packing(spark, tables_dir)
     return (
-        placed.filter(F.col("status") == "unallocated")
+        unallocated_items(placed)
         .groupBy("depot_code")
         .agg(
             F.count(F.lit(1)).alias("n_unallocated"),
@@ -442,9 +436,7 @@ def stock_unallocated_parcels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def write_stock_side_table(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write the unallocated parcels of the stock packing, per depot."""
-    depot_stock_packing(spark, tables_dir).filter(F.col("status") == "unallocated").write.mode(
-        "overwrite"
-    ).parquet(path)
+    unallocated_items(depot_stock_packing(spark, tables_dir)).write.mode("errorifexists").parquet(path)
 
 
 def stock_bin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,12 +458,8 @@ def stock_bin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uniform_depot_stock(spark: SparkSession, tables_dir: str, n_bins: int = 5) -> DataFrame:
     """A stand-in stock: ``n_bins`` empty crates per depot at its standard capacity."""
-    depots = read_table(spark, tables_dir, "depots")
-    return depots.select(
-        "depot_code",
-        F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin_no"),
-        F.col("crate_capacity").cast("long").alias("capacity"),
-    )
+    depots = read_table(spark, tables_dir, "depots").select("depot_code", "crate_capacity")
+    return uniform_bins(depots, n_bins, "crate_capacity").select("depot_code", "bin_no", "capacity")
 
 
 UNIFORM_DEPOT_STOCK_SQL = """

@@ -75,12 +75,13 @@ def packable_parcels(
 
 
 def quarantined_records(parcels: DataFrame) -> DataFrame:
-    """Distinct records whose weight cannot be packed, with the first failing reason."""
+    """Distinct records whose weight is missing or malformed, with the first failing reason.
+
+    A whole weight beyond 2**63 is not malformed, though no item table can hold it.
+    """
     recs = distinct_records(parcels, ["parcel_id", "version", "weight", "received_at"])
-    reason = weight_reason("weight")
-    overflow = F.when(whole_weight("weight").isNull(), F.lit("not_finite"))
     return (
-        recs.withColumn("reason", F.coalesce(reason, overflow))
+        recs.withColumn("reason", weight_reason("weight"))
         .filter(F.col("reason").isNotNull())
         .select("parcel_id", "version", "weight", "received_at", "reason")
     )
