@@ -14,8 +14,17 @@ from cratewise.llm import exact_dedup, mixing, simhash, tokens, toxicity
 from cratewise.llm.tables import read, stored
 
 
+# Documents that travel to a Python worker at a time.  Texts are long, and a worker keeps the memory of its largest batch.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop those predicted toxic."""
+    _in_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.train_scorer(docs, read(spark, tables_dir, "labels")))
 
 
@@ -26,6 +35,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of each group of nearly equal texts."""
+    _in_small_batches(spark)
     return simhash.keep_one_of_each_group(docs)
 
 
@@ -36,6 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each text, with the number of tokens."""
+    _in_small_batches(spark)
     codec = tokens.load_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE))
     return tokens.tokenize(docs.select("doc_id", "source", "text"), codec).drop("text")
 
