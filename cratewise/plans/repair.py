@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratewise.operators.fixed import pack_fixed_bins
+from cratewise.operators.joining import join_bins
 from cratewise.plans.feed import parcel_items, usable_containers
 from cratewise.sources.tables import read_table
 
@@ -71,3 +72,17 @@ def loading_repair_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = placed.select(F.col("item_id").alias("parcel_id"), F.col("bin_id").alias("to_container"))
     stays = kept.select("parcel_id", "weight", F.lit("keep").alias("action"), "from_container", F.col("from_container").alias("to_container"))
     return stays.unionByName(waiting.select(*columns).join(placed, "parcel_id"))
+
+
+def container_consolidation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded containers whose whole contents go into another one of their depot, so that fewer stay in use.
+
+    A parcel lies where it was scanned last.  Containers that are out of service or overfull are left alone.
+    """
+    items = parcel_items(spark, tables_dir, columns=()).select("parcel_id", "weight")
+    scans = last_scans(read_table(spark, tables_dir, "loadings"))
+    loads = scans.join(items, "parcel_id").groupBy(F.col("from_container").alias("container_id")).agg(F.sum("weight").alias("load"))
+    loaded = usable_containers(spark, tables_dir).join(loads, "container_id").where("load <= capacity")
+    return join_bins(loaded.withColumnRenamed("container_id", "bin_id"), ["depot_code"]).select(
+        F.col("bin_id").alias("container_id"), "depot_code", "capacity", "load",
+        F.col("into_bin").alias("into_container"), "planned_load")
