@@ -8,7 +8,8 @@ so every item ends up in exactly one kept bin.
 
 Each round's packing is written to the job's work folder before the next
 round reads its leftovers, which cuts the lineage and lets a stopped job
-resume from the last finished round with the same result.  Once the
+resume from the last finished round with the same result.  The first round always
+runs with one task per shard.  Once the
 leftovers are few (their count is checked against ``local_finish_rows``), the
 remaining rounds of each group run in one task, which saves a Spark job per
 round without changing any placement.
@@ -129,7 +130,7 @@ def pack_iterative(
     step_pct: int = 5,
     strict: bool = True,
     work_dir: str | None = None,
-    local_finish_rows: int = 200_000,
+    local_finish_rows: int = 20_000,
 ) -> DataFrame:
     """Pack ``items`` (keys…, item_id, weight) over falling-threshold rounds.
 
@@ -177,7 +178,7 @@ def pack_iterative(
             n_left = remaining.count()
             if n_left == 0:
                 break
-            if n_left <= local_finish_rows:
+            if r > 1 and n_left <= local_finish_rows:
                 func = _finish_rounds(
                     keys, capacity, num_shards, seed, r, final, start_pct, step_pct, strict, names
                 )
