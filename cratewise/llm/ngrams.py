@@ -70,18 +70,19 @@ class Grams(NamedTuple):
     count: np.ndarray  # in the training texts of this block
 
 
-def read_block(texts: list, times: np.ndarray, order: int) -> tuple[list[list[int]], list[Grams]]:
-    """The texts of a block as word indices, and its n-grams up to ``order`` words.
+def read_block(texts: list, times: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, list[Grams]]:
+    """The texts of a block as word indices in a row, where each text begins, and its n-grams up to ``order`` words.
 
     Index 0 is the start of a text, which is a context only.  ``times`` says how often each
     text counts, 0 for texts that are not learned from.
     """
     index = {START: 0}
-    coded = [[index.setdefault(w, len(index)) for w in _words(t)] for t in texts]
-    tokens = np.fromiter((i for text in coded for i in (0, *text)), np.int64)
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded)) + 1
+    coded = [np.array([0, *(index.setdefault(w, len(index)) for w in _words(t))]) for t in texts]
+    tokens = np.concatenate(coded)
+    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+    begins = np.cumsum(lengths) - lengths
     times = np.repeat(times, lengths)
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    place = np.arange(len(tokens)) - np.repeat(begins, lengths)
     none = np.zeros(len(index), np.int64)
     hashes = np.fromiter(map(_hash, index), np.uint64, len(index))
     levels = [Grams(none, np.arange(len(index)), none, hashes, np.bincount(tokens, times))]
@@ -97,7 +98,7 @@ def read_block(texts: list, times: np.ndarray, order: int) -> tuple[list[list[in
         levels.append(Grams(context, word, last[ends][first], mixed, np.bincount(inverse, times[ends])))
         last = np.zeros_like(tokens)
         last[ends] = inverse
-    return coded, levels
+    return tokens, begins, levels
 
 
 class Automaton:
@@ -131,21 +132,23 @@ class Automaton:
             arcs.append((context * self.words + grams.word)[kept])
             gains.append(np.log10(chance[kept]))
             following.append(after[kept])
-        self.start = 1 if len(levels) > 1 else 0
-        self.gains, self.following = np.concatenate(gains).tolist(), np.concatenate(following).tolist()
-        self.costs, self.failures = np.concatenate(costs).tolist(), np.concatenate(failures).tolist()
+        # States are kept as multiples of the number of words, so that adding a word names an arc.
+        self.start = self.words if len(levels) > 1 else 0
+        self.gains, self.following = np.concatenate(gains).tolist(), (np.concatenate(following) * self.words).tolist()
+        self.costs, self.failures = np.concatenate(costs).tolist(), (np.concatenate(failures) * self.words).tolist()
         self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(len(self.gains))))
 
     def score(self, text: list[int]) -> float:
         """The log10 probability of a text given as word indices."""
-        arcs, gains, following, costs, failures = self.arcs, self.gains, self.following, self.costs, self.failures
+        find, gains, following = self.arcs.get, self.gains, self.following
         total, state = 0.0, self.start
         for word in text:
-            arc = arcs.get(state * self.words + word)
+            arc = find(state + word)
             while arc is None:
-                total += costs[state]
-                state = failures[state]
-                arc = arcs.get(state * self.words + word)
+                place = state // self.words
+                total += self.costs[place]
+                state = self.failures[place]
+                arc = find(state + word)
             total += gains[arc]
             state = following[arc]
         return total
@@ -195,7 +198,7 @@ def score_texts(
     rows = rows.repartition("block").groupBy("block", "id", "text", "learn").agg(F.count("*").alias("times"))
 
     def ask(part: pd.DataFrame) -> pd.DataFrame:
-        _, levels = read_block(part["text"].tolist(), (part["times"] * part["learn"]).to_numpy(), order)
+        *_, levels = read_block(part["text"].tolist(), (part["times"] * part["learn"]).to_numpy(), order)
         places, owners, starts, keys = _by_owner(levels, owner_bits)
         counts = np.concatenate([g.count for g in levels])[places]
         return pd.DataFrame({
@@ -213,17 +216,19 @@ def score_texts(
             "block": part["block"], "owner": part["owner"], "counts": [_pack(c, 8) for c in np.split(counts, ends[:-1])]})
 
     def traverse(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        texts, levels = read_block(part["text"].tolist(), np.zeros(len(part), np.int64), order)
+        tokens, begins, levels = read_block(part["text"].tolist(), np.zeros(len(part), np.int64), order)
         places, *_ = _by_owner(levels, owner_bits)
         counts = np.empty(len(places))
         counts[places] = np.concatenate([_unpack(c, 8) for c in answers.sort_values("owner")["counts"]])
         levels = [g._replace(count=c) for g, c in zip(levels, np.split(counts, np.cumsum([len(g.word) for g in levels])[:-1]))]
         automaton = Automaton(levels, total)
         single, known = np.log10(automaton.chance), levels[0].count > 0
+        single[0] = known[0] = 0  # the start of a text is no token
+        ends = np.append(begins[1:], len(tokens))
         return pd.DataFrame({
-            "id": part["id"], "n_tokens": [len(t) for t in texts], "n_known": [int(known[t].sum()) for t in texts],
-            "base_score": [float(single[t].sum()) for t in texts], "score": [automaton.score(t) for t in texts],
-            "times": part["times"],
+            "id": part["id"], "n_tokens": ends - begins - 1, "n_known": np.add.reduceat(known[tokens], begins, dtype=np.int64),
+            "base_score": np.add.reduceat(single[tokens], begins),
+            "score": [automaton.score(tokens[a + 1 : b].tolist()) for a, b in zip(begins, ends)], "times": part["times"],
         })
 
     asked = rows.groupBy("block").applyInPandas(ask, "block bigint, owner bigint, keys binary, counts binary")
