@@ -32,6 +32,7 @@ from cratewise.session import ensure_checkpoint_dir
 
 STATUS_PACKED = "packed"
 STATUS_OVERSIZE = "oversize"
+SEGMENT_COLUMNS = ["weight", "rank_lo", "rank_hi", "bin_lo", "per_bin", "slot0", "seg_load"]
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner", also=()) -> DataFrame:
@@ -81,18 +82,9 @@ def _histograms(it: DataFrame, keys) -> DataFrame:
     )
 
 
-def _segment_schema(it: DataFrame, keys) -> T.StructType:
+def segment_schema(it: DataFrame, keys) -> T.StructType:
     return T.StructType(
-        [it.schema[k] for k in keys]
-        + [
-            T.StructField("weight", T.LongType()),
-            T.StructField("rank_lo", T.LongType()),
-            T.StructField("rank_hi", T.LongType()),
-            T.StructField("bin_lo", T.LongType()),
-            T.StructField("per_bin", T.LongType()),
-            T.StructField("slot0", T.LongType()),
-            T.StructField("seg_load", T.LongType()),
-        ]
+        [it.schema[k] for k in keys] + [T.StructField(c, T.LongType()) for c in SEGMENT_COLUMNS]
     )
 
 
@@ -100,9 +92,8 @@ def ffd_plan(items_prepared: DataFrame, keys) -> DataFrame:
     """Lookup segments of the first-fit-decreasing packing of every group."""
     keys = list(keys)
     hist = _histograms(items_prepared, keys)
-    schema = _segment_schema(items_prepared, keys)
+    schema = segment_schema(items_prepared, keys)
     names = [f.name for f in schema.fields]
-    seg_cols = ["weight", "rank_lo", "rank_hi", "bin_lo", "per_bin", "slot0", "seg_load"]
 
     def plan(pdf: pd.DataFrame, bounds) -> pd.DataFrame:
         w = pdf["weight"].tolist()
@@ -115,7 +106,7 @@ def ffd_plan(items_prepared: DataFrame, keys) -> DataFrame:
             segs, _ = ffd_segments(list(zip(w[lo:hi], n[lo:hi])), int(cap[lo]), first_bin=int(over[lo]))
             for k in keys:
                 cols[k].extend([key_vals[k][lo]] * len(segs))
-            for i, c in enumerate(seg_cols):
+            for i, c in enumerate(SEGMENT_COLUMNS):
                 cols[c].extend(seg[i] for seg in segs)
         return pd.DataFrame(cols)
 
@@ -203,9 +194,8 @@ def pack_first_fit_decreasing(
     return small.unionByName(large)
 
 
-def _histogram_ffd(it: DataFrame, keys, rank_bucket: int, small_group_rows: int) -> DataFrame:
-    """First fit decreasing of large groups from their weight histograms and item ranks."""
-    segments = ffd_plan(it, keys)
+def place_by_rank(items: DataFrame, segments: DataFrame, keys, rank_bucket: int = 4096, small_group_rows: int = 20_000) -> DataFrame:
+    """Give each item the bin that the segments of its group name for its rank among equal weights."""
     seg = segments.withColumn(
         "_bk",
         F.explode(
@@ -215,15 +205,14 @@ def _histogram_ffd(it: DataFrame, keys, rank_bucket: int, small_group_rows: int)
             )
         ),
     )
-    fit = it.filter(F.col("weight") <= F.col("capacity"))
     ranked = positions_within(
-        fit, [*keys, "weight"], ["item_id"], out_col="_rank", small_group_rows=small_group_rows
+        items, [*keys, "weight"], ["item_id"], out_col="_rank", small_group_rows=small_group_rows
     ).withColumn("_bk", F.floor(F.col("_rank") / rank_bucket).cast("long"))
     joined = null_safe_join(ranked, seg, [*keys, "weight", "_bk"], "inner").filter(
         (F.col("_rank") >= F.col("rank_lo")) & (F.col("_rank") < F.col("rank_hi"))
     )
     offset = F.col("_rank") - F.col("rank_lo")
-    packed = joined.select(
+    return joined.select(
         *keys,
         "item_id",
         "weight",
@@ -233,6 +222,12 @@ def _histogram_ffd(it: DataFrame, keys, rank_bucket: int, small_group_rows: int)
         F.col("seg_load").alias("load"),
         F.lit(STATUS_PACKED).alias("status"),
     )
+
+
+def _histogram_ffd(it: DataFrame, keys, rank_bucket: int, small_group_rows: int) -> DataFrame:
+    """First fit decreasing of large groups from their weight histograms and item ranks."""
+    fit = it.filter(F.col("weight") <= F.col("capacity"))
+    packed = place_by_rank(fit, ffd_plan(it, keys), keys, rank_bucket, small_group_rows)
     over = it.filter(F.col("weight") > F.col("capacity"))
     over_ranked = positions_within(
         over, keys, [F.col("weight").desc(), F.col("item_id")], out_col="_rank", small_group_rows=small_group_rows

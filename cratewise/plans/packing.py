@@ -34,6 +34,7 @@ from cratewise.operators.fixed import pack_fixed_bins
 from cratewise.operators.iterative import pack_iterative
 from cratewise.operators.kernels import ffd_bin_count, lower_bound_l2_histogram
 from cratewise.operators.optimal import pack_optimal
+from cratewise.operators.patterns import fewest_bins
 from cratewise.operators.reports import (
     accept_bins,
     bin_manifest,
@@ -500,10 +501,9 @@ def optimal_global_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest crates of 130 for all parcels at once: bounds, first fit decreasing and proof flag.
 
     The weight histogram (at most one row per weight up to the capacity, plus
-    one for all heavier parcels) is all the search needs: first fit
-    decreasing from the histogram gives a packing, and Martello and Toth's
-    L2 bound, computed over the same histogram, proves it optimal when the two
-    meet.  Per-parcel crates come from ``sharded_any_fit_packing``.
+    one for all heavier parcels) is all the search needs: it gives patterns of
+    filled crates and a bound on the crates of any packing, which
+    proves the packing when the two meet.  Per-parcel crates come from ``sharded_any_fit_packing``.
     """
     items = _items(spark, tables_dir)
     hist = items.groupBy(
@@ -534,17 +534,17 @@ def optimal_global_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
         ffd = over + ffd_bin_count(fit, CRATE)
         l2 = over + lower_bound_l2_histogram(fit, CRATE)
         l1 = over + -(-fit_weight // CRATE)
-        bound = max(l1, l2)
+        _, best, bound = fewest_bins(fit, CRATE)
         return pd.DataFrame(
             {
                 "n_items": [int(sum(n))],
                 "total_weight": [int(pdf["w_sum"].sum())],
                 "oversize_items": [over],
                 "min_bins": [l1],
-                "l2_bound": [bound],
+                "l2_bound": [l2],
                 "ffd_bins": [ffd],
-                "opt_bins": [ffd],
-                "proven": [ffd == bound],
+                "opt_bins": [over + best],
+                "proven": [best == bound],
             }
         )
 
