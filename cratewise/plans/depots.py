@@ -1,4 +1,4 @@
-"""The working day of a depot: crates that leave as they fill up, and the conveyor that fills them."""
+"""The working day of depots: crates that leave as they fill up, the conveyor that fills them, and containers lent to others."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cratewise.operators.dispatch import pack_daily
 from cratewise.operators.next_fit import pack_next_fit
-from cratewise.plans.feed import parcel_items, utc_day
-from cratewise.plans.packing import CRATE
+from cratewise.operators.reports import unallocated_items
+from cratewise.operators.transfers import transfer_bins
+from cratewise.plans.feed import parcel_items, usable_containers, utc_day
+from cratewise.plans.packing import CRATE, depot_stock_packing
+from cratewise.session import ensure_checkpoint_dir, fresh_work_dir
 
 
 def daily_dispatch_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,3 +29,22 @@ def conveyor_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "depot_code", F.col("parcel_id").alias("item_id"), "weight", "received_at")
     packed = pack_next_fit(items, CRATE, ["depot_code"], order_by=["received_at", "item_id"])
     return packed.withColumnRenamed("item_id", "parcel_id")
+
+
+def stock_transfer_plan(spark: SparkSession, tables_dir: str, transfers_path: str | None = None) -> DataFrame:
+    """Parcels that found no container at their depot, and the spare container of another depot that each one gets.
+
+    Spare containers are those that the stock packing leaves empty.  The transfers, one row per container sent with
+    both depots, its parcels and their weight, are written to ``transfers_path``, by default a new folder of the session's work area.
+    """
+    ensure_checkpoint_dir(spark)
+    packed = depot_stock_packing(spark, tables_dir).where("depot_code is not null").checkpoint()
+    spares = usable_containers(spark, tables_dir).join(packed.select("container_id"), "container_id", "left_anti")
+    left = unallocated_items(packed).select("depot_code", F.col("parcel_id").alias("item_id"), "weight")
+    plan = transfer_bins(left, spares.withColumnRenamed("container_id", "bin_id"), "depot_code").select(
+        "depot_code", F.col("item_id").alias("parcel_id"), "weight", F.col("bin_id").alias("container_id"),
+        F.col("from_depot_code").alias("from_depot")).checkpoint()
+    transfers = plan.where("container_id is not null").groupBy("container_id", "from_depot", F.col("depot_code").alias("to_depot")).agg(
+        F.count("*").alias("n_parcels"), F.sum("weight").alias("load"))
+    transfers.write.parquet(transfers_path or fresh_work_dir(spark, "container-transfers"))
+    return plan
