@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratewise.functions.columns import ceil_div, manifest_line
+from cratewise.operators.digests import differing_rows
 
 
 def _cap(capacity):
@@ -185,9 +186,13 @@ def validate_packing(
     assigned more than once), unknown (assigned ids that are not items),
     wrong_weight (assignments whose weight differs from the item's) and
     overfull (bins holding two or more items whose load exceeds the capacity).
+
+    No id may occur twice among the items.  Items and assignments are compared by digests first, so
+    only rows near a fault are joined.
     """
-    a = assignments.select(F.col(id_col), F.col(weight_col).alias("_aw"), F.lit(True).alias("_a"))
-    it = items.select(F.col(id_col), F.col(weight_col).alias("_iw"), F.lit(True).alias("_i"))
+    different = differing_rows(items.select(id_col, weight_col), assignments.select(id_col, weight_col), id_col)
+    a = different.right.select(F.col(id_col), F.col(weight_col).alias("_aw"), F.lit(True).alias("_a"))
+    it = different.left.select(F.col(id_col), F.col(weight_col).alias("_iw"), F.lit(True).alias("_i"))
     per_id = (
         a.join(it, id_col, "full_outer")
         .groupBy(id_col)
@@ -215,4 +220,5 @@ def validate_packing(
         *[F.lit(0).cast("long").alias(c) for c in names[:-1]],
         F.count_if((F.col("_n") >= 2) & (F.col("_load") > F.col("_cap"))).cast("long").alias("overfull"),
     )
-    return item_counts.unionByName(bin_counts).agg(*[F.sum(c).cast("long").alias(c) for c in names])
+    sound = different.equal_rows.select(*[(F.col("n") if c in ("n_items", "n_assigned") else F.lit(0)).cast("long").alias(c) for c in names])
+    return item_counts.unionByName(bin_counts).unionByName(sound).agg(*[F.sum(c).cast("long").alias(c) for c in names])
