@@ -49,9 +49,8 @@ class _DayPacker:
             self.waiting.append(pdf.iloc[start:end])
         return pd.concat(left) if left else None
 
-    def finish(self) -> pd.DataFrame | None:
-        left = self._work_until(None)
-        return pd.concat(left) if left else None
+    def finish(self) -> list[pd.DataFrame]:
+        return self._work_until(None)
 
     def _work_until(self, day: int | None) -> list[pd.DataFrame]:
         left = []
@@ -100,6 +99,6 @@ def pack_daily(
     for name in ("left_day", "bin_no", "slot"):
         schema.add(name, T.IntegerType())
     schema.add("load", T.LongType())
-    packed = grouped_stream(days, keys, ["ready_day"], lambda: _DayPacker(capacity, start_pct, step_pct), schema)
+    packed = grouped_stream(days, keys, ["ready_day", "item_id"], lambda: _DayPacker(capacity, start_pct, step_pct), schema)
     return packed.withColumn("left_day", F.date_from_unix_date("left_day")).withColumn(
         day_col, F.date_from_unix_date("ready_day")).select(*keys, "item_id", "weight", day_col, "left_day", "bin_no", "slot", "load")

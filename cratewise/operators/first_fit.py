@@ -52,8 +52,8 @@ class _ShardPacker:
         status = np.where(weights > self.fitter.capacity, STATUS_OVERSIZE, STATUS_PACKED)
         return pdf.assign(bin_no=bins, slot=slots, load=0, capacity=self.fitter.capacity, status=status)
 
-    def finish(self) -> None:
-        return None
+    def finish(self) -> tuple:
+        return ()
 
 
 def pack_first_fit(

@@ -33,10 +33,9 @@ def pack_fixed_bins(
 
     Output: keys…, item_id, weight, bin_id, slot, capacity, status.
 
-    Items and stock are unioned, hash-partitioned by the group and sorted so
-    that each task reads a group's stock before its items.  Items stream past
-    in Arrow batches; only the group's stock (a max tree over free room) stays
-    in memory, however many items the group has.
+    Items and stock are unioned and sorted so that each task reads a group's
+    stock before its items.  Items stream past in packed blocks; of the stock,
+    ids, capacities and free room stay in memory.
     """
     keys = list(keys)
     order = list(item_order)
@@ -72,23 +71,23 @@ def pack_fixed_bins(
         """One group: collect its stock rows, then place its items as they stream past."""
 
         def __init__(self):
-            self.bin_ids = []
-            self.caps = []
+            self.bin_ids = [np.zeros(0, np.int64)]
+            self.caps = [np.zeros(0, np.int64)]
             self.fitter = None
 
         def feed(self, pdf: pd.DataFrame):
             kind = pdf["_kind"].to_numpy()
             stock = pdf[kind == 0]
             if len(stock):
-                self.bin_ids.extend(stock["item_id"].astype("int64").tolist())
-                self.caps.extend(stock["weight"].astype("int64").tolist())
+                self.bin_ids.append(stock["item_id"].to_numpy(np.int64))
+                self.caps.append(stock["weight"].to_numpy(np.int64))
             items_df = pdf[kind == 1]
             if len(items_df) == 0:
                 return None
             if self.fitter is None:
-                self.fitter = FixedStockFitter(self.caps)
-                self.bin_arr = np.asarray(self.bin_ids, dtype=np.int64)
-                self.cap_arr = np.asarray(self.caps, dtype=np.int64)
+                self.bin_arr, self.cap_arr = np.concatenate(self.bin_ids), np.concatenate(self.caps)
+                self.bin_ids = self.caps = None
+                self.fitter = FixedStockFitter(self.cap_arr)
             b, s = self.fitter.place(items_df["weight"].to_numpy(dtype=np.int64))
             placed = b >= 0
             safe = np.maximum(b, 0)
@@ -103,7 +102,7 @@ def pack_fixed_bins(
             return out[names]
 
         def finish(self):
-            return None
+            return ()
 
     sort = ["_kind", *[f"_o{i}" for i in range(len(order))], "item_id"]
     if not keys:

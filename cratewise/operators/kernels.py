@@ -6,8 +6,8 @@ about Spark; the operators in this package decide which rows reach them and
 how the work is partitioned.
 
 * ``first_fit`` / ``FirstFitter`` - first fit over a sequence, strict or
-  inclusive, using a max tree over the free room of every bin, so each
-  placement costs O(log n); the class takes items a chunk at a time.
+  inclusive; the class takes items a chunk at a time.  Bins with little room are
+  searched as bytes, others by a max tree over the free room of every bin.
 * ``fixed_stock_fit`` / ``FixedStockFitter`` - first fit into a given list of
   bins that never grows, optionally fed a chunk of items at a time.
 * ``ffd_segments`` - first fit decreasing computed from a weight histogram.
@@ -22,18 +22,108 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import re
+from array import array
 
 import numpy as np
 
 
+class _RoomBytes:
+    """The free room of many bins in one byte each, for rooms of at most ``MOST``.
+
+    Room only shrinks, so the first bin with room for a weight never moves back: the search for it goes on
+    where the last one for that weight ended.  A byte holds the room plus one, or 0 for a bin loaded beyond its capacity.
+    """
+
+    MOST = 254
+
+    def __init__(self, largest: int, rooms):
+        self.largest = largest
+        self.rooms = bytearray((np.maximum(rooms, -1) + 1).astype(np.uint8).tobytes())
+        top = re.escape(bytes([largest + 1]))
+        self.searches = [re.compile(b"[%s-%s]" % (re.escape(bytes([need + 1])), top)).search for need in range(largest + 1)]
+        self.reached = [0] * (largest + 1)
+
+    def add(self, room: int) -> None:
+        self.rooms.append(max(room, -1) + 1)
+
+    def take(self, weight: int, need: int, first: int = 0) -> int:
+        """Put a weight into the first bin, from ``first`` on, that has room for ``need``; -1 if none has."""
+        if need > self.largest:
+            return -1
+        found = self.searches[need](self.rooms, max(first, self.reached[need]))
+        if found is None:
+            self.reached[need] = len(self.rooms)
+            return -1
+        b = self.reached[need] = found.start()
+        self.rooms[b] -= weight
+        return b
+
+
+class _RoomTree:
+    """The free room of many bins in a max tree, for rooms of any size."""
+
+    def __init__(self, largest: int, rooms):
+        self.count = self.first = 0
+        self._build(np.asarray(rooms, np.int64))
+
+    def _build(self, rooms: np.ndarray) -> None:
+        self.count = len(rooms)
+        self.size = 16
+        while self.size < 2 * self.count:
+            self.size *= 2
+        level = np.full(self.size, -1, np.int64)
+        level[: self.count] = rooms
+        level[: self.first] = -1
+        levels = [level]
+        while len(level) > 1:
+            level = level.reshape(-1, 2).max(axis=1)
+            levels.append(level)
+        self.tree = array("q", np.concatenate([np.zeros(1, np.int64), *levels[::-1]]).tobytes())
+
+    def _set(self, b: int, room: int) -> None:
+        tree, pos = self.tree, self.size + b
+        tree[pos] = room
+        while pos > 1:
+            pos >>= 1
+            best = max(tree[2 * pos], tree[2 * pos + 1])
+            if tree[pos] == best:
+                break
+            tree[pos] = best
+
+    def add(self, room: int) -> None:
+        if self.count == self.size:
+            self._build(np.array(self.tree[self.size :]))
+        self._set(self.count, room)
+        self.count += 1
+
+    def take(self, weight: int, need: int, first: int = 0) -> int:
+        """As in ``_RoomBytes``; ``first`` never goes back."""
+        while self.first < first:
+            self._set(self.first, -1)
+            self.first += 1
+        tree, size = self.tree, self.size
+        if tree[1] < need:
+            return -1
+        pos = 1
+        while pos < size:
+            pos <<= 1
+            if tree[pos] < need:
+                pos += 1
+        self._set(pos - size, tree[pos] - weight)
+        return pos - size
+
+
+def _free_room(largest: int, rooms) -> _RoomBytes | _RoomTree:
+    return (_RoomBytes if largest <= _RoomBytes.MOST else _RoomTree)(largest, rooms)
+
+
 class FirstFitter:
     """First fit fed items a chunk at a time; state grows with the bins, not the items.
 
     An item joins the earliest-opened bin where ``load + w < capacity``
     (strict) or ``load + w <= capacity`` (inclusive); otherwise it opens a new
-    bin.  An item that fits no empty bin still opens one, alone.  Free room is
-    kept in a max tree over bins that doubles when full, so each placement
-    costs O(log bins).
+    bin.  An item that fits no empty bin still opens one, alone.
     """
 
     def __init__(self, capacity: int, strict: bool = True, initial_loads=None, initial_counts=None):
@@ -41,79 +131,30 @@ class FirstFitter:
         self.extra = 1 if strict else 0
         self.loads = [int(x) for x in (initial_loads or [])]
         self.counts = [int(x) for x in (initial_counts or [0] * len(self.loads))]
-        self.opened = len(self.loads)
-        self.first_open = 0
-        self._build(max(16, 2 * self.opened))
-
-    def _build(self, min_leaves: int) -> None:
-        size = 1
-        while size < min_leaves:
-            size *= 2
-        cap = self.capacity
-        tree = [cap] * (2 * size)
-        for b, load in enumerate(self.loads):
-            tree[size + b] = cap - load if b >= self.first_open else -1
-        for pos in range(size - 1, 0, -1):
-            left, right = tree[2 * pos], tree[2 * pos + 1]
-            tree[pos] = left if left >= right else right
-        self.size = size
-        self.tree = tree
-
-    def close_before(self, bin_no: int) -> None:
-        """Take no more items into the bins opened before ``bin_no``."""
-        tree = self.tree
-        for b in range(self.first_open, bin_no):
-            pos = self.size + b
-            tree[pos] = -1
-            while pos > 1:
-                pos >>= 1
-                tree[pos] = max(tree[2 * pos], tree[2 * pos + 1])
-        self.first_open = max(self.first_open, bin_no)
-
-    def place(self, weights):
-        """Bin and slot (0-based) of each weight, in order."""
-        wl = [int(x) for x in weights]
-        n = len(wl)
-        bins = np.zeros(n, dtype=np.int32)
-        slots = np.zeros(n, dtype=np.int32)
-        cap, extra = self.capacity, self.extra
-        loads, counts = self.loads, self.counts
-        for i in range(n):
-            w = wl[i]
-            need = w + extra
-            tree, size = self.tree, self.size
-            if tree[1] >= need:
-                pos = 1
-                while pos < size:
-                    pos <<= 1
-                    if tree[pos] < need:
-                        pos += 1
-                b = pos - size
+        self.free = _free_room(self.capacity, self.capacity - np.array(self.loads, np.int64))
+
+    def place(self, weights, first_open=None):
+        """Bin and slot (0-based) of each weight, in order.
+
+        ``first_open`` gives the first bin still open at each weight, if bins close in the order of their opening.
+        """
+        take, loads, counts, extra = self.free.take, self.loads, self.counts, self.extra
+        weights = np.asarray(weights, np.int64).tolist()
+        bins, slots = [], []
+        for w, first in zip(weights, itertools.repeat(0) if first_open is None else first_open.tolist()):
+            b = take(w, w + extra, first)
+            if b < 0:
+                b = len(loads)
+                self.free.add(self.capacity - w)
+                loads.append(w)
+                counts.append(1)
+                slots.append(0)
             else:
-                b = self.opened
-            if b == self.opened:
-                if self.opened == self.size:
-                    self._build(2 * self.size)
-                    tree, size = self.tree, self.size
-                self.opened += 1
-                loads.append(0)
-                counts.append(0)
-            loads[b] += w
-            pos = size + b
-            tree[pos] = cap - loads[b]
-            pos >>= 1
-            while pos:
-                left = tree[2 * pos]
-                right = tree[2 * pos + 1]
-                best = left if left >= right else right
-                if tree[pos] == best:
-                    break
-                tree[pos] = best
-                pos >>= 1
-            bins[i] = b
-            slots[i] = counts[b]
-            counts[b] += 1
-        return bins, slots
+                slots.append(counts[b])
+                loads[b] += w
+                counts[b] += 1
+            bins.append(b)
+        return np.array(bins, np.int32), np.array(slots, np.int32)
 
 
 def first_fit(weights, capacity: int, strict: bool = True, initial_loads=None, initial_counts=None):
@@ -132,58 +173,25 @@ def first_fit(weights, capacity: int, strict: bool = True, initial_loads=None, i
 class FixedStockFitter:
     """First fit into a fixed list of bins, fed items a chunk at a time.
 
-    The free room of every bin sits in a max tree, so memory is proportional
-    to the stock, not to the number of items placed.
+    Memory is proportional to the stock, not to the number of items placed.
     """
 
     def __init__(self, rooms):
-        m = len(rooms)
-        size = 1
-        while size < max(m, 1):
-            size *= 2
-        self.size = size
-        self.tree = [-1] * (2 * size)
-        for j, r in enumerate(rooms):
-            self.tree[size + j] = int(r)
-        for pos in range(size - 1, 0, -1):
-            a, b = self.tree[2 * pos], self.tree[2 * pos + 1]
-            self.tree[pos] = a if a >= b else b
-        self.counts = [0] * m
-        self.empty = m == 0
+        rooms = np.asarray(rooms, np.int64)
+        self.free = _free_room(int(rooms.max(initial=0)), rooms)
+        self.counts = array("i", bytes(4 * len(rooms)))
 
     def place(self, weights):
         """Bin index (-1 when unallocated) and slot of each weight, in order."""
-        wl = [int(x) for x in weights]
-        n = len(wl)
-        bins = np.full(n, -1, dtype=np.int32)
-        slots = np.full(n, -1, dtype=np.int32)
-        if self.empty:
-            return bins, slots
-        tree, size, counts = self.tree, self.size, self.counts
-        for i in range(n):
-            w = wl[i]
-            if tree[1] < w:
-                continue
-            pos = 1
-            while pos < size:
-                pos <<= 1
-                if tree[pos] < w:
-                    pos += 1
-            b = pos - size
-            tree[pos] -= w
-            pos >>= 1
-            while pos:
-                left = tree[2 * pos]
-                right = tree[2 * pos + 1]
-                best = left if left >= right else right
-                if tree[pos] == best:
-                    break
-                tree[pos] = best
-                pos >>= 1
-            bins[i] = b
-            slots[i] = counts[b]
-            counts[b] += 1
-        return bins, slots
+        take, counts = self.free.take, self.counts
+        bins, slots = [], []
+        for w in np.asarray(weights, np.int64).tolist():
+            b = take(w, w)
+            bins.append(b)
+            slots.append(counts[b] if b >= 0 else -1)
+            if b >= 0:
+                counts[b] += 1
+        return np.array(bins, np.int32), np.array(slots, np.int32)
 
 
 def fixed_stock_fit(weights, rooms):

@@ -77,8 +77,8 @@ class _Chain:
         loads, bins = zip(*found)
         return pdf.assign(load=loads, bins=bins)
 
-    def finish(self) -> None:
-        return None
+    def finish(self) -> tuple:
+        return ()
 
 
 def pack_next_fit(items: DataFrame, capacity: int, keys, *, order_by=("item_id",)) -> DataFrame:

@@ -138,25 +138,57 @@ def grouped_scan(
     return staged.mapInArrow(run, schema)
 
 
-def grouped_stream(
-    df: DataFrame,
-    keys,
-    order,
-    start_group,
-    schema: T.StructType,
-    num_partitions: int | None = None,
-) -> DataFrame:
+def _in_blocks(df: DataFrame, keys, order) -> DataFrame:
+    """Rows of ``df`` sorted by many tasks and packed, up to an Arrow batch of them into each row of the result.
+
+    Only the first and last group of a batch can go on in other batches.  They have blocks of their own, and complete
+    groups between them share one, named by its first group.
+    """
+    sort = [*keys, *order]
+    schema = T.StructType([df.schema[k] for k in keys])
+    schema.add("_part", T.IntegerType()).add("_block", T.IntegerType()).add("_rows", T.BinaryType())
+
+    def packed(rows):
+        import pyarrow as pa
+
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+            writer.write_batch(rows)
+        return sink.getvalue().to_pybytes()
+
+    def run(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        part, written = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            starts = np.flatnonzero(~_same_as_previous(batch.select(keys).to_pandas(integer_object_nulls=True)))
+            cuts = np.unique([0, *starts[starts > 0][[0, -1] if (starts > 0).any() else []], batch.num_rows])
+            blocks = [packed(batch.slice(lo, hi - lo)) for lo, hi in zip(cuts, cuts[1:])]
+            numbers = np.arange(written, written + len(blocks), dtype=np.int32)
+            written += len(blocks)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(pa.array(cuts[:-1])) for k in keys),
+                 pa.array(np.full(len(blocks), part, np.int32)), pa.array(numbers), pa.array(blocks, pa.binary())],
+                names=schema.names)
+
+    return df.repartitionByRange(*sort).sortWithinPartitions(*sort).mapInArrow(run, schema)
+
+
+def grouped_stream(df: DataFrame, keys, order, start_group, schema: T.StructType) -> DataFrame:
     """Feed every group of ``keys``, in ``order``, to a stateful consumer chunk by chunk.
 
-    ``start_group()`` returns an object with ``feed(pdf)`` and ``finish()``,
-    each returning a pandas DataFrame with the columns of ``schema`` (or
-    None).  Rows of one group arrive in one or more chunks, in order; only the
-    consumer's state and one Arrow batch are in memory at a time, so a group
-    may be far larger than a task's memory.
+    ``start_group()`` returns an object with ``feed(pdf)``, which returns a pandas DataFrame with the columns of
+    ``schema`` (or None), and ``finish()``, which returns any number of them.  Rows of one group arrive in one
+    or more chunks, in order.
+
+    One task takes a group from its first row to its last.  So that this is all it has to do, rows are sorted before, over
+    as many tasks as the data needs, and reach it in packed blocks; it holds these, the consumer's state and one chunk.
     """
     keys = list(keys)
-    parted = df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
-    staged = parted.sortWithinPartitions(*keys, *order)
+    staged = _in_blocks(df, keys, order).repartition(*keys).sortWithinPartitions(*keys, "_part", "_block").select("_rows")
     arrow_schema = _arrow_schema(schema)
     names = [f.name for f in schema.fields]
 
@@ -166,16 +198,14 @@ def grouped_stream(
         state = None
         last_key = None
 
-        def convert(out):
-            if out is None or len(out) == 0:
-                return None
-            return pa.RecordBatch.from_pandas(out[names], schema=arrow_schema, preserve_index=False)
+        def converted(outs):
+            for out in outs:
+                if out is not None and len(out):
+                    yield from pa.Table.from_pandas(out[names], schema=arrow_schema, preserve_index=False).to_batches()
 
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for block in (block for batch in batches for block in batch.column(0)):
             # Integers beside nulls stay Python integers; as floats, ids above 2**53 would change.
-            pdf = batch.to_pandas(integer_object_nulls=True)
+            pdf = pa.ipc.open_stream(block.as_buffer()).read_all().to_pandas(integer_object_nulls=True)
             starts = ~_same_as_previous(pdf[keys])
             first_key = tuple(pdf[keys].iloc[0].tolist())
             starts[0] = not _key_equal(first_key, last_key)
@@ -185,18 +215,12 @@ def grouped_stream(
             for lo, hi in zip(cuts[:-1], cuts[1:]):
                 if starts[lo]:
                     if state is not None:
-                        rb = convert(state.finish())
-                        if rb is not None:
-                            yield rb
+                        yield from converted(state.finish())
                     state = start_group()
-                rb = convert(state.feed(pdf.iloc[lo:hi].reset_index(drop=True)))
-                if rb is not None:
-                    yield rb
+                yield from converted([state.feed(pdf.iloc[lo:hi].reset_index(drop=True))])
             last_key = tuple(pdf[keys].iloc[-1].tolist())
         if state is not None:
-            rb = convert(state.finish())
-            if rb is not None:
-                yield rb
+            yield from converted(state.finish())
 
     return staged.mapInArrow(run, schema)
 

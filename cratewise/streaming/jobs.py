@@ -22,7 +22,8 @@ Jobs:
 
 from __future__ import annotations
 
-import bisect
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from cratewise.functions.columns import ceil_div, normalized_code, weight_reason, whole_weight
 from cratewise.operators.kernels import FirstFitter
-from cratewise.operators.scans import grouped_scan
+from cratewise.operators.scans import grouped_stream
 from cratewise.session import fresh_work_dir
 from cratewise.sources.feed import FEED_COLUMNS
 from cratewise.sources.schemas import PARCELS
@@ -455,59 +456,79 @@ _PACKED_SCHEMA = T.StructType(
 )
 
 
-def _continue_first_fit(capacity: int, lateness: int | None):
-    """Kernel: one depot's open crates, then its new parcels in arrival order.
+class _OpenCrates:
+    """One depot: takes its open crates, then places its new parcels as they stream past in arrival order.
 
     The clock moves with each parcel, and crates it has passed close before that parcel is
     placed, so it doesn't matter how the parcels are cut into batches.
     """
 
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame | None:
+    def __init__(self, capacity: int, lateness: int | None):
+        self.capacity, self.lateness = capacity, lateness
+        self.fitter, self.bins = None, []
+        self.opened = array("q")  # when each crate opened, from crate number ``base`` on
+        self.touched = bytearray()
+        self.base, self.clock = 0, np.iinfo(np.int64).min
+
+    def feed(self, pdf: pd.DataFrame) -> pd.DataFrame | None:
         old = pdf["load"].notna()
-        bins, items = pdf[old], pdf[~old]
+        if old.any():
+            self.bins.append(pdf.loc[old, ["bin_no", "load", "n_items", "opened_at", "clock"]].astype("int64"))
+        items = pdf[~old]
         if items.empty:
             return None
-        fitter = FirstFitter(capacity, False, bins["load"].tolist(), bins["n_items"].tolist())
-        # Crates close in the order in which they opened, so the open ones are numbered without gaps.
-        base = int(bins["bin_no"].iloc[0]) if len(bins) else 0
-        opened = bins["opened_at"].astype("int64").tolist()
+        if self.fitter is None:
+            self._start(items["depot_code"].iloc[0])
         weights = items["weight"].to_numpy(dtype=np.int64)
-        clocks = np.maximum.accumulate(items["created"].to_numpy(dtype=np.int64))
-        if len(bins):
-            clocks = np.maximum(clocks, int(bins["clock"].max()))
+        clocks = np.maximum(np.maximum.accumulate(items["created"].to_numpy(dtype=np.int64)), self.clock)
+        self.clock = int(clocks[-1])
         placed, start = [], 0
         while start < len(weights):
-            end = len(weights)
-            if lateness is not None:
-                first = bisect.bisect_right(opened, clocks[start] - lateness)
-                fitter.close_before(first)
-                # Nothing closes until the clock reaches the oldest open crate's limit.
-                end = int(np.searchsorted(clocks, opened[first] + lateness)) if first < len(opened) else start + 1
-            bin_no, slot = fitter.place(weights[start:end])
-            opened += clocks[start:end][slot == 0].tolist()
+            end, closed = len(weights), None
+            if self.lateness is not None:
+                # Up to here, only crates that are open at the start can close.
+                end = int(np.searchsorted(clocks, clocks[start] + self.lateness))
+                end = max(end, start + 1)
+                closed = np.searchsorted(np.asarray(self.opened), clocks[start:end] - self.lateness, "right")
+            bin_no, slot = self.fitter.place(weights[start:end], closed)
+            self.opened.frombytes(clocks[start:end][slot == 0].tobytes())
             placed.append((bin_no, slot))
             start = end
         bin_no, slot = map(np.concatenate, zip(*placed))
-        parcels = items.assign(
-            bin_no=bin_no + base, slot=slot, status=np.where(weights > capacity, "oversize", "packed")
-        )
-        touched = np.unique(bin_no)
-        opened_at = np.array(opened, dtype=np.int64)[touched]
-        state = pd.DataFrame(
-            {
-                "bin_no": touched + base,
-                "load": np.array(fitter.loads, dtype=np.int64)[touched],
-                "n_items": np.array(fitter.counts, dtype=np.int64)[touched],
-                "opened_at": opened_at,
-                "closes_at": None if lateness is None else opened_at + lateness,
-                "clock": clocks[-1],
-            }
-        ).assign(depot_code=pdf["depot_code"].iloc[0])
-        both = [df.reindex(columns=_PACKED_SCHEMA.names).astype(object) for df in (parcels, state)]
-        out = pd.concat(both, ignore_index=True)
-        return out.where(out.notna(), None)
-
-    return apply
+        self.touched.extend(bytes(len(self.opened) - len(self.touched)))
+        np.frombuffer(self.touched, np.uint8)[bin_no] = 1
+        return items[["depot_code", "parcel_id", "version", "weight"]].assign(
+            bin_no=bin_no + self.base, slot=slot, status=np.where(weights > self.capacity, "oversize", "packed")
+        ).reindex(columns=_PACKED_SCHEMA.names)
+
+    def _start(self, depot: str | None) -> None:
+        self.depot = depot
+        loads, counts = [], []
+        if self.bins:
+            # Crates close in the order in which they opened, so the open ones are numbered without gaps.
+            bins = pd.concat(self.bins)
+            self.base, self.clock = int(bins["bin_no"].iloc[0]), int(bins["clock"].max())
+            self.opened.frombytes(bins["opened_at"].to_numpy().tobytes())
+            loads, counts = bins["load"].tolist(), bins["n_items"].tolist()
+        self.bins = None
+        self.fitter = FirstFitter(self.capacity, False, loads, counts)
+
+    def finish(self) -> Iterator[pd.DataFrame]:
+        """The crates that got a parcel."""
+        changed = np.flatnonzero(np.frombuffer(self.touched, np.uint8))
+        for i in range(0, len(changed), 100_000):
+            bins = changed[i : i + 100_000]
+            opened_at = np.asarray(self.opened)[bins]
+            yield pd.DataFrame(
+                {
+                    "bin_no": bins + self.base,
+                    "load": [self.fitter.loads[b] for b in bins.tolist()],
+                    "n_items": [self.fitter.counts[b] for b in bins.tolist()],
+                    "opened_at": opened_at,
+                    "closes_at": None if self.lateness is None else opened_at + self.lateness,
+                    "clock": self.clock,
+                }
+            ).assign(depot_code=self.depot).reindex(columns=_PACKED_SCHEMA.names)
 
 
 def _latest_bins(tables: BatchTables, before: int | None = None) -> DataFrame:
@@ -540,11 +561,11 @@ def _packing_batch(tables: BatchTables, capacity: int, lateness: int | None, com
         placed_before = tables.read("placements", PACKING_SCHEMA, before=batch_id).select("parcel_id")
         new = first.select("parcel_id", "_r.*").join(placed_before, "parcel_id", "left_anti")
         open_bins = _latest_bins(tables, before=batch_id).filter("closes_at is null or closes_at > now").drop("now")
-        out = grouped_scan(
+        out = grouped_stream(
             new.unionByName(open_bins, allowMissingColumns=True),
             ["depot_code"],
-            ["bin_no", *arrival, "parcel_id", "version"],
-            _continue_first_fit(capacity, lateness),
+            [F.col("bin_no").asc_nulls_last(), *arrival, "parcel_id", "version"],
+            lambda: _OpenCrates(capacity, lateness),
             _PACKED_SCHEMA,
         ).persist()
         tables.write(out.filter("load is null").select(*PACKING_SCHEMA.names), "placements", batch_id)

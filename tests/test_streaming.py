@@ -6,6 +6,8 @@ import tempfile
 import time
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -221,3 +223,30 @@ def test_no_parcel_joins_a_crate_past_its_limit(spark, feed_files):
     joined = placed.join(crates, F.col("depot_code").eqNullSafe(F.col("depot")) & (F.col("bin_no") == F.col("no")))
     assert joined.count() == placed.count()
     assert joined.filter("created_at >= opened_at + interval 24 hours").isEmpty()
+
+
+@pytest.mark.parametrize("lateness", [None, 50])
+def test_a_depot_is_packed_piece_by_piece(lateness):
+    """A depot's parcels may reach its packer in pieces of any size; crates and clock go on from piece to piece."""
+    rng = np.random.default_rng(3)
+    parcels = pd.DataFrame({"depot_code": "DP-01", "parcel_id": range(500), "version": 1, "weight": rng.integers(0, 140, 500)})
+    parcels = parcels.assign(created=np.arange(500) + rng.integers(-20, 20, 500), load=None, bin_no=None)
+
+    def packed(size):
+        packer = jobs._OpenCrates(130, lateness)
+        rows = [packer.feed(parcels[i : i + size]) for i in range(0, 500, size)]
+        return [pd.concat(x)[["parcel_id", "bin_no", "slot", "load", "n_items", "clock"]].astype(float).to_numpy() for x in (rows, [*packer.finish()])]
+
+    crates, clock, expected = [], -1000, []  # [opened, load]
+    for created, weight in zip(parcels["created"], parcels["weight"]):
+        clock = max(clock, created)
+        free = (i for i, (opened, load) in enumerate(crates) if load + weight <= 130 and (lateness is None or opened + lateness > clock))
+        b = next(free, len(crates))
+        if b == len(crates):
+            crates.append([clock, 0])
+        crates[b][1] += weight
+        expected.append(b)
+    for size in (500, 7):
+        rows, bins = packed(size)
+        assert rows[:, 1].tolist() == expected
+        assert bins[:, 3].tolist() == [load for _, load in crates]
