@@ -131,6 +131,7 @@ def pack_iterative(
     strict: bool = True,
     work_dir: str | None = None,
     local_finish_rows: int = 20_000,
+    first_round: DataFrame | None = None,
 ) -> DataFrame:
     """Pack ``items`` (keys…, item_id, weight) over falling-threshold rounds.
 
@@ -141,7 +142,8 @@ def pack_iterative(
     rerun over the same items and settings resumes from the rounds already
     written there; any other run gets a folder of its own (a round that a
     stopped run left unfinished is written again beside it); otherwise a fresh
-    folder under the session's checkpoint directory is used.
+    folder under the session's checkpoint directory is used.  ``first_round`` may hold what
+    ``pack_first_fit`` gave for the same items and settings, so that they are not packed again.
 
     The work is eager: rounds run when this function is called.
     """
@@ -186,7 +188,7 @@ def pack_iterative(
                 kept_paths.append(written(tail, f"tail_{r:02d}"))
                 break
             t = round_threshold(r, start_pct, step_pct)
-            packed = pack_first_fit(
+            packed = first_round if r == 1 and first_round is not None else pack_first_fit(
                 remaining, capacity, keys, num_shards=num_shards, seed=seed, round_no=r, strict=strict
             )
             packed = packed.withColumn("round", F.lit(r)).withColumn(

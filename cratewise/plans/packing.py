@@ -173,8 +173,10 @@ def worker_count_study(spark: SparkSession, tables_dir: str, workers=(4, 8, 16,
     """
     items = _items(spark, tables_dir)
     dealt = items.withColumn("workers", F.explode(F.array(*map(F.lit, workers))))
-    first = pack_first_fit(dealt, CRATE, ["workers"], num_shards="workers", seed=SEED)
-    rounds = pack_iterative(dealt, CRATE, ["workers"], num_shards="workers", seed=SEED)
+    path = fresh_work_dir(spark, "first-fit")
+    pack_first_fit(dealt, CRATE, ["workers"], num_shards="workers", seed=SEED).write.parquet(path)
+    first = spark.read.parquet(path)
+    rounds = pack_iterative(dealt, CRATE, ["workers"], num_shards="workers", seed=SEED, first_round=first)
     bins = [
         packed.where("slot = 0").groupBy("workers").agg(F.count("*").alias(name))
         for packed, name in ((first, "first_fit_bins"), (rounds, "iterative_bins"))

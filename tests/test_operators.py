@@ -83,3 +83,21 @@ def test_large_ids_beside_nulls_stay_exact(spark):
     df = spark.createDataFrame([(1, big), (1, None)], "k int, item_id long")
     got = grouped_scan(df, ["k"], ["item_id"], lambda pdf: pdf, df.schema).filter("item_id is not null").first()
     assert got.item_id == big
+
+
+def test_a_large_group_reaches_its_task_in_blocks(spark):
+    """The task that packs a group gets sorted blocks of rows, so it has few rows to sort itself."""
+    from cratewise.operators.scans import _in_blocks
+
+    df = spark.range(50_000).selectExpr("cast(null as string) as k", "id as item_id")
+    assert _in_blocks(df, ["k"], ["item_id"]).count() < 100
+
+
+def test_rounds_go_on_from_a_first_round(spark):
+    from cratewise.operators.first_fit import pack_first_fit
+    from cratewise.operators.iterative import pack_iterative
+
+    items = spark.range(300).selectExpr("id as item_id", "id * 37 % 120 as weight")
+    first = pack_first_fit(items, 130, num_shards=2)
+    got, alone = (pack_iterative(items, 130, num_shards=2, first_round=x) for x in (first, None))
+    assert sorted(got.collect()) == sorted(alone.collect())
