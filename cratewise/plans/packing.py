@@ -445,7 +445,8 @@ def write_stock_side_table(spark: SparkSession, tables_dir: str, path: str) -> N
 def stock_bin_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load and utilization of every usable container after the stock packing."""
     placed = depot_stock_packing(spark, tables_dir).filter(F.col("status") == "packed")
-    per = placed.groupBy("container_id").agg(
+    # Spread first: the task that packs a depot would otherwise also hold a sum for each of its containers.
+    per = placed.select("container_id", "weight").repartition("container_id").groupBy("container_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("weight").cast("long").alias("load")
     )
     stock = usable_containers(spark, tables_dir)
