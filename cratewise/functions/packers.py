@@ -27,8 +27,10 @@ class FirstFit:
     (``load + weight < capacity``); ``strict => false`` allows it.
     """
 
+    ROWS = 4096  # placed together
+
     def __init__(self):
-        self.fitter = None
+        self.fitter, self.waiting = None, []
 
     @staticmethod
     def analyze(
@@ -42,9 +44,18 @@ class FirstFit:
 
     def eval(self, items: Row, weight: str, capacity: int, strict: bool = True) -> Iterator[tuple]:
         if self.fitter is None:
-            self.fitter = FirstFitter(capacity, strict)
-        (bin_no,), (slot,) = self.fitter.place([items[weight]])
-        yield *items, int(bin_no), int(slot)
+            self.fitter, self.weight = FirstFitter(capacity, strict), items.__fields__.index(weight)
+        self.waiting.append(items)
+        if len(self.waiting) == self.ROWS:
+            yield from self.terminate()
+
+    def terminate(self) -> Iterator[tuple]:
+        """Place the rows that wait."""
+        if self.waiting:
+            bins, slots = self.fitter.place([row[self.weight] for row in self.waiting])
+            for row, bin_no, slot in zip(self.waiting, bins.tolist(), slots.tolist()):
+                yield *row, bin_no, slot
+            self.waiting = []
 
 
 def register_packers(spark: SparkSession) -> None:

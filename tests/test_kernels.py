@@ -152,3 +152,15 @@ def test_exact_bins_finishes_for_twenty_items():
         for w, b in zip(ws, assign):
             loads[b] += w
         assert proven and len(loads) == n_bins and max(loads.values()) <= cap
+
+
+def test_sql_packer_places_rows_together():
+    """Rows wait until many can be placed at once; the last ones are placed when their partition ends."""
+    from pyspark.sql import Row
+
+    from cratewise.functions.packers import FirstFit
+
+    packer = FirstFit()
+    assert [out for w in (60, 80, 60, 40) for out in packer.eval(Row(weight=w), "weight", 130)] == []
+    assert list(packer.terminate()) == [(60, 0, 0), (80, 1, 0), (60, 0, 1), (40, 1, 1)]
+    assert list(packer.terminate()) == []
