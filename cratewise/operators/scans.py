@@ -138,7 +138,7 @@ def grouped_scan(
     return staged.mapInArrow(run, schema)
 
 
-def _in_blocks(df: DataFrame, keys, order) -> DataFrame:
+def _in_blocks(df: DataFrame, keys, order, only_order=()) -> DataFrame:
     """Rows of ``df`` sorted by many tasks and packed, up to an Arrow batch of them into each row of the result.
 
     Only the first and last group of a batch can go on in other batches.  They have blocks of their own, and complete
@@ -174,21 +174,21 @@ def _in_blocks(df: DataFrame, keys, order) -> DataFrame:
                  pa.array(np.full(len(blocks), part, np.int32)), pa.array(numbers), pa.array(blocks, pa.binary())],
                 names=schema.names)
 
-    return df.repartitionByRange(*sort).sortWithinPartitions(*sort).mapInArrow(run, schema)
+    return df.repartitionByRange(*sort).sortWithinPartitions(*sort).drop(*only_order).mapInArrow(run, schema)
 
 
-def grouped_stream(df: DataFrame, keys, order, start_group, schema: T.StructType) -> DataFrame:
+def grouped_stream(df: DataFrame, keys, order, start_group, schema: T.StructType, only_order=()) -> DataFrame:
     """Feed every group of ``keys``, in ``order``, to a stateful consumer chunk by chunk.
 
     ``start_group()`` returns an object with ``feed(pdf)``, which returns a pandas DataFrame with the columns of
     ``schema`` (or None), and ``finish()``, which returns any number of them.  Rows of one group arrive in one
-    or more chunks, in order.
+    or more chunks, in order.  Columns named in ``only_order`` sort the rows and are then left behind.
 
     One task takes a group from its first row to its last.  So that this is all it has to do, rows are sorted before, over
     as many tasks as the data needs, and reach it in packed blocks; it holds these, the consumer's state and one chunk.
     """
     keys = list(keys)
-    staged = _in_blocks(df, keys, order).repartition(*keys).sortWithinPartitions(*keys, "_part", "_block").select("_rows")
+    staged = _in_blocks(df, keys, order, only_order).repartition(*keys).sortWithinPartitions(*keys, "_part", "_block").select("_rows")
     arrow_schema = _arrow_schema(schema)
     names = [f.name for f in schema.fields]
 

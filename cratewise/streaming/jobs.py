@@ -452,7 +452,7 @@ BIN_SCHEMA = T.StructType(
 
 # Placements have no load, crates have no parcel.
 _PACKED_SCHEMA = T.StructType(
-    PACKING_SCHEMA.fields + [f for f in BIN_SCHEMA.fields if f.name not in PACKING_SCHEMA.names]
+    PACKING_SCHEMA.fields[:-1] + [f for f in BIN_SCHEMA.fields if f.name not in PACKING_SCHEMA.names]
 )
 
 
@@ -471,10 +471,10 @@ class _OpenCrates:
         self.base, self.clock = 0, np.iinfo(np.int64).min
 
     def feed(self, pdf: pd.DataFrame) -> pd.DataFrame | None:
-        old = pdf["load"].notna()
-        if old.any():
-            self.bins.append(pdf.loc[old, ["bin_no", "load", "n_items", "opened_at", "clock"]].astype("int64"))
-        items = pdf[~old]
+        n_old = int(pdf["load"].count())  # crates come before parcels
+        if n_old:
+            self.bins.append(pdf.loc[: n_old - 1, ["bin_no", "load", "n_items", "opened_at", "clock"]].astype("int64"))
+        items = pdf[n_old:]
         if items.empty:
             return None
         if self.fitter is None:
@@ -498,8 +498,7 @@ class _OpenCrates:
         self.touched.extend(bytes(len(self.opened) - len(self.touched)))
         np.frombuffer(self.touched, np.uint8)[bin_no] = 1
         return items[["depot_code", "parcel_id", "version", "weight"]].assign(
-            bin_no=bin_no + self.base, slot=slot, status=np.where(weights > self.capacity, "oversize", "packed")
-        ).reindex(columns=_PACKED_SCHEMA.names)
+            bin_no=bin_no + self.base, slot=slot).reindex(columns=_PACKED_SCHEMA.names)
 
     def _start(self, depot: str | None) -> None:
         self.depot = depot
@@ -540,6 +539,26 @@ def _latest_bins(tables: BatchTables, before: int | None = None) -> DataFrame:
     return latest.join(clocks, F.col("depot_code").eqNullSafe(F.col("_depot"))).drop("_depot")
 
 
+def _arrival(columns: list[str]) -> list[str]:
+    """Columns that say when a record arrived."""
+    return [c for c in ("file_time", "file_name") if c in columns] + ["received_at"]
+
+
+def _packable(stream: DataFrame) -> DataFrame:
+    """The usable records of a stream, with no more than the packers need.
+
+    Each batch is read several times, and always with all columns of its stream.
+    """
+    return stream.filter(_valid("weight")).select(
+        "parcel_id",
+        *_arrival(stream.columns),
+        "version",
+        normalized_code("depot_code").alias("depot_code"),
+        whole_weight("weight").alias("weight"),
+        F.unix_micros("created_at").alias("created"),
+    )
+
+
 def _packing_batch(tables: BatchTables, capacity: int, lateness: int | None, compact_every: int):
     specs = [
         ("placements", PACKING_SCHEMA, _as_is),
@@ -547,17 +566,10 @@ def _packing_batch(tables: BatchTables, capacity: int, lateness: int | None, com
     ]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrival = [c for c in ("file_time", "file_name") if c in batch.columns] + ["received_at"]
-        valid = batch.filter(_valid("weight")).select(
-            "parcel_id",
-            "version",
-            normalized_code("depot_code").alias("depot_code"),
-            whole_weight("weight").alias("weight"),
-            F.unix_micros("created_at").alias("created"),
-            *arrival,
-        )
-        record = F.struct(*[c for c in valid.columns if c != "parcel_id"])
-        first = valid.groupBy("parcel_id").agg(F.min_by(record, F.struct(*arrival, "version")).alias("_r"))
+        arrival = _arrival(batch.columns)
+        # Few parcels have several records, so rows are dealt by parcel before they are sorted, not sorted on both sides.
+        record = F.struct(*[c for c in batch.columns if c != "parcel_id"])
+        first = batch.repartition("parcel_id").groupBy("parcel_id").agg(F.min(record).alias("_r"))
         placed_before = tables.read("placements", PACKING_SCHEMA, before=batch_id).select("parcel_id")
         new = first.select("parcel_id", "_r.*").join(placed_before, "parcel_id", "left_anti")
         open_bins = _latest_bins(tables, before=batch_id).filter("closes_at is null or closes_at > now").drop("now")
@@ -567,8 +579,10 @@ def _packing_batch(tables: BatchTables, capacity: int, lateness: int | None, com
             [F.col("bin_no").asc_nulls_last(), *arrival, "parcel_id", "version"],
             lambda: _OpenCrates(capacity, lateness),
             _PACKED_SCHEMA,
+            arrival,
         ).persist()
-        tables.write(out.filter("load is null").select(*PACKING_SCHEMA.names), "placements", batch_id)
+        status = F.when(F.col("weight") > capacity, "oversize").otherwise("packed").alias("status")
+        tables.write(out.filter("load is null").select(*PACKING_SCHEMA.names[:-1], status), "placements", batch_id)
         tables.write(out.filter("load is not null").select(*BIN_SCHEMA.names), "bins", batch_id)
         out.unpersist()
         _maybe_compact(tables, batch_id, compact_every, specs)
@@ -583,7 +597,7 @@ def run_first_fit_depot(stream: DataFrame, root: str, checkpoint: str, capacity:
     stream has the columns of ``with_arrival``, then by received_at, parcel_id and version.
     """
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _packing_batch(tables, capacity, None, compact_every), checkpoint, trigger_once)
+    return _run(_packable(stream), _packing_batch(tables, capacity, None, compact_every), checkpoint, trigger_once)
 
 
 def streaming_first_fit_depot(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -613,7 +627,7 @@ def run_bin_closing(
     arrives late goes to a crate that is still open.  Parcels are taken as in ``run_first_fit_depot``.
     """
     tables = BatchTables(stream.sparkSession, root)
-    return _run(stream, _packing_batch(tables, capacity, lateness_hours * HOUR_MICROS, compact_every), checkpoint, trigger_once)
+    return _run(_packable(stream), _packing_batch(tables, capacity, lateness_hours * HOUR_MICROS, compact_every), checkpoint, trigger_once)
 
 
 def shipped_bins(tables: BatchTables) -> DataFrame:

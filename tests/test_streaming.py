@@ -14,10 +14,11 @@ from pyspark.sql import types as T
 
 from cratewise.functions import is_whole_weight, normalized_code
 from cratewise.operators.kernels import first_fit
+from cratewise.operators.scans import grouped_stream
 from cratewise.plans import feed
 from cratewise.sources import read_table
 from cratewise.sources.schemas import LOADINGS, PARCELS
-from cratewise.sources.tables import with_arrival
+from cratewise.sources.tables import read_stream, with_arrival
 from cratewise.streaming import jobs
 from cratewise.streaming.tables import BatchTables
 from tests.conftest import data_dir
@@ -250,3 +251,21 @@ def test_a_depot_is_packed_piece_by_piece(lateness):
         rows, bins = packed(size)
         assert rows[:, 1].tolist() == expected
         assert bins[:, 3].tolist() == [load for _, load in crates]
+
+
+def test_packers_get_no_more_than_they_need(spark, feed_files):
+    """Neither texts of the feed nor, once sorted, file names travel to the task that packs a depot."""
+    d, _, _ = feed_files
+    stream = jobs._packable(with_arrival(read_stream(spark, d, "parcels")))
+    assert set(stream.columns) == {"parcel_id", "version", "depot_code", "weight", "created", "file_time", "file_name", "received_at"}
+
+    class Columns:
+        def feed(self, pdf):
+            return pd.DataFrame({"names": [",".join(pdf.columns)], "first": [pdf["item"].iloc[0]]})
+
+        def finish(self):
+            return ()
+
+    rows = spark.createDataFrame([("a", 1, "z"), ("a", 2, "y"), ("b", 3, "x")], "depot string, item long, arrived string")
+    got = grouped_stream(rows, ["depot"], ["arrived"], Columns, T.StructType().add("names", "string").add("first", "long"), ["arrived"])
+    assert {tuple(r) for r in got.collect()} == {("depot,item", 2), ("depot,item", 3)}
