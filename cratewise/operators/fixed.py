@@ -107,5 +107,4 @@ def pack_fixed_bins(
     sort = ["_kind", *[f"_o{i}" for i in range(len(order))], "item_id"]
     if not keys:
         both = both.withColumn("_all", F.lit(0))
-        return grouped_stream(both, ["_all"], sort, StockGroup, schema)
-    return grouped_stream(both, keys, sort, StockGroup, schema)
+    return grouped_stream(both, keys or ["_all"], sort, StockGroup, schema, [f"_o{i}" for i in range(len(order))])

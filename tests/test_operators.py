@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cratewise.operators import fixed
 from cratewise.operators import (
     accept_bins,
     bin_manifest,
@@ -101,3 +102,12 @@ def test_rounds_go_on_from_a_first_round(spark):
     first = pack_first_fit(items, 130, num_shards=2)
     got, alone = (pack_iterative(items, 130, num_shards=2, first_round=x) for x in (first, None))
     assert sorted(got.collect()) == sorted(alone.collect())
+
+
+def test_a_groups_task_gets_each_value_of_an_item_once(spark, monkeypatch):
+    """Copies of columns that only sort the items don't travel to the task that packs their group."""
+    sent = []
+    monkeypatch.setattr(fixed, "grouped_stream", lambda df, keys, order, start, schema, only_order=(): sent.extend(df.drop(*only_order).columns))
+    items = spark.createDataFrame([("a", 1, 5)], "depot string, item_id long, weight long")
+    fixed.pack_fixed_bins(items, spark.createDataFrame([("a", 7, 9)], "depot string, bin_id long, capacity long"), ["depot"])
+    assert sent == ["depot", "_kind", "item_id", "weight"]
