@@ -1,14 +1,18 @@
-"""Passages that repeat across documents, found by equal runs of words and extended over edits.
+"""Passages that repeat across documents, found by MinHash bands of paragraphs and followed over edits.
 
 Line breaks say little about where a copied passage begins, so short paragraphs are cut by
 content: one of ``PARAGRAPH_WORDS`` words starts at the smallest hash in every run of
 ``SPACING_WORDS`` word positions.  Two texts that agree in ``SPACING_WORDS + PARAGRAPH_WORDS - 1``
-words in a row therefore share a paragraph wherever the words stand.  Scattered edits that leave a passage
-of 51 words or more a Jaccard similarity of 0.8 always leave such a run.
-
-All places of one paragraph belong together, and the first of them is kept.  At every other place the
-repeated text is followed in both directions, word by word and over edits, as long as
-the whole passage stays similar to the kept one.
+words in a row therefore share a paragraph wherever the words stand.
+
+1. Each paragraph gets a MinHash signature of its shingles, cut into bands.  Only paragraphs that share
+   a band with one of another document are looked at further.
+2. Around those, similar passages are aligned by the words they have in common: shorter steps of
+   ``RUN_SPACING_WORDS`` cut runs of ``RUN_WORDS`` words, and all places of one run belong together.  Scattered
+   edits that leave a passage of 51 words or more a Jaccard similarity of 0.8 always leave 25 equal words in a row, and
+   with them both a shared band and a shared run.
+3. The first place of a run is kept.  At every other place the repeated text is followed in both directions, word by
+   word and over edits, as long as the whole passage keeps that similarity to the kept one.
 """
 
 from __future__ import annotations
@@ -22,13 +26,15 @@ from pyspark.sql import functions as F
 
 from cratewise.llm.tables import read, stored, whole_groups
 
-PARAGRAPH_WORDS = 20
-SPACING_WORDS = 6
+PARAGRAPH_WORDS = 13
+SPACING_WORDS = 13
+RUN_WORDS = 20
+RUN_SPACING_WORDS = 6
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.95
 ROWS = 2
-REACH_WORDS = 48  # how far a passage is followed beyond its paragraphs
+REACH_WORDS = 48  # how far a passage is followed beyond its runs
 EDIT_WORDS = 8  # the longest edit that a passage is followed over
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -70,85 +76,141 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def paragraph_starts(words: np.ndarray) -> np.ndarray:
-    """Word positions at which the content-defined paragraphs of a text start.
+def content_starts(words: np.ndarray, length: int, spacing: int) -> np.ndarray:
+    """Word positions, chosen by content, at which the pieces of ``length`` words of a text start.
 
-    A text of fewer than ``PARAGRAPH_WORDS`` words has none.  Within a run of one phrase said again and
-    again only the first place counts.
+    There is one in every run of ``spacing`` positions; a text of fewer than ``length`` words has none.  Within a
+    run of one phrase said again and again only the first place counts.
     """
-    grams = shingle_hashes(words, 3)[: len(words) - PARAGRAPH_WORDS + 1].copy() if len(words) >= PARAGRAPH_WORDS else words[:0]
+    grams = shingle_hashes(words, 3)[: len(words) - length + 1].copy() if len(words) >= length else words[:0]
     if not len(grams):
         return np.zeros(0, np.int64)
     again = np.zeros(len(grams), bool)
     for back in range(1, 5):
         again[back:] |= grams[back:] == grams[:-back]
     grams[again] = np.iinfo(np.uint64).max
-    runs = np.lib.stride_tricks.sliding_window_view(grams, min(SPACING_WORDS, len(grams)))
+    runs = np.lib.stride_tricks.sliding_window_view(grams, min(spacing, len(grams)))
     found = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
     return found[~again[found]]
 
 
-def paragraph_contents(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of the words of each paragraph."""
-    parts = shingle_hashes(words, SHINGLE_WORDS)[starts[:, None] + np.arange(0, PARAGRAPH_WORDS, SHINGLE_WORDS)]
+def paragraph_shingles(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes of all shingles of each paragraph, one column per paragraph."""
+    return shingle_hashes(words, SHINGLE_WORDS)[np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)[:, None] + starts]
+
+
+def band_keys(shingles: np.ndarray) -> np.ndarray:
+    """The MinHash signature of each column of shingles, cut into bands: one row of keys per band.
+
+    A value of the signature is the smallest of the shingles under a hash function of its own, so two paragraphs agree in it
+    with a chance equal to their Jaccard similarity.  ``ROWS`` values make a band.
+    """
+    bands = tune_bands()
+    keys = np.repeat(np.arange(bands, dtype=np.uint64)[:, None], shingles.shape[1], axis=1)
+    for i, seed in enumerate(_mixed(np.arange(1, bands * ROWS + 1, dtype=np.uint64))):
+        keys[i // ROWS] = _mixed(keys[i // ROWS] + _mixed(shingles ^ seed).min(axis=0))
+    return keys
+
+
+def run_contents(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the words of each run of ``RUN_WORDS`` words."""
+    parts = shingle_hashes(words, SHINGLE_WORDS)[starts[:, None] + np.arange(0, RUN_WORDS, SHINGLE_WORDS)]
     return shingle_hashes(parts.T, parts.shape[1])[0]
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """One row ``(content, doc_id, start, last_id, twins)`` for each paragraph.
+_PLACES = "key bigint, doc_id bigint, start int, last_id bigint, twins array<struct<doc_id: bigint, start: int>>"
 
-    ``content`` is a hash of the paragraph and ``start`` its first word.  Of equal paragraphs in one batch
-    of documents only the first is sent, with the others in ``twins`` and the largest id in ``last_id``; that
-    keeps a passage found in a large share of all documents from flooding the task that gets its content.
+
+def _places(ids: np.ndarray, starts: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row ``(key, doc_id, start, last_id, twins)`` for each key among the places of one batch of documents.
+
+    Only the first place of a key has its own columns.  The others are in ``twins`` and the largest id is in ``last_id``; that
+    keeps a passage found in a large share of all documents from flooding the task that gets its key.
     """
-    spot = pa.struct([("doc_id", pa.int64()), ("start", pa.int32())])
+    order = np.lexsort((starts, ids, keys))
+    ids, starts, keys = ids[order], starts[order].astype(np.int32), keys[order].view(np.int64)
+    new = np.concatenate(([True], np.diff(keys) != 0))
+    firsts = np.append(np.flatnonzero(new), len(order))
+    offsets = (firsts - np.arange(len(firsts))).astype(np.int32)
+    twins = pa.StructArray.from_arrays(
+        [pa.array(ids[~new]), pa.array(starts[~new])], fields=[pa.field("doc_id", pa.int64()), pa.field("start", pa.int32())])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys[new]), pa.array(ids[new]), pa.array(starts[new]), pa.array(ids[firsts[1:] - 1]),
+         pa.ListArray.from_arrays(pa.array(offsets), twins)],
+        names=["key", "doc_id", "start", "last_id", "twins"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("doc_id is not null and text is not null")
+
+
+def similar_paragraphs(docs: DataFrame) -> DataFrame:
+    """The paragraphs that share a MinHash band with one of another document: ``doc_id`` and the list of their ``starts``."""
+
+    def run(batches):
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1024):
+                ids, starts, shingles = [], [], []
+                for doc_id, text in zip(*(c[i : i + 1024] for c in batch.columns)):
+                    words = word_hashes(text.as_py())
+                    found = content_starts(words, PARAGRAPH_WORDS, SPACING_WORDS)
+                    if len(found):
+                        ids.append(np.full(len(found), doc_id.as_py()))
+                        starts.append(found)
+                        shingles.append(paragraph_shingles(words, found))
+                if ids:
+                    keys = band_keys(np.concatenate(shingles, axis=1))
+                    yield _places(np.tile(np.concatenate(ids), len(keys)), np.tile(np.concatenate(starts), len(keys)), keys.ravel())
+
+    # Most keys have one place only, and a null takes less room in their rows than an empty list.
+    twins = F.when(F.size("twins") > 0, F.col("twins")).alias("twins")
+    banded = _texts(docs).mapInArrow(run, _PLACES).select("key", "doc_id", "start", twins)
+    same = Window.partitionBy("key")
+    last_id = F.coalesce(F.element_at("twins", -1)["doc_id"], "doc_id")
+    shared = banded.select("*", F.min("doc_id").over(same).alias("low"), F.max(last_id).over(same).alias("high")).where("low < high")
+    places = F.concat(F.array(F.struct("doc_id", "start")), F.coalesce("twins", F.array()))
+    return shared.select(F.inline(places)).groupBy("doc_id").agg(F.collect_set("start").alias("starts"))  # of one document
+
+
+def candidate_runs(docs: DataFrame) -> DataFrame:
+    """The runs of ``RUN_WORDS`` words that overlap a paragraph similar to one elsewhere, as rows of ``_places``."""
 
     def run(batches):
         for batch in batches:
             for i in range(0, batch.num_rows, 2048):
                 ids, starts, contents = [], [], []
-                for doc_id, text in zip(*(c[i : i + 2048] for c in batch.columns)):
+                for doc_id, text, near in zip(*(c[i : i + 2048] for c in batch.columns)):
                     words = word_hashes(text.as_py())
-                    found = paragraph_starts(words)
+                    found = content_starts(words, RUN_WORDS, RUN_SPACING_WORDS)
+                    near = np.sort(near.values.to_numpy())
+                    found = found[np.searchsorted(near, found + RUN_WORDS) > np.searchsorted(near, found - PARAGRAPH_WORDS, "right")]
                     if len(found):
                         ids.append(np.full(len(found), doc_id.as_py()))
                         starts.append(found)
-                        contents.append(paragraph_contents(words, found))
+                        contents.append(run_contents(words, found))
                 if ids:
-                    yield rows_of(np.concatenate(ids), np.concatenate(starts).astype(np.int32), np.concatenate(contents).view(np.int64))
-
-    def rows_of(ids, starts, contents):
-        order = np.lexsort((starts, ids, contents))
-        ids, starts, contents = ids[order], starts[order], contents[order]
-        new = np.concatenate(([True], np.diff(contents) != 0))
-        firsts = np.append(np.flatnonzero(new), len(order))
-        offsets = (firsts - np.arange(len(firsts))).astype(np.int32)
-        twins = pa.StructArray.from_arrays([pa.array(ids[~new]), pa.array(starts[~new])], fields=list(spot))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(contents[new]), pa.array(ids[new]), pa.array(starts[new]), pa.array(ids[firsts[1:] - 1]),
-             pa.ListArray.from_arrays(pa.array(offsets), twins)],
-            names=["content", "doc_id", "start", "last_id", "twins"])
+                    yield _places(np.concatenate(ids), np.concatenate(starts), np.concatenate(contents))
 
-    texts = docs.select("doc_id", F.col("text").cast("binary")).where("doc_id is not null and text is not null")
-    return texts.mapInArrow(run, "content bigint, doc_id bigint, start int, last_id bigint, twins array<struct<doc_id: bigint, start: int>>")
+    near = stored(similar_paragraphs(docs), "similar-paragraphs")
+    return _texts(docs).join(near, "doc_id").select("doc_id", "text", "starts").mapInArrow(run, _PLACES)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of words equal to those of a kept place: ``doc_id``, ``start``, ``end``, ``kept_id``, ``kept_start``, ``kept_end``.
 
-    The kept place of a paragraph is the first one in the order of ids.  Paragraphs that touch or overlap and
-    have their kept places at the same distance form one run.
+    They are sought around the paragraphs that share a MinHash band.  The kept place of a run is the first one in the
+    order of ids.  Runs that touch or overlap and have their kept places at the same distance form one.
     """
-    same = Window.partitionBy("content")
+    same = Window.partitionBy("key")
     places = F.concat(F.array(F.struct("doc_id", "start")), "twins")
-    found = paragraphs(docs).select(
+    found = candidate_runs(docs).select(
         places.alias("places"), F.min(F.struct("doc_id", "start")).over(same).alias("kept"), F.max("last_id").over(same).alias("last_id"))
     found = found.where("last_id > kept.doc_id").select(F.inline("places"), "kept").where("doc_id <> kept.doc_id or start <> kept.start")
     found = found.select("doc_id", "start", F.col("kept.doc_id").alias("kept_id"), (F.col("kept.start") - F.col("start")).alias("shift"))
     order = Window.partitionBy("doc_id", "kept_id", "shift").orderBy("start")
-    apart = F.coalesce(F.col("start") > F.lag("start").over(order) + PARAGRAPH_WORDS, F.lit(True))
+    apart = F.coalesce(F.col("start") > F.lag("start").over(order) + RUN_WORDS, F.lit(True))
     runs = found.withColumn("run", F.sum(apart.cast("int")).over(order)).groupBy("doc_id", "kept_id", "shift", "run").agg(
-        F.min("start").alias("start"), (F.max("start") + PARAGRAPH_WORDS).alias("end"))
+        F.min("start").alias("start"), (F.max("start") + RUN_WORDS).alias("end"))
     return runs.select("doc_id", "start", "end", "kept_id", (F.col("start") + F.col("shift")).alias("kept_start"), (F.col("end") + F.col("shift")).alias("kept_end"))
 
 

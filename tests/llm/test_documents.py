@@ -311,6 +311,30 @@ def test_bands_reach_the_recall_asked_for():
         assert 1 - (1 - 0.8**2) ** bands >= recall > 1 - (1 - 0.8**2) ** (bands - 1)
 
 
+def test_similar_paragraphs_share_a_band_as_often_as_their_similarity_says():
+    shingles, others = np.random.default_rng(3).integers(0, 2**63, (2, 9, 20000)).astype(np.uint64)
+    keys = passages.band_keys(shingles)
+    assert len(keys) == passages.tune_bands() and len(np.unique(keys)) == keys.size
+    assert (passages.band_keys(shingles[::-1]) == keys).all()
+    for changed in (1, 3):
+        other = np.concatenate((others[:changed], shingles[changed:]))
+        similarity = (9 - changed) / (9 + changed)
+        shared = (passages.band_keys(other) == keys).any(axis=0).mean()
+        assert abs(shared - (1 - (1 - similarity**passages.ROWS) ** len(keys))) < 0.02
+
+
+def test_only_paragraphs_that_share_a_band_are_candidates(spark):
+    rng = random.Random(14)
+    passage = _prose(rng, 60).split()
+    texts = [" ".join([_prose(rng, 40), *passage, _prose(rng, 40)]), " ".join([_prose(rng, 70), *passage[:30], "edit", *passage[30:]])]
+    texts += [_prose(rng, 200) for _ in range(20)] + [None, "", "short"]
+    got = passages.similar_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got} == {0, 1}
+    for r in got:
+        first = (40, 70)[r.doc_id]
+        assert len(r.starts) >= 2 and all(first - 12 < s < first + 61 for s in r.starts)
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, docs, empty):
     rng = random.Random(12)
     letters = {"aa": "abcdefgh", "bb": "ghijklmn", "cc": "opqrstuü"}
